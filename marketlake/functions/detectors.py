@@ -21,6 +21,15 @@ DETECTORS = {
 }
 
 
+# A character every match of the detector contains. Rows without it skip the regex entirely, which
+# keeps the scan close to a plain substring search on clean text.
+REQUIRED_CHARACTER = {"email": "@", "ipv4": ".", "card": None, "phone": "+"}
+
+
 def match_count(text: Column, detector: str) -> Column:
     """Number of non-overlapping matches of a detector in ``text``; 0 for NULL text."""
-    return F.coalesce(F.regexp_count(text, F.lit(DETECTORS[detector])), F.lit(0))
+    count = F.regexp_count(text, F.lit(DETECTORS[detector]))
+    needed = REQUIRED_CHARACTER[detector]
+    if needed is not None:
+        count = F.when(F.instr(text, needed) > 0, count).otherwise(F.lit(0))
+    return F.coalesce(count, F.lit(0))

@@ -37,17 +37,19 @@ def bar_ticks(feed: DataFrame) -> DataFrame:
 
 
 def _trade_fields(feed: DataFrame, keep: list[str]) -> DataFrame:
-    parsed = feed.select(*keep, D.parse_trade_message(D.message_text(F.col("value"))).alias("t"))
+    # The parsed struct is produced by a one-row generator, so each message is parsed exactly once:
+    # filters on trade fields stay above it instead of re-parsing the text for every condition.
+    parsed = feed.select(*keep, F.inline(F.array(D.parse_trade_message(D.message_text(F.col("value"))))))
     return parsed.select(
         *keep,
-        F.col("t.transaction_id").alias("transaction_id"),
-        F.col("t.document_id").alias("document_id"),
-        F.col("t.asset_id").alias("asset_id"),
-        F.col("t.asset_type").alias("asset_type"),
-        D.trade_timestamp(F.col("t.transaction_timestamp")).alias("transaction_timestamp"),
-        F.col("t.trade_type").alias("trade_type"),
-        F.col("t.quantity").alias("quantity"),
-        D.trade_date(F.col("t.ref_date")).alias("ref_date"),
+        "transaction_id",
+        "document_id",
+        "asset_id",
+        "asset_type",
+        D.trade_timestamp(F.col("transaction_timestamp")).alias("transaction_timestamp"),
+        "trade_type",
+        "quantity",
+        D.trade_date(F.col("ref_date")).alias("ref_date"),
     )
 
 

@@ -140,17 +140,14 @@ def double_matched_trades(matches_closed: DataFrame, window: str = "1 minute") -
     on_edge = matches_closed.where(ts == bin_start(ts, duration_seconds(window)))
     agg = on_edge.groupBy("msg_id", "transaction_timestamp", "quantity").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(F.struct("start_window", "price_crypto")).alias("first"),
-        F.max(F.struct("start_window", "price_crypto")).alias("second"),
+        F.min("start_window").alias("earlier_window"),
+        F.max("start_window").alias("later_window"),
+        F.min_by("price_crypto", "start_window").alias("earlier_price"),
+        F.max_by("price_crypto", "start_window").alias("later_price"),
     )
     return agg.where(F.col("n") == 2).select(
-        "msg_id",
-        "transaction_timestamp",
-        F.col("first.start_window").alias("earlier_window"),
-        F.col("second.start_window").alias("later_window"),
-        F.col("first.price_crypto").alias("earlier_price"),
-        F.col("second.price_crypto").alias("later_price"),
-        (F.col("first.price_crypto") * F.col("quantity")).alias("excess_value"),
+        "msg_id", "transaction_timestamp", "earlier_window", "later_window", "earlier_price", "later_price",
+        (F.col("earlier_price") * F.col("quantity")).alias("excess_value"),
     )
 
 

@@ -125,10 +125,13 @@ def filter_period(quotes: DataFrame, start, end) -> DataFrame:
 def latest_quotes(quotes: DataFrame) -> DataFrame:
     """The last priced quote of each asset and currency, with the number of priced windows."""
     priced = quotes.where(F.col("price_crypto").isNotNull())
-    agg = priced.groupBy(*KEYS).agg(
-        F.max(F.struct("start_window", "price_crypto")).alias("last"), F.count(F.lit(1)).alias("n_windows")
+    # Window starts are unique per group, so max_by is exact; with fixed-width buffers it stays a
+    # hash aggregation (a max over a struct would force a sort-based one).
+    return priced.groupBy(*KEYS).agg(
+        F.max("start_window").alias("start_window"),
+        F.max_by("price_crypto", "start_window").alias("price_crypto"),
+        F.count(F.lit(1)).alias("n_windows"),
     )
-    return agg.select(*KEYS, "last.start_window", "last.price_crypto", "n_windows")
 
 
 def late_bar_ticks(ticks: DataFrame, watermark: str = "2 minutes", window: str = "1 minute",
