@@ -95,37 +95,53 @@ def priced_trades(
     return with_trade_value(match_quotes(with_url, quotes, bounds, window))
 
 
+def quote_flags(trades: DataFrame, quotes: DataFrame, window: str = "1 minute") -> DataFrame:
+    """Trades with a timestamp, one row each, with ``has_quote``: whether any quote window includes
+    the trade, both ends counted.
+
+    Candidate windows are left-joined to the quote keys on the same binned keys as the pricing join.
+    A trade off a boundary has one candidate, so its row is final; only boundary trades, which have
+    two, are regrouped by message, so the second shuffle carries a few percent of the trades.
+    """
+    width = duration_seconds(window)
+    ts = F.col("transaction_timestamp")
+    own = bin_start(ts, width)
+    cols = trades.columns
+    on_edge = ts == own
+    starts = F.when(on_edge, F.array(shift(own, width, -1), own)).otherwise(F.array(own))
+    candidates = trades.where(ts.isNotNull()).withColumn("_edge", on_edge).withColumn("start_window", F.explode(starts))
+    keys = quotes.select(*JOIN_KEYS).withColumn("_quoted", F.lit(True))
+    flagged = candidates.join(keys, JOIN_KEYS, "left").withColumn("_quoted", F.coalesce("_quoted", F.lit(False)))
+    single = flagged.where(~F.col("_edge")).select(*cols, F.col("_quoted").alias("has_quote"))
+    edge = flagged.where(F.col("_edge")).groupBy(*cols).agg(F.max("_quoted").alias("has_quote"))
+    return single.unionByName(edge.select(*cols, "has_quote"))
+
+
+def _with_asset_flag(flagged: DataFrame, assets: DataFrame) -> DataFrame:
+    dim = bounded_broadcast(asset_side(assets).select("asset_id").withColumn("_asset", F.lit(True)))
+    return flagged.join(dim, "asset_id", "left").withColumn("has_asset", F.col("_asset").isNotNull()).drop("_asset")
+
+
 def unpriced_trades(trades: DataFrame, quotes: DataFrame, assets: DataFrame) -> DataFrame:
     """Trades the priced-trade view drops, with the first reason that applies: ``no_timestamp``,
     ``no_quote`` (no quote window includes it, both ends counted) or ``no_asset``. Together with the
     view, every trade row is accounted for once."""
-    ts = F.col("transaction_timestamp")
     cols = ["msg_id", "transaction_id", "asset_id", "asset_type", "transaction_timestamp"]
-    matched_ids = match_quotes(trades.select(*cols), quotes, "closed").select("msg_id")
-    timed = trades.where(ts.isNotNull()).select(*cols)
+    ts = F.col("transaction_timestamp")
     no_ts = trades.where(ts.isNull()).select(*cols, F.lit("no_timestamp").alias("reason"))
-    no_quote = timed.join(matched_ids, "msg_id", "left_anti").withColumn("reason", F.lit("no_quote"))
-    quoted = timed.join(matched_ids, "msg_id", "left_semi")
-    dim = bounded_broadcast(asset_side(assets).select("asset_id"))
-    no_asset = quoted.join(dim, "asset_id", "left_anti").select(*cols, F.lit("no_asset").alias("reason"))
-    return no_ts.unionByName(no_quote).unionByName(no_asset)
-
-
-def priced_ids(trades: DataFrame, quotes: DataFrame, assets: DataFrame) -> DataFrame:
-    """Message ids of trades that give at least one priced-trade view row."""
-    dim = bounded_broadcast(asset_side(assets).select("asset_id"))
-    cols = ["msg_id", "asset_id", "asset_type", "transaction_timestamp"]
-    return match_quotes(trades.select(*cols).join(dim, "asset_id", "left_semi"), quotes, "closed").select("msg_id").distinct()
+    flagged = _with_asset_flag(quote_flags(trades.select(*cols), quotes), assets)
+    reason = F.when(~F.col("has_quote"), F.lit("no_quote")).when(~F.col("has_asset"), F.lit("no_asset"))
+    dropped = flagged.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return no_ts.unionByName(dropped)
 
 
 def pricing_coverage(trades: DataFrame, quotes: DataFrame, assets: DataFrame) -> DataFrame:
     """Share of timed trades that receive a price, per asset, currency and UTC day."""
-    ts = F.col("transaction_timestamp")
-    flagged = trades.where(ts.isNotNull()).join(
-        priced_ids(trades, quotes, assets).withColumn("priced", F.lit(1)), "msg_id", "left"
-    )
-    agg = flagged.groupBy("asset_id", "asset_type", F.to_date(ts).alias("day")).agg(
-        F.count(F.lit(1)).alias("n_trades"), F.count("priced").alias("n_priced")
+    cols = ["msg_id", "asset_id", "asset_type", "transaction_timestamp"]
+    flagged = _with_asset_flag(quote_flags(trades.select(*cols), quotes), assets)
+    priced = (F.col("has_quote") & F.col("has_asset")).cast("long")
+    agg = flagged.groupBy("asset_id", "asset_type", F.to_date("transaction_timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_trades"), F.sum(priced).alias("n_priced")
     )
     return agg.select(
         "asset_id", "asset_type", "day", "n_trades", "n_priced",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
+from marketlake.session import checkpoint_root
 from marketlake.functions.timebins import bin_start, duration_seconds, shift, utc_date
 
 KEYS = ["asset_id", "asset_type"]
@@ -142,16 +143,23 @@ def late_bar_ticks(ticks: DataFrame, watermark: str = "2 minutes", window: str =
     its window end is at or before ``prior_max - watermark``.
 
     The running maximum over arrival order is computed without funnelling rows through one task:
-    arrival times are first reduced to one row each (their newest event time), range-partitioned, and
-    scanned per range; each range then adds the maximum of all ranges before it, a table with one row
-    per range. The per-arrival result is joined back to the ticks on ``received_at``.
+    arrival times are first reduced to one row each (their newest event time), range-partitioned,
+    numbered and checkpointed, and scanned per range; each range then adds the maximum of all ranges
+    before it, a table with one row per range. The per-arrival result is joined back to the ticks on
+    ``received_at``.
     """
     lag_us = duration_seconds(watermark) * 1_000_000
     width = duration_seconds(window)
     timed = ticks.where(F.col("event_time").isNotNull())
     arrivals = timed.groupBy("received_at").agg(F.max("event_time").alias("arrival_max"))
-    n = ranges or int(timed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = arrivals.repartitionByRange(n, "received_at").withColumn("range_id", F.spark_partition_id())
+    spark = timed.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The range number is stored with each arrival by a reliable checkpoint, so the in-range scan and
+    # the per-range carry table below read the same ranges even if a stage is recomputed.
+    checkpoint_root(spark)
+    ranged = (
+        arrivals.repartitionByRange(n, "received_at").withColumn("range_id", F.spark_partition_id()).checkpoint()
+    )
     in_range = Window.partitionBy("range_id").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
     scanned = ranged.withColumn("range_prior", F.max("arrival_max").over(in_range))
     per_range = ranged.groupBy("range_id").agg(
