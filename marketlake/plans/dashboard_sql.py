@@ -2,11 +2,13 @@
 
 from marketlake.plans.market_sql import QUOTES_CTE
 
-DOCS_CTE = QUOTES_CTE + """,
+DOCS_HEAD = QUOTES_CTE + """,
 docs AS (
   SELECT asset_id, asset_type, strftime(start_window, '%H:%M') AS start_window, price_crypto,
          strftime(start_window, '%Y-%m-%d') AS ref_date
-  FROM quotes WHERE upper(asset_type) = 'USD'
+  FROM quotes WHERE upper(asset_type) = 'USD'"""
+
+DOCS_TAIL = """
 ),
 asset_values AS (
   SELECT asset_id, max(price_crypto) AS v FROM docs WHERE asset_id IS NOT NULL GROUP BY asset_id
@@ -30,13 +32,24 @@ tile_ranks AS (
   SELECT *, row_number() OVER (ORDER BY v DESC NULLS LAST, asset_id) AS rk FROM asset_values
 )"""
 
+DOCS_CTE = DOCS_HEAD + DOCS_TAIL
+PERIOD_DOCS_CTE = DOCS_HEAD + """
+    AND start_window >= TIMESTAMP '2024-05-10 00:00:00' AND start_window < TIMESTAMP '2024-05-11 00:00:00'""" + DOCS_TAIL
+DAY_DOCS_CTE = DOCS_HEAD + "\n    AND strftime(start_window, '%Y-%m-%d') = '2024-05-12'" + DOCS_TAIL
+
 PRICE_SERIES_PANEL_SQL = "WITH " + DOCS_CTE + "\nSELECT * FROM series"
 
-PEAK_PRICE_TILE_SQL = "WITH " + DOCS_CTE + """
+TILE_SELECT = """
 SELECT asset_id AS series, false AS is_other, CAST(rk AS INTEGER) AS rank, v AS price FROM tile_ranks WHERE rk <= 2
 UNION ALL
 SELECT 'Other', true, 3, max(v) FROM tile_ranks WHERE rk > 2 HAVING count(*) > 0"""
 
+PEAK_PRICE_TILE_SQL = "WITH " + DOCS_CTE + TILE_SELECT
+
+PEAK_PRICE_TILE_FOR_DAY_SQL = "WITH " + DAY_DOCS_CTE + TILE_SELECT
+
+PRICE_SERIES_FOR_PERIOD_SQL = "WITH " + PERIOD_DOCS_CTE + "\nSELECT * FROM series"
+
 TOP_PEAK_ASSETS_SQL = "WITH " + DOCS_CTE + """
 SELECT asset_id, CAST(rk AS INTEGER) AS rank, v AS price FROM tile_ranks WHERE rk <= 2"""
 

@@ -29,7 +29,7 @@ SELECT table_name, ref_date, count(*) AS n_files,
        count(*) > greatest(1, CAST(ceil(sum(file_size_bytes) / 536870912) AS BIGINT)) AS candidate
 FROM files GROUP BY table_name, ref_date"""
 
-WEEKLY_COMPACTION_SQL = "WITH " + DISTINCT_FILES_CTE + """,
+WEEKLY_COMPACTION_REPORT_SQL = "WITH " + DISTINCT_FILES_CTE + """,
 per_table AS (SELECT table_name, count(*) AS n, sum(file_size_bytes) AS b FROM files GROUP BY table_name)
 SELECT c.object_name, c.object_type, CASE WHEN c.object_type = 'VIEW' THEN 'skipped' ELSE 'compacted' END AS status,
        CASE WHEN c.object_type = 'VIEW' THEN 0 ELSE coalesce(p.n, 0) END AS files_before,

@@ -44,3 +44,12 @@ def test_distinct_traders_within_error(spark, sf001):
         got_n, got_k = approx[(a, t, d)]
         assert got_n == n
         assert abs(got_k - k) <= max(1, 0.05 * k)
+
+
+@pytest.mark.parametrize("job", ["quote_table_stream", "trade_table_stream", "serving_index_stream", "bar_stream_fanout"])
+def test_stream_final_tables_match_reference_sql(spark, sf001, job):
+    from marketlake.plans import streams, streams_sql
+    df = getattr(streams, job)(spark, sf001)
+    cols, expected = duckdb_rows(sf001, getattr(streams_sql, job.upper() + "_SQL"))
+    assert df.columns == cols
+    assert_same_rows(spark_rows(df), expected, cols)
