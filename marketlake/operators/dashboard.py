@@ -48,9 +48,11 @@ def price_series(docs: DataFrame, buckets: int = 50, series: int = 3, other: boo
     """The price chart: for the ``buckets`` earliest labels, the ``series`` lowest-priced assets of
     each label and, with ``other``, one "Other" row (rank ``series + 1``) holding the largest value of
     the remaining assets. Columns: ``start_window, series, is_other, rank, price``."""
-    labels = docs.select("start_window").distinct().orderBy("start_window").limit(buckets)
-    kept = docs.join(F.broadcast(labels), "start_window", "left_semi")
-    values = _asset_values(kept, ["start_window"])
+    # One aggregate per label and asset (NULL assets kept, so labels holding only those still count)
+    # feeds both the label pick and the values; the two branches share its shuffle.
+    per_asset = docs.groupBy("start_window", "asset_id").agg(F.max("price_crypto").alias("value"))
+    labels = per_asset.select("start_window").distinct().orderBy("start_window").limit(buckets)
+    values = per_asset.where(F.col("asset_id").isNotNull()).join(F.broadcast(labels), "start_window", "left_semi")
     order = Window.partitionBy("start_window").orderBy(F.col("value").asc_nulls_last(), "asset_id")
     ranked = values.withColumn("rank", F.row_number().over(order))
     named = ranked.where(F.col("rank") <= series).select(

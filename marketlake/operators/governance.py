@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.detectors import DETECTORS, match_count
+from marketlake.functions.numeric import ACCUMULATOR
 from marketlake.functions.timebins import utc_date
 
 
@@ -67,21 +68,21 @@ def daily_findings(targets: list[tuple[DataFrame, str, str, str]]) -> DataFrame:
 def threshold_alarm(samples: DataFrame, metric: str, statistic: str, op: str, threshold: float) -> DataFrame:
     """A daily alarm per resource over one metric's non-NULL samples, repeats included.
 
-    ``statistic`` is ``avg`` or ``sum``; ``op`` is ``>`` or ``>=``. The average is compared as
-    ``sum > threshold * count`` so that the edge value itself is decided exactly.
+    ``statistic`` is ``avg`` or ``sum``; ``op`` is ``>`` or ``>=``. Values are summed as decimals and
+    the average is compared as ``sum > threshold * count``, so the edge value itself is decided exactly.
     """
     rows = samples.where((F.col("metric") == F.lit(metric)) & F.col("value").isNotNull())
     agg = rows.groupBy("resource", utc_date("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_samples"), F.sum("value").alias("total")
+        F.count(F.lit(1)).alias("n_samples"), F.sum(F.col("value").cast(ACCUMULATOR)).alias("total")
     )
-    limit = F.lit(float(threshold))
+    limit = F.lit(threshold).cast(ACCUMULATOR)
     base = limit * F.col("n_samples") if statistic == "avg" else limit
     fires = {">": F.col("total") > base, ">=": F.col("total") >= base}[op]
     if statistic == "avg":
-        return agg.select("resource", "day", "n_samples", (F.col("total") / F.col("n_samples")).alias("avg_value"),
-                          fires.alias("alarm"))
+        mean = (F.col("total") / F.col("n_samples")).cast("double")
+        return agg.select("resource", "day", "n_samples", mean.alias("avg_value"), fires.alias("alarm"))
     if statistic == "sum":
-        return agg.select("resource", "day", "n_samples", "total", fires.alias("alarm"))
+        return agg.select("resource", "day", "n_samples", F.col("total").cast("double").alias("total"), fires.alias("alarm"))
     raise ValueError("statistic must be avg or sum")
 
 

@@ -63,5 +63,5 @@ FROM docs WHERE start_window IN (SELECT start_window FROM top_labels) GROUP BY s
 
 SERIES_STATS_SQL = "WITH " + DOCS_CTE + """
 SELECT series, is_other, count(*) AS n_points, max(price) AS max_price, min(price) AS min_price,
-       avg(price) AS avg_price, max(start_window) AS last_label, arg_max(price, start_window) AS last_price
+       avg(price) AS avg_price, max(start_window) AS last_label, arg_max_null(price, start_window) AS last_price
 FROM series GROUP BY series, is_other"""

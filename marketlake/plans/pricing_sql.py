@@ -64,8 +64,8 @@ GROUP BY asset_id, asset_type, CAST(transaction_timestamp AS DATE)"""
 DOUBLE_MATCHED_TRADES_SQL = "WITH " + PRICING_CTE + """
 SELECT msg_id, any_value(transaction_timestamp) AS transaction_timestamp,
        min(start_window) AS earlier_window, max(start_window) AS later_window,
-       arg_min(price_crypto, start_window) AS earlier_price, arg_max(price_crypto, start_window) AS later_price,
-       arg_min(price_crypto, start_window) * any_value(quantity) AS excess_value
+       arg_min_null(price_crypto, start_window) AS earlier_price, arg_max_null(price_crypto, start_window) AS later_price,
+       arg_min_null(price_crypto, start_window) * any_value(quantity) AS excess_value
 FROM matches_closed GROUP BY msg_id HAVING count(*) = 2"""
 
 ASSETS_MISSING_LATEST_LOAD_SQL = "WITH " + PRICING_CTE + """

@@ -1,15 +1,21 @@
-"""Helpers to compare a Spark result with rows from DuckDB or from a hand-written expectation."""
+"""Helpers to compare a Spark result with rows from DuckDB or from a hand-written expectation.
+
+Rows are matched as multisets. Floating-point columns are compared with a relative tolerance, since
+sums and means over shuffled groups may differ in their last bits.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
-from collections import Counter
+from collections import defaultdict
 
 import duckdb
 
 LANDED_TABLES = ["bar_feed", "trade_feed", "icon_loads", "lake_files", "metric_samples", "catalog_objects"]
+REL_TOL = 1e-9
+ABS_TOL = 1e-12
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -23,37 +29,50 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return v
     if isinstance(v, decimal.Decimal):
-        v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+        return float(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
-def normalized(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _split(row):
+    """Exact part (everything but floats) and float part of a row."""
+    vals = [_norm(v) for v in row]
+    exact = tuple("<float>" if isinstance(v, float) else v for v in vals)
+    floats = tuple(v for v in vals if isinstance(v, float))
+    return exact, floats
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    for x, y in zip(a, b):
+        if math.isnan(x) and math.isnan(y):
+            continue
+        if not math.isclose(x, y, rel_tol=REL_TOL, abs_tol=ABS_TOL):
+            return False
+    return True
+
+
+def _group(rows):
+    g = defaultdict(list)
+    for r in rows:
+        exact, floats = _split(r)
+        g[exact].append(floats)
+    return g
 
 
 def assert_same_rows(actual_rows, expected_rows, columns=None):
-    a, e = normalized(actual_rows), normalized(expected_rows)
-    if a == e:
-        return
-    missing = list((e - a).elements())[:5]
-    extra = list((a - e).elements())[:5]
-    raise AssertionError(
-        f"{sum(a.values())} rows vs {sum(e.values())} expected; columns={columns}\n"
-        f"missing (expected, not produced): {missing}\nextra (produced, not expected): {extra}"
-    )
+    a, e = _group(actual_rows), _group(expected_rows)
+    problems = []
+    for key in set(a) | set(e):
+        got, want = sorted(a.get(key, [])), sorted(e.get(key, []))
+        if len(got) != len(want) or not all(_close(x, y) for x, y in zip(got, want)):
+            problems.append((key, got[:3], want[:3]))
+    if problems:
+        raise AssertionError(
+            f"{len(actual_rows)} rows vs {len(expected_rows)} expected; columns={columns}; "
+            f"{len(problems)} differing keys, e.g. (key, produced, expected): {problems[:4]}"
+        )
 
 
 def spark_rows(df):
