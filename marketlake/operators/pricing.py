@@ -26,9 +26,14 @@ JOIN_KEYS = ["asset_id", "asset_type", "start_window"]
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
 def candidate_windows(trades: DataFrame, bounds: str = "closed", window: str = "1 minute") -> DataFrame:

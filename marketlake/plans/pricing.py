@@ -49,12 +49,13 @@ def priced_trade_view(spark: SparkSession, folder: str) -> DataFrame:
     inputs.prepare(spark)
     inputs.trades(spark, folder).createOrReplaceTempView(tables.TRADE_TABLE)
     inputs.minute_quotes(spark, folder).createOrReplaceTempView(tables.QUOTE_TABLE)
-    inputs.asset_rows(spark, folder).createOrReplaceTempView(tables.ASSET_TABLE)
-    priced = pricing.priced_trades(
-        spark.table(tables.TRADE_TABLE), spark.table(tables.QUOTE_TABLE), spark.table(tables.ASSET_TABLE),
-        "closed", "latest_per_asset",
+    assets = inputs.asset_rows(spark, folder)
+    assets.createOrReplaceTempView(tables.ASSET_TABLE)
+    small = pricing.is_bounded(pricing.asset_side(assets))
+    return tables.create_trade_view_sql(
+        spark, tables.TRADE_TABLE, tables.QUOTE_TABLE, tables.ASSET_TABLE, tables.TRADE_VIEW,
+        "closed", "latest_per_asset", broadcast_assets=small, temporary=True,
     )
-    return tables.create_trade_view(spark, priced)
 
 
 def priced_trades_latest_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,3 +80,19 @@ def test_double_matched(inputs):
     assert len(rows) == 1
     r = rows[0]
     assert (r.earlier_price, r.later_price, r.excess_value) == (105.0, 110.0, 105.0)
+
+
+@pytest.mark.parametrize("bounds", ["closed", "half_open"])
+@pytest.mark.parametrize("rule", ["latest_per_asset", "latest_day"])
+def test_sql_view_equals_operator(spark, inputs, bounds, rule):
+    from marketlake.sources import tables
+    trades, q, assets = inputs
+    trades.createOrReplaceTempView("t_view_trades")
+    q.createOrReplaceTempView("t_view_quotes")
+    assets.createOrReplaceTempView("t_view_assets")
+    for _ in range(2):  # creating the view again replaces it
+        view = tables.create_trade_view_sql(spark, "t_view_trades", "t_view_quotes", "t_view_assets", "t_priced",
+                                            bounds, rule, broadcast_assets=True, temporary=True)
+    expected = pricing.priced_trades(trades, q, assets, bounds, rule)
+    assert view.columns == expected.columns
+    assert sorted(view.collect()) == sorted(expected.collect())
