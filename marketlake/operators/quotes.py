@@ -123,6 +123,13 @@ def filter_period(quotes: DataFrame, start, end) -> DataFrame:
     return quotes.where((F.col("start_window") >= F.lit(start)) & (F.col("start_window") < F.lit(end)))
 
 
+def ticks_for_windows(ticks: DataFrame, start, end, window: str = "1 minute") -> DataFrame:
+    """Ticks whose window starts in ``[start, end)``: exactly the ticks the quotes of that range are
+    made of, so a range can be cut before aggregating, whatever its alignment."""
+    begins = bin_start("event_time", duration_seconds(window))
+    return ticks.where((begins >= F.lit(start)) & (begins < F.lit(end)))
+
+
 def latest_quotes(quotes: DataFrame) -> DataFrame:
     """The last priced quote of each asset and currency, with the number of priced windows."""
     priced = quotes.where(F.col("price_crypto").isNotNull())

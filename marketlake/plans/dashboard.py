@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.operators import dashboard, quotes
 from marketlake.plans import inputs
@@ -56,7 +55,6 @@ def price_series_for_period(spark: SparkSession, folder: str, period_start: dt.d
                             period_end: dt.datetime = DEFAULT_PERIOD[1]) -> DataFrame:
     """The price chart over quotes whose window starts in ``[period_start, period_end)``."""
     inputs.prepare(spark)
-    t = inputs.ticks(spark, folder)
-    t = t.where((F.col("event_time") >= F.lit(period_start)) & (F.col("event_time") < F.lit(period_end)))
+    t = quotes.ticks_for_windows(inputs.ticks(spark, folder), period_start, period_end)
     in_period = quotes.filter_period(quotes.minute_quotes(t), period_start, period_end)
     return dashboard.price_series(dashboard.usd_documents(in_period))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.operators import messages, quality, quotes
 from marketlake.plans import inputs
@@ -60,11 +59,10 @@ def usd_serving_documents(spark: SparkSession, folder: str, currency: str = "USD
 def quotes_in_period(spark: SparkSession, folder: str, period_start=DEFAULT_PERIOD[0], period_end=DEFAULT_PERIOD[1]) -> DataFrame:
     """Minute quotes whose window starts in ``[period_start, period_end)``.
 
-    The range is applied to the ticks' event time before aggregating, so only that range is shuffled.
+    The range is applied to the ticks' window start before aggregating, so only that range is shuffled.
     """
     inputs.prepare(spark)
-    t = inputs.ticks(spark, folder)
-    t = t.where((F.col("event_time") >= F.lit(period_start)) & (F.col("event_time") < F.lit(period_end)))
+    t = quotes.ticks_for_windows(inputs.ticks(spark, folder), period_start, period_end)
     return quotes.filter_period(quotes.minute_quotes(t), period_start, period_end)
 
 

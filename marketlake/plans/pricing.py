@@ -84,9 +84,7 @@ def priced_trades_for_day(spark: SparkSession, folder: str, day: dt.date = dt.da
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
     trades = inputs.trades(spark, folder).where(utc_date("transaction_timestamp") == F.lit(day))
-    ticks = inputs.ticks(spark, folder).where(
-        (F.col("event_time") >= F.lit(start - dt.timedelta(minutes=1))) & (F.col("event_time") < F.lit(end))
-    )
+    ticks = quotes.ticks_for_windows(inputs.ticks(spark, folder), start - dt.timedelta(minutes=1), end)
     return pricing.priced_trades(trades, quotes.minute_quotes(ticks), inputs.asset_rows(spark, folder))
 
 

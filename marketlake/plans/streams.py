@@ -10,7 +10,10 @@ from marketlake.sources import tables
 from marketlake.sources.feeds import stream_feed
 from marketlake.streaming import jobs
 
+# Jobs run here process everything landed and stop; production streams use the minute and
+# ten-second triggers of marketlake.streaming.jobs.
 UNTIL_IDLE = {"availableNow": True}
+PROGRESS_TABLE = "quote_stream_progress"
 
 
 def _lake(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -28,6 +31,7 @@ def quote_table_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = jobs.start_quote_table(spark, stream_feed(spark, folder, inputs.BAR_FEED), table,
                                f"{location}/{tables.QUOTE_TABLE}", f"{location}/_checkpoints/quotes", UNTIL_IDLE)
     jobs.run_until_idle(q)
+    jobs.record_progress(spark, q, f"{database}.{PROGRESS_TABLE}")
     return spark.table(table)
 
 
@@ -70,4 +74,5 @@ def bar_stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
     to_serving = jobs.start_serving(jobs.quote_stream(feed), f"{location}/serving",
                                     f"{location}/_checkpoints/serving", UNTIL_IDLE)
     jobs.run_until_idle(to_table, to_serving)
+    jobs.record_progress(spark, to_table, f"{database}.{PROGRESS_TABLE}")
     return read_documents(spark, f"{location}/serving")

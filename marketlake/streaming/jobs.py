@@ -15,6 +15,7 @@ independently. Production triggers are a minute for quotes and ten seconds for t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake import schemas
@@ -102,3 +103,11 @@ def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
         )
     schema = "batch_id bigint, input_rows bigint, rows_dropped_by_watermark bigint, state_rows bigint, watermark string"
     return spark.createDataFrame(rows, schema)
+
+
+def record_progress(spark: SparkSession, query: StreamingQuery, table: str) -> DataFrame:
+    """Append the query's per-batch report (rows read, ticks dropped as late, watermark) to
+    ``table``, creating it if missing, and return the report."""
+    report = progress_report(spark, query).withColumn("query_id", F.lit(str(query.id)))
+    report.write.mode("append").saveAsTable(table)
+    return report
