@@ -31,15 +31,15 @@ def stream_feed(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     """A landed message feed read as a stream of its files. ``folder`` may hold the feed as one
     ``<name>.parquet`` file or as a directory of that name; new files landing there are picked up."""
     path = table_path(folder, name)
-    schema = spark.read.parquet(path).select(*FEED_COLUMNS).schema
+    landed = spark.read.parquet(path)
+    schema = landed.select(*FEED_COLUMNS).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    jvm_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    hpath = jvm_fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hpath).isDirectory():
+    is_directory = any(f"/{name}.parquet/" in f for f in landed.inputFiles())
+    if is_directory:
         return reader.parquet(path).select(*FEED_COLUMNS)
+    # A file stream source watches a directory; a single landed file is picked out by name.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder).select(*FEED_COLUMNS)
 
 
