@@ -41,3 +41,12 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return str(data_dir() / "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def landed(request) -> str:
+    """The sf0.01 tables, and the small copy with NULLs, repeated rows and repeated keys when present."""
+    folder = data_dir() / request.param
+    if not folder.exists():
+        pytest.skip(f"{folder} is not present")
+    return str(folder)

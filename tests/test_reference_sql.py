@@ -26,9 +26,9 @@ def _job(name):
 
 
 @pytest.mark.parametrize("job, sql_module, constant", CASES)
-def test_job_matches_reference_sql(spark, sf001, job, sql_module, constant):
-    df = _job(job)(spark, sf001)
-    cols, expected = duckdb_rows(sf001, getattr(SQLS[sql_module], constant))
+def test_job_matches_reference_sql(spark, landed, job, sql_module, constant):
+    df = _job(job)(spark, landed)
+    cols, expected = duckdb_rows(landed, getattr(SQLS[sql_module], constant))
     assert df.columns == cols
     assert_same_rows(spark_rows(df), expected, cols)
 
