@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.timebins import bin_start, utc_date
+from marketlake.functions.timebins import bin_start, duration_seconds, shift, utc_date
 
 TRADE_FIELDS = ["document_id", "asset_id", "asset_type", "transaction_timestamp", "trade_type", "quantity", "ref_date"]
 
@@ -61,3 +61,21 @@ def trade_partition_counts(trades: DataFrame) -> DataFrame:
         F.min(ts).alias("min_ts"),
         F.max(ts).alias("max_ts"),
     )
+
+
+def bar_arrival_delay(ticks: DataFrame, watermark: str = "2 minutes", window: str = "1 minute") -> DataFrame:
+    """Feed freshness per asset, currency and UTC day of the bar: how long after its minute started a
+    tick arrived. Reports the tick count, approximate median and 95th percentile and the maximum delay
+    in seconds, and how many ticks arrived after the streaming quote job could still use them had the
+    feed been in order (after their window end plus the watermark delay)."""
+    timed = ticks.where(F.col("event_time").isNotNull() & F.col("received_at").isNotNull())
+    delay = (F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(1_000_000)
+    width = duration_seconds(window)
+    closes = shift(shift(bin_start("event_time", width), width), duration_seconds(watermark))
+    return timed.groupBy("asset_id", "asset_type", utc_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_ticks"),
+        F.percentile_approx(delay, 0.5).alias("delay_p50_seconds"),
+        F.percentile_approx(delay, 0.95).alias("delay_p95_seconds"),
+        F.max(delay).alias("delay_max_seconds"),
+        F.count_if(F.col("received_at") > closes).cast("long").alias("n_after_close"),
+    )

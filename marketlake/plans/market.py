@@ -106,3 +106,9 @@ def trade_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per trade partition date and how many are misfiled."""
     inputs.prepare(spark)
     return quality.trade_partition_counts(inputs.trades(spark, folder))
+
+
+def bar_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How late bar ticks arrive, per asset, currency and day."""
+    inputs.prepare(spark)
+    return quality.bar_arrival_delay(inputs.ticks(spark, folder))

@@ -136,3 +136,9 @@ SELECT ref_date, count(*) AS n_rows,
                         OR CAST(transaction_timestamp AS DATE) IS DISTINCT FROM ref_date) AS n_misfiled,
        min(transaction_timestamp) AS min_ts, max(transaction_timestamp) AS max_ts
 FROM trades GROUP BY ref_date"""
+
+BAR_ARRIVAL_DELAY_COUNTS_SQL = "WITH " + TICKS_CTE + """
+SELECT asset_id, asset_type, CAST(event_time AS DATE) AS day, count(*) AS n_ticks,
+       max(epoch_us(received_at - event_time) / 1000000) AS delay_max_seconds,
+       count(*) FILTER (WHERE received_at > date_trunc('minute', event_time) + INTERVAL 3 MINUTE) AS n_after_close
+FROM ticks WHERE event_time IS NOT NULL AND received_at IS NOT NULL GROUP BY ALL"""

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake import session
+from marketlake.functions.timebins import duration_seconds
+from marketlake.operators import quotes as quote_ops
 from marketlake.plans import inputs
 from marketlake.sources import tables
 from marketlake.sources.feeds import stream_feed
@@ -76,3 +79,20 @@ def bar_stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run_until_idle(to_table, to_serving)
     jobs.record_progress(spark, to_table, f"{database}.{PROGRESS_TABLE}")
     return read_documents(spark, f"{location}/serving")
+
+
+def stream_batch_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile the streaming quote table with batch quotes: every quote the stream wrote, against
+    the batch minute quotes of the windows the stream has closed (end at most the newest tick time
+    minus the watermark delay). Returns the rows found on one side only, labelled ``stream_only`` or
+    ``batch_only``; with the whole feed available at once the result is empty."""
+    streamed = quote_table_stream(spark, folder)
+    ticks = inputs.ticks(spark, folder)
+    newest = ticks.select(F.max("event_time")).scalar()
+    batch = quote_ops.minute_quotes(ticks)
+    delay = duration_seconds(jobs.WATERMARK) * 1_000_000
+    closed = batch.where(F.unix_micros("end_window") <= F.unix_micros(F.lit(newest)) - F.lit(delay))
+    cols = streamed.columns
+    stream_only = streamed.select(*cols).exceptAll(closed.select(*cols)).withColumn("side", F.lit("stream_only"))
+    batch_only = closed.select(*cols).exceptAll(streamed.select(*cols)).withColumn("side", F.lit("batch_only"))
+    return stream_only.unionByName(batch_only)

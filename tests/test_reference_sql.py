@@ -53,3 +53,17 @@ def test_stream_final_tables_match_reference_sql(spark, sf001, job):
     cols, expected = duckdb_rows(sf001, getattr(streams_sql, job.upper() + "_SQL"))
     assert df.columns == cols
     assert_same_rows(spark_rows(df), expected, cols)
+
+
+def test_arrival_delay_counts_and_percentiles(spark, landed):
+    df = market.bar_arrival_delay(spark, landed)
+    got = [(r.asset_id, r.asset_type, r.day, r.n_ticks, r.delay_max_seconds, r.n_after_close) for r in df.collect()]
+    cols, expected = duckdb_rows(landed, market_sql.BAR_ARRIVAL_DELAY_COUNTS_SQL)
+    assert_same_rows(got, expected, cols)
+    for r in df.collect():
+        assert r.delay_p50_seconds <= r.delay_p95_seconds <= r.delay_max_seconds
+
+
+def test_stream_and_batch_quotes_agree(spark, sf001):
+    from marketlake.plans import streams
+    assert streams.stream_batch_agreement(spark, sf001).count() == 0
