@@ -101,25 +101,35 @@ def priced_trades(
 
 
 def quote_flags(trades: DataFrame, quotes: DataFrame, window: str = "1 minute") -> DataFrame:
-    """Trades with a timestamp, one row each, with ``has_quote``: whether any quote window includes
-    the trade, both ends counted.
+    """Every trade row once, with ``has_quote``: whether any quote window includes the trade, both
+    ends counted (false without a timestamp, asset or currency).
 
-    Candidate windows are left-joined to the quote keys on the same binned keys as the pricing join.
-    A trade off a boundary has one candidate, so its row is final; only boundary trades, which have
-    two, are regrouped by message, so the second shuffle carries a few percent of the trades.
+    The trade feed is read once: candidate windows are left-joined to the quote keys on the binned
+    keys of the pricing join, then regrouped by message. Rows that cannot match carry a NULL join key
+    salted with the message id, so they spread over the shuffle instead of piling into one partition.
     """
     width = duration_seconds(window)
     ts = F.col("transaction_timestamp")
     own = bin_start(ts, width)
     cols = trades.columns
-    on_edge = ts == own
-    starts = F.when(on_edge, F.array(shift(own, width, -1), own)).otherwise(F.array(own))
-    candidates = trades.where(ts.isNotNull()).withColumn("_edge", on_edge).withColumn("start_window", F.explode(starts))
-    keys = quotes.select(*JOIN_KEYS).withColumn("_quoted", F.lit(True))
-    flagged = candidates.join(keys, JOIN_KEYS, "left").withColumn("_quoted", F.coalesce("_quoted", F.lit(False)))
-    single = flagged.where(~F.col("_edge")).select(*cols, F.col("_quoted").alias("has_quote"))
-    edge = flagged.where(F.col("_edge")).groupBy(*cols).agg(F.max("_quoted").alias("has_quote"))
-    return single.unionByName(edge.select(*cols, "has_quote"))
+    usable = ts.isNotNull() & F.col("asset_id").isNotNull() & F.col("asset_type").isNotNull()
+    starts = (
+        F.when(~usable, F.array(F.lit(None).cast("timestamp")))
+        .when(ts == own, F.array(shift(own, width, -1), own))
+        .otherwise(F.array(own))
+    )
+    candidates = trades.withColumn("_start", F.explode(starts)).select(
+        *cols,
+        F.when(usable, F.col("asset_id")).alias("_k_asset"),
+        F.when(usable, F.col("asset_type")).otherwise(F.col("msg_id").cast("string")).alias("_k_type"),
+        F.col("_start").alias("_k_start"),
+    )
+    keys = quotes.select(
+        F.col("asset_id").alias("_k_asset"), F.col("asset_type").alias("_k_type"),
+        F.col("start_window").alias("_k_start"), F.lit(True).alias("_quoted"),
+    )
+    flagged = candidates.join(keys, ["_k_asset", "_k_type", "_k_start"], "left")
+    return flagged.groupBy(*cols).agg(F.coalesce(F.max("_quoted"), F.lit(False)).alias("has_quote"))
 
 
 def _with_asset_flag(flagged: DataFrame, assets: DataFrame) -> DataFrame:
@@ -132,18 +142,20 @@ def unpriced_trades(trades: DataFrame, quotes: DataFrame, assets: DataFrame) ->
     ``no_quote`` (no quote window includes it, both ends counted) or ``no_asset``. Together with the
     view, every trade row is accounted for once."""
     cols = ["msg_id", "transaction_id", "asset_id", "asset_type", "transaction_timestamp"]
-    ts = F.col("transaction_timestamp")
-    no_ts = trades.where(ts.isNull()).select(*cols, F.lit("no_timestamp").alias("reason"))
     flagged = _with_asset_flag(quote_flags(trades.select(*cols), quotes), assets)
-    reason = F.when(~F.col("has_quote"), F.lit("no_quote")).when(~F.col("has_asset"), F.lit("no_asset"))
-    dropped = flagged.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
-    return no_ts.unionByName(dropped)
+    reason = (
+        F.when(F.col("transaction_timestamp").isNull(), F.lit("no_timestamp"))
+        .when(~F.col("has_quote"), F.lit("no_quote"))
+        .when(~F.col("has_asset"), F.lit("no_asset"))
+    )
+    return flagged.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def pricing_coverage(trades: DataFrame, quotes: DataFrame, assets: DataFrame) -> DataFrame:
     """Share of timed trades that receive a price, per asset, currency and UTC day."""
     cols = ["msg_id", "asset_id", "asset_type", "transaction_timestamp"]
-    flagged = _with_asset_flag(quote_flags(trades.select(*cols), quotes), assets)
+    timed = trades.where(F.col("transaction_timestamp").isNotNull()).select(*cols)
+    flagged = _with_asset_flag(quote_flags(timed, quotes), assets)
     priced = (F.col("has_quote") & F.col("has_asset")).cast("long")
     agg = flagged.groupBy("asset_id", "asset_type", F.to_date("transaction_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n_trades"), F.sum(priced).alias("n_priced")

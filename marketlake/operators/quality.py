@@ -27,26 +27,16 @@ def feed_minute_coverage(ticks: DataFrame) -> DataFrame:
     """Bar feed health per asset, currency and UTC day: distinct messages, ticks, minutes with a tick
     and minutes with a usable close.
 
-    Two partial aggregations, one per minute and one per message, are stacked and summed per group,
-    instead of several distinct counts over the raw ticks.
+    The feed is read once; Spark evaluates the three distinct counts by expanding the narrow tick
+    rows, which costs far less than reading and parsing the messages again.
     """
-    timed = ticks.where(F.col("event_time").isNotNull()).withColumn("day", utc_date("event_time"))
-    keys = ["asset_id", "asset_type", "day"]
-    minutes = timed.groupBy(*keys, bin_start("event_time", 60).alias("minute")).agg(
-        F.count(F.lit(1)).alias("n_ticks"), F.max(F.col("price_crypto").isNotNull().cast("int")).alias("priced")
-    )
-    messages = timed.select(*keys, "msg_id").distinct()
-    stacked = minutes.select(
-        *keys, F.lit(0).alias("m"), "n_ticks", F.lit(1).alias("n_minutes"), F.col("priced").alias("p")
-    ).unionByName(
-        messages.select(*keys, F.lit(1).alias("m"), F.lit(0).cast("long").alias("n_ticks"),
-                        F.lit(0).alias("n_minutes"), F.lit(0).alias("p"))
-    )
-    return stacked.groupBy(*keys).agg(
-        F.sum("m").cast("long").alias("n_messages"),
-        F.sum("n_ticks").cast("long").alias("n_ticks"),
-        F.sum("n_minutes").cast("long").alias("n_minutes"),
-        F.sum("p").cast("long").alias("n_priced_minutes"),
+    timed = ticks.where(F.col("event_time").isNotNull())
+    minute = bin_start("event_time", 60)
+    return timed.groupBy("asset_id", "asset_type", utc_date("event_time").alias("day")).agg(
+        F.count_distinct("msg_id").alias("n_messages"),
+        F.count(F.lit(1)).alias("n_ticks"),
+        F.count_distinct(minute).alias("n_minutes"),
+        F.count_distinct(F.when(F.col("price_crypto").isNotNull(), minute)).alias("n_priced_minutes"),
     )
 
 

@@ -157,13 +157,19 @@ def late_bar_ticks(ticks: DataFrame, watermark: str = "2 minutes", window: str =
     """
     lag_us = duration_seconds(watermark) * 1_000_000
     width = duration_seconds(window)
-    timed = ticks.where(F.col("event_time").isNotNull())
+    spark = ticks.sparkSession
+    checkpoint_root(spark)
+    # The narrow tick rows are checkpointed once, so the messages are read and parsed a single time
+    # for both the arrival scan and the join back.
+    timed = (
+        ticks.where(F.col("event_time").isNotNull())
+        .select("msg_id", "pair", "received_at", "event_time")
+        .checkpoint()
+    )
     arrivals = timed.groupBy("received_at").agg(F.max("event_time").alias("arrival_max"))
-    spark = timed.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The range number is stored with each arrival by a reliable checkpoint, so the in-range scan and
     # the per-range carry table below read the same ranges even if a stage is recomputed.
-    checkpoint_root(spark)
     ranged = (
         arrivals.repartitionByRange(n, "received_at").withColumn("range_id", F.spark_partition_id()).checkpoint()
     )
