@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators import quotes as quote_ops
+from marketlake.session import checkpoint_root
 
 OTHER = "Other"
 
@@ -47,26 +48,32 @@ def lowest_per_label(docs: DataFrame, n: int = 3) -> DataFrame:
 def price_series(docs: DataFrame, buckets: int = 50, series: int = 3, other: bool = True) -> DataFrame:
     """The price chart: for the ``buckets`` earliest labels, the ``series`` lowest-priced assets of
     each label and, with ``other``, one "Other" row (rank ``series + 1``) holding the largest value of
-    the remaining assets. Columns: ``start_window, series, is_other, rank, price``."""
-    # One aggregate per label and asset (NULL assets kept, so labels holding only those still count)
-    # feeds both the label pick and the values; the two branches share its shuffle.
-    per_asset = docs.groupBy("start_window", "asset_id").agg(F.max("price_crypto").alias("value"))
+    the remaining assets. Columns: ``start_window, series, is_other, rank, price``.
+
+    The feed is read once: one aggregate per label and asset, at most 1,440 labels times the asset
+    count whatever the feed's size, is checkpointed and feeds both the label pick and the ranks. The
+    named rows and the "Other" row of a label come out of one grouped pass over the ranked rows, which
+    are already partitioned by label.
+    """
+    checkpoint_root(docs.sparkSession)
+    # NULL assets stay in the aggregate so that labels holding only those still count as labels.
+    per_asset = docs.groupBy("start_window", "asset_id").agg(F.max("price_crypto").alias("value")).checkpoint()
     labels = per_asset.select("start_window").distinct().orderBy("start_window").limit(buckets)
     values = per_asset.where(F.col("asset_id").isNotNull()).join(F.broadcast(labels), "start_window", "left_semi")
     order = Window.partitionBy("start_window").orderBy(F.col("value").asc_nulls_last(), "asset_id")
     ranked = values.withColumn("rank", F.row_number().over(order))
-    named = ranked.where(F.col("rank") <= series).select(
-        "start_window", F.col("asset_id").alias("series"), F.lit(False).alias("is_other"), "rank",
-        F.col("value").alias("price"),
+    point = F.struct(F.col("asset_id").alias("series"), F.lit(False).alias("is_other"), "rank", F.col("value").alias("price"))
+    per_label = ranked.groupBy("start_window").agg(
+        F.sort_array(F.collect_list(F.when(F.col("rank") <= series, point))).alias("named"),
+        F.max(F.when(F.col("rank") > series, F.col("value"))).alias("rest_max"),
+        F.count_if(F.col("rank") > series).alias("n_rest"),
     )
-    if not other:
-        return named
-    rest = ranked.where(F.col("rank") > series).groupBy("start_window").agg(F.max("value").alias("price"))
-    folded = rest.select(
-        "start_window", F.lit(OTHER).alias("series"), F.lit(True).alias("is_other"),
-        F.lit(series + 1).alias("rank"), "price",
-    )
-    return named.unionByName(folded)
+    folded = F.struct(F.lit(OTHER).alias("series"), F.lit(True).alias("is_other"),
+                      F.lit(series + 1).alias("rank"), F.col("rest_max").alias("price"))
+    points = F.col("named")
+    if other:
+        points = F.when(F.col("n_rest") > 0, F.concat(points, F.array(folded))).otherwise(points)
+    return per_label.select("start_window", F.inline(points))
 
 
 def top_assets(docs: DataFrame, n: int = 2) -> DataFrame:
@@ -74,7 +81,10 @@ def top_assets(docs: DataFrame, n: int = 2) -> DataFrame:
 
     The per-asset maxima are reduced with a distributed take-ordered; only the ``n`` winners are
     numbered."""
-    values = _asset_values(docs, [])
+    return _ranked_top(_asset_values(docs, []), n)
+
+
+def _ranked_top(values: DataFrame, n: int) -> DataFrame:
     order = [F.col("value").desc_nulls_last(), F.col("asset_id").asc()]
     top = values.orderBy(*order).limit(n)
     rank = F.row_number().over(Window.orderBy(*order))
@@ -83,21 +93,17 @@ def top_assets(docs: DataFrame, n: int = 2) -> DataFrame:
 
 def peak_prices(docs: DataFrame, n: int = 2, ref_date: str | None = None, other: bool = True) -> DataFrame:
     """The peak-price tile: the ``n`` highest-priced assets and, with ``other``, one "Other" row
-    (rank ``n + 1``) with the largest value among the rest. ``ref_date`` scopes it to one day."""
+    (rank ``n + 1``) with the largest value among the rest. ``ref_date`` scopes it to one day.
+
+    Assets are ranked by value, largest first and NULL last, so the largest value among the rest is
+    the value ranked ``n + 1``: one take-ordered of ``n + 1`` rows gives the whole tile."""
     if ref_date is not None:
         docs = docs.where(F.col("ref_date") == F.lit(ref_date))
-    values = _asset_values(docs, [])
-    top = top_assets(docs, n)
-    named = top.select(
-        F.col("asset_id").alias("series"), F.lit(False).alias("is_other"), "rank", "price"
-    )
-    if not other:
-        return named
-    rest = values.join(F.broadcast(top.select("asset_id")), "asset_id", "left_anti")
-    folded = rest.agg(F.max("value").alias("price"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
-    return named.unionByName(
-        folded.select(F.lit(OTHER).alias("series"), F.lit(True).alias("is_other"),
-                      F.lit(n + 1).alias("rank"), "price")
+    top = _ranked_top(_asset_values(docs, []), n + 1 if other else n)
+    is_other = F.col("rank") > n
+    return top.select(
+        F.when(is_other, F.lit(OTHER)).otherwise(F.col("asset_id")).alias("series"),
+        is_other.alias("is_other"), "rank", "price",
     )
 
 
