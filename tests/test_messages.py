@@ -51,6 +51,7 @@ def test_unparsed_bar_reasons(spark):
 
 
 def test_unparsed_trade_first_failing_check(spark):
+    # Made-up trade messages, each broken in one way.
     base = '"document_id":"1","asset_id":"A","asset_type":"USD","transaction_timestamp":"2024-01-01 10:00:00"'
     values = [
         None,

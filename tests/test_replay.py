@@ -10,6 +10,7 @@ TRADE_SCHEMA = ("transaction_id long, document_id string, asset_id string, asset
 
 
 def test_trade_messages_round_trip(spark):
+    # Made-up trades; the 16-digit trader id only imitates a card-like number.
     rows = [(-9223372036854775808, "1234567812345678", "A", "USD", dt.datetime(2024, 1, 1, 23, 59, 59), "Buy ", 0,
              dt.date(2024, 1, 2)),
             (7, None, "B", None, None, "SELL", None, None),

@@ -1,4 +1,5 @@
-"""Streams driven from landed files, one file per micro-batch, with ``availableNow`` triggers."""
+"""Streams driven from landed files, one file per micro-batch, with ``availableNow`` triggers.
+All messages are made up for the tests."""
 
 import datetime as dt
 import json
