@@ -101,12 +101,17 @@ def latest_day_assets(assets: DataFrame) -> DataFrame:
     return assets.where(utc_date("load_date") >= latest_load_day(assets)).select("asset_id", "url", "load_date")
 
 
-def assets_missing_latest_load(assets: DataFrame, trade_matches: DataFrame) -> DataFrame:
-    """Assets absent from the newest load day, with their last load and how many trade-quote matches
-    the newest-day rule loses for them."""
+def missing_from_latest_load(assets: DataFrame) -> DataFrame:
+    """Each non-NULL asset absent from the newest load day, with its last load time. One row per
+    asset of the dimension at most."""
     named = assets.where(F.col("asset_id").isNotNull())
     last = named.groupBy("asset_id").agg(F.max("load_date").alias("last_load_date"))
-    missing = last.join(latest_day_assets(assets).select("asset_id"), "asset_id", "left_anti")
+    return last.join(latest_day_assets(assets).select("asset_id"), "asset_id", "left_anti")
+
+
+def assets_missing_latest_load(missing: DataFrame, trade_matches: DataFrame) -> DataFrame:
+    """Missing assets (from :func:`missing_from_latest_load`) with the number of trade-quote matches
+    the newest-day rule loses for each (0 if none)."""
     per_asset = trade_matches.groupBy("asset_id").agg(F.count(F.lit(1)).alias("n"))
     return missing.join(per_asset, "asset_id", "left").select(
         "asset_id", "last_load_date", F.coalesce("n", F.lit(0)).cast("long").alias("trades_dropped")

@@ -112,4 +112,9 @@ def double_matched_trades(spark: SparkSession, folder: str) -> DataFrame:
 def assets_missing_latest_load(spark: SparkSession, folder: str) -> DataFrame:
     """Assets absent from the newest icon load and the trade matches the newest-day view loses."""
     inputs.prepare(spark)
-    return asset_ops.assets_missing_latest_load(inputs.asset_rows(spark, folder), _matches(spark, folder, "closed"))
+    missing = asset_ops.missing_from_latest_load(inputs.asset_rows(spark, folder))
+    # Only trades of missing assets are priced: the missing set is a slice of the asset dimension,
+    # broadcast after a size check, so the quote join sees a fraction of the trade feed.
+    trades = inputs.trades(spark, folder).join(pricing.bounded_broadcast(missing.select("asset_id")), "asset_id", "left_semi")
+    matches = pricing.match_quotes(trades, inputs.minute_quotes(spark, folder), "closed")
+    return asset_ops.assets_missing_latest_load(missing, matches)
