@@ -96,3 +96,42 @@ def test_sql_view_equals_operator(spark, inputs, bounds, rule):
     expected = pricing.priced_trades(trades, q, assets, bounds, rule)
     assert view.columns == expected.columns
     assert sorted(view.collect()) == sorted(expected.collect())
+
+
+def test_binned_join_property(spark):
+    """Random trades and quotes (made up for the test): the binned join returns exactly the rows of
+    the plain range join, for both bound rules."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    base = dt.datetime(2024, 1, 1, 10, 0, 0)
+    trade = st.tuples(st.sampled_from(["A", "B", None]), st.sampled_from(["USD", "EUR"]),
+                      st.one_of(st.none(), st.integers(0, 600)))
+    quote = st.tuples(st.sampled_from(["A", "B"]), st.sampled_from(["USD", "EUR"]), st.integers(0, 10))
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(trade, max_size=25), st.lists(quote, max_size=15, unique=True))
+    def check(trade_rows, quote_rows):
+        trades = spark.createDataFrame(
+            [(i, a, c, None if s is None else base + dt.timedelta(seconds=s)) for i, (a, c, s) in enumerate(trade_rows)],
+            "msg_id long, asset_id string, asset_type string, transaction_timestamp timestamp",
+        )
+        quotes_df = spark.createDataFrame(
+            [(a, c, base + dt.timedelta(minutes=m), float(m)) for a, c, m in quote_rows],
+            "asset_id string, asset_type string, start_window timestamp, price_crypto double",
+        ).withColumn("end_window", shift("start_window", 60))
+        for bounds in pricing.BOUNDS:
+            got = sorted(tuple(r) for r in pricing.match_quotes(trades, quotes_df, bounds).select("msg_id", "start_window").collect())
+            want = []
+            for i, (a, c, s) in enumerate(trade_rows):
+                if a is None or s is None:
+                    continue
+                ts = base + dt.timedelta(seconds=s)
+                for qa, qc, m in quote_rows:
+                    start = base + dt.timedelta(minutes=m)
+                    end = start + dt.timedelta(minutes=1)
+                    if qa == a and qc == c and start <= ts and (ts <= end if bounds == "closed" else ts < end):
+                        want.append((i, start))
+            assert got == sorted(want)
+
+    check()
