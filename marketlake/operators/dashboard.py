@@ -50,10 +50,11 @@ def price_series(docs: DataFrame, buckets: int = 50, series: int = 3, other: boo
     each label and, with ``other``, one "Other" row (rank ``series + 1``) holding the largest value of
     the remaining assets. Columns: ``start_window, series, is_other, rank, price``.
 
-    The feed is read once: one aggregate per label and asset, at most 1,440 labels times the asset
-    count whatever the feed's size, is checkpointed and feeds both the label pick and the ranks. The
-    named rows and the "Other" row of a label come out of one grouped pass over the ranked rows, which
-    are already partitioned by label.
+    The feed is read once: one aggregate per label and asset is checkpointed and feeds the label pick,
+    the ranks and the label statistics. The named rows are a rank filter, which Spark evaluates with a
+    partial per-task limit, so no task holds all assets of a label. Assets are ranked by value with
+    NULL last, so when a label has more than ``series`` non-NULL values its largest value lies among
+    the rest, and otherwise the rest are all NULL: the "Other" price is a plain per-label aggregate.
     """
     checkpoint_root(docs.sparkSession)
     # NULL assets stay in the aggregate so that labels holding only those still count as labels.
@@ -61,19 +62,20 @@ def price_series(docs: DataFrame, buckets: int = 50, series: int = 3, other: boo
     labels = per_asset.select("start_window").distinct().orderBy("start_window").limit(buckets)
     values = per_asset.where(F.col("asset_id").isNotNull()).join(F.broadcast(labels), "start_window", "left_semi")
     order = Window.partitionBy("start_window").orderBy(F.col("value").asc_nulls_last(), "asset_id")
-    ranked = values.withColumn("rank", F.row_number().over(order))
-    point = F.struct(F.col("asset_id").alias("series"), F.lit(False).alias("is_other"), "rank", F.col("value").alias("price"))
-    per_label = ranked.groupBy("start_window").agg(
-        F.sort_array(F.collect_list(F.when(F.col("rank") <= series, point))).alias("named"),
-        F.max(F.when(F.col("rank") > series, F.col("value"))).alias("rest_max"),
-        F.count_if(F.col("rank") > series).alias("n_rest"),
+    named = values.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= series).select(
+        "start_window", F.col("asset_id").alias("series"), F.lit(False).alias("is_other"), "rank",
+        F.col("value").alias("price"),
     )
-    folded = F.struct(F.lit(OTHER).alias("series"), F.lit(True).alias("is_other"),
-                      F.lit(series + 1).alias("rank"), F.col("rest_max").alias("price"))
-    points = F.col("named")
-    if other:
-        points = F.when(F.col("n_rest") > 0, F.concat(points, F.array(folded))).otherwise(points)
-    return per_label.select("start_window", F.inline(points))
+    if not other:
+        return named
+    stats = values.groupBy("start_window").agg(
+        F.count(F.lit(1)).alias("n_assets"), F.count("value").alias("n_valued"), F.max("value").alias("top")
+    )
+    folded = stats.where(F.col("n_assets") > series).select(
+        "start_window", F.lit(OTHER).alias("series"), F.lit(True).alias("is_other"), F.lit(series + 1).alias("rank"),
+        F.when(F.col("n_valued") > series, F.col("top")).alias("price"),
+    )
+    return named.unionByName(folded)
 
 
 def top_assets(docs: DataFrame, n: int = 2) -> DataFrame:

@@ -36,3 +36,36 @@ def test_series_stats_and_labels(spark):
     assert [(r.start_window, r.label_rank, r.n_docs, r.n_days) for r in labels] == [("10:00", 1, 5, 2), ("10:01", 2, 1, 1)]
     top = dashboard.top_assets(docs, 1).collect()
     assert [(r.asset_id, r.rank, r.price) for r in top] == [("BTC", 1, 200.0)]
+
+
+def test_price_series_matches_brute_force_with_nulls_and_ties(spark):
+    import random
+
+    rng = random.Random(7)
+    labels = [f"10:{m:02d}" for m in range(6)]
+    # Made-up documents: few or many assets per label, NULL prices, tied prices, NULL assets.
+    rows = []
+    for label in labels:
+        for a in range(rng.randint(1, 8)):
+            for _ in range(rng.randint(1, 3)):
+                price = rng.choice([None, 1.0, 2.0, float(rng.randint(1, 9))])
+                rows.append(("A%d" % a, "USD", label, price, "2024-01-01"))
+        rows.append((None, "USD", label, 99.0, "2024-01-01"))
+    docs = spark.createDataFrame(rows, "asset_id string, asset_type string, start_window string, price_crypto double, ref_date string")
+    got = sorted((r.start_window, r.series, r.is_other, r.rank, r.price) for r in dashboard.price_series(docs, 4).collect())
+
+    expected = []
+    for label in sorted(labels)[:4]:
+        values = {}
+        for a, _, lab, p, _ in rows:
+            if lab == label and a is not None:
+                values.setdefault(a, None)
+                if p is not None and (values[a] is None or p > values[a]):
+                    values[a] = p
+        ranked = sorted(values.items(), key=lambda kv: (kv[1] is None, kv[1] if kv[1] is not None else 0, kv[0]))
+        for i, (a, v) in enumerate(ranked[:3]):
+            expected.append((label, a, False, i + 1, v))
+        rest = [v for _, v in ranked[3:] if v is not None]
+        if len(ranked) > 3:
+            expected.append((label, "Other", True, 4, max(rest) if rest else None))
+    assert got == sorted(expected, key=lambda r: (r[0], r[1], r[2], r[3], r[4] if r[4] is not None else -1))
