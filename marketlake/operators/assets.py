@@ -22,19 +22,21 @@ def _page_elements(loads: DataFrame) -> DataFrame:
     )
 
 
-def load_assets(loads: DataFrame) -> DataFrame:
+def load_assets(loads: DataFrame, load_time=None) -> DataFrame:
     """Asset rows from icon-service pages: ``asset_id, url, load_date``.
 
     Only pages with status 200 whose body is a JSON array count, and within them only elements that
     are JSON objects. Missing keys and JSON nulls give real NULLs and text is stored exactly as written,
-    apostrophes included. ``load_date`` is the page's request time truncated to the second.
+    apostrophes included. ``load_date`` is the page's request time truncated to the second, or, when
+    ``load_time`` is given, that one time (truncated to the second) for every row of the run.
     """
     elements = _page_elements(loads).where(is_json_object(F.col("element")))
     parsed = elements.select("requested_at", F.from_json("element", schemas.ASSET_ELEMENT).alias("a"))
+    stamp = F.col("requested_at") if load_time is None else F.lit(load_time).cast("timestamp")
     return parsed.select(
         F.col("a.asset_id").alias("asset_id"),
         F.col("a.url").alias("url"),
-        F.date_trunc("second", "requested_at").alias("load_date"),
+        F.date_trunc("second", stamp).alias("load_date"),
     )
 
 

@@ -58,3 +58,9 @@ def test_icon_url_changes(spark):
     )
     got = [(r.asset_id, r.previous_url, r.url) for r in assets.icon_url_changes(rows).orderBy("load_date").collect()]
     assert got == [("A", "u1", None), ("A", None, "u2")]
+
+
+def test_one_load_time_per_run(spark):
+    stamp = dt.datetime(2024, 2, 1, 2, 0, 0, 987654)
+    rows = assets.load_assets(_loads(spark), load_time=stamp).collect()
+    assert len(rows) == 7 and {r.load_date for r in rows} == {dt.datetime(2024, 2, 1, 2, 0, 0)}
