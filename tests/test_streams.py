@@ -102,3 +102,62 @@ def test_trade_stream_keeps_late_and_repeated_trades(spark):
     rows = spark.table("trade_test.crypto_trader").collect()
     assert len(rows) == 4
     assert sum(1 for r in rows if r.ref_date is None and r.transaction_id is None) == 1
+
+
+def test_fanout_outputs_progress_independently(spark):
+    root = tempfile.mkdtemp(prefix="fanout-")
+    base = dt.datetime(2024, 1, 1, 10, 0)
+    rows = [(i, base + dt.timedelta(seconds=10 * i), _bar("AAA/USD", base + dt.timedelta(minutes=i // 6), float(i)))
+            for i in range(60)]
+    _land(root, "bar_feed", 0, rows[:30])
+    table = _table(spark, "fanout_test", root)
+
+    def start_table():
+        return jobs.start_quote_table(spark, stream_feed(spark, root, "bar_feed"), table, f"{root}/lake/q",
+                                      f"{root}/ck/quotes", ONCE)
+
+    def start_serving():
+        return jobs.start_serving(jobs.quote_stream(stream_feed(spark, root, "bar_feed")), f"{root}/serving",
+                                  f"{root}/ck/serving", ONCE)
+
+    jobs.run_until_idle(start_table(), start_serving())
+    quotes_before = sorted(tuple(r) for r in spark.table(table).collect())
+    docs_before = spark.read.parquet(f"{root}/serving").count()
+    _land(root, "bar_feed", 1, rows[30:])
+    jobs.run_until_idle(start_serving())  # only the serving output resumes
+    spark.catalog.refreshTable(table)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == quotes_before
+    assert spark.read.parquet(f"{root}/serving").count() > docs_before
+    jobs.run_until_idle(start_table())  # the quote table then catches up from its own checkpoint
+    spark.catalog.refreshTable(table)
+    served = spark.read.parquet(f"{root}/serving").count()
+    assert spark.table(table).count() == served
+
+
+def test_trade_stream_resumes_without_loss_or_repeats(spark):
+    root = tempfile.mkdtemp(prefix="trade-restart-")
+    os.makedirs(f"{root}/trade_feed.parquet")
+    now = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+
+    def land(i, ids):
+        vals = [json.dumps({"transaction_id": t, "asset_id": "A", "asset_type": "USD", "trade_type": "BUY",
+                            "transaction_timestamp": "2024-01-01 10:00:00", "quantity": 1, "ref_date": "2024-01-01"})
+                for t in ids]
+        path = f"{root}/trade_feed.parquet/b{i}.parquet"
+        pq.write_table(pa.table({"msg_id": ids, "received_at": [now] * len(ids), "value": vals}, schema=FEED), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS trade_restart LOCATION '{root}/lake'")
+
+    def run():
+        q = jobs.start_trade_table(spark, stream_feed(spark, root, "trade_feed"), "trade_restart.crypto_trader",
+                                   f"{root}/lake/t", f"{root}/ck", ONCE)
+        jobs.run_until_idle(q)
+
+    land(0, list(range(10)))
+    run()
+    land(1, list(range(10, 25)))
+    run()
+    spark.catalog.refreshTable("trade_restart.crypto_trader")
+    ids = sorted(r.transaction_id for r in spark.table("trade_restart.crypto_trader").collect())
+    assert ids == list(range(25))
