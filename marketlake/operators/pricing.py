@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake import schemas
 from marketlake.functions.timebins import bin_start, duration_seconds, shift
 from marketlake.operators import assets as asset_ops
 
@@ -183,5 +182,3 @@ def double_matched_trades(matches_closed: DataFrame, window: str = "1 minute") -
         (F.col("earlier_price") * F.col("quantity")).alias("excess_value"),
     )
 
-
-PRICED_COLUMNS = schemas.PRICED_TRADE_COLUMNS
