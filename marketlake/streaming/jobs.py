@@ -102,7 +102,8 @@ def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
             )
         )
     schema = "batch_id bigint, input_rows bigint, rows_dropped_by_watermark bigint, state_rows bigint, watermark string"
-    return spark.createDataFrame(rows, schema)
+    report = spark.createDataFrame(rows, schema)
+    return report.withColumn("watermark", F.col("watermark").try_cast("timestamp"))
 
 
 def record_progress(spark: SparkSession, query: StreamingQuery, table: str) -> DataFrame:

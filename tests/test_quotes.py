@@ -75,3 +75,13 @@ def test_unaligned_period_keeps_whole_windows(spark):
     start, end = base, base + dt.timedelta(seconds=30)
     cut = quotes.filter_period(quotes.minute_quotes(quotes.ticks_for_windows(ticks, start, end)), start, end)
     assert [r.price_crypto for r in cut.collect()] == [9.0]
+
+
+def test_processing_date_job_keys_every_quote_by_that_date(spark, sf0001):
+    from marketlake.plans import market
+
+    day = dt.date(2030, 1, 1)
+    by_processing = market.quotes_by_processing_date(spark, sf0001, processing_date=day)
+    by_event = market.minute_quotes(spark, sf0001)
+    assert by_processing.count() == by_event.count()
+    assert {r.ref_date for r in by_processing.select("ref_date").distinct().collect()} == {day}
