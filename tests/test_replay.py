@@ -30,3 +30,27 @@ def test_bar_messages_round_trip(spark):
     again = quotes.minute_quotes(messages.bar_ticks(feed(spark, values)))
     kept = q.where("asset_type IS NOT NULL AND price_crypto IS NOT NULL")
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in kept.collect())
+
+
+def test_trade_messages_round_trip_property(spark):
+    """Random trade rows (made up for the test) survive encoding and decoding exactly."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    text = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12))
+    row = st.tuples(
+        st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1)), text, text, text,
+        st.one_of(st.none(), st.datetimes(dt.datetime(1990, 1, 1), dt.datetime(2090, 1, 1)).map(lambda d: d.replace(microsecond=0))),
+        text, st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)),
+        st.one_of(st.none(), st.dates(dt.date(1990, 1, 1), dt.date(2090, 1, 1))),
+    )
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=20))
+    def check(rows):
+        table = spark.createDataFrame(rows, TRADE_SCHEMA)
+        values = [r.value for r in trade_messages(table).collect()]
+        decoded = messages.trade_rows(feed(spark, values)).collect()
+        assert [tuple(r) for r in decoded] == [tuple(r) for r in table.collect()]
+
+    check()
