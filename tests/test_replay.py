@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from marketlake.operators import messages, quotes
 from marketlake.plans.upkeep import bar_messages, trade_messages
 
@@ -54,3 +56,31 @@ def test_trade_messages_round_trip_property(spark):
         assert [tuple(r) for r in decoded] == [tuple(r) for r in table.collect()]
 
     check()
+
+
+def test_bar_messages_round_trip_property(spark):
+    """Random quotes (made up for the test) replayed as bar messages give back exactly those quotes."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from marketlake.functions.timebins import shift
+
+    code = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="/"), max_size=6)
+    price = st.floats(allow_nan=False, allow_infinity=False, width=64)
+    minute = st.integers(0, 60 * 24 * 365 * 50)
+    quote = st.tuples(code, code, minute, price)
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(quote, min_size=1, max_size=20, unique_by=lambda q: (q[0], q[1], q[2])))
+    def check(rows):
+        base = dt.datetime(2000, 1, 1)
+        q = spark.createDataFrame(
+            [(a, c, base + dt.timedelta(minutes=m), p) for a, c, m, p in rows],
+            "asset_id string, asset_type string, start_window timestamp, price_crypto double",
+        ).withColumn("end_window", shift("start_window", 60)).withColumn("ref_date", F.to_date("start_window"))
+        q = q.select("asset_id", "asset_type", "start_window", "end_window", "price_crypto", "ref_date")
+        values = [r.value for r in bar_messages(q).collect()]
+        again = quotes.minute_quotes(messages.bar_ticks(feed(spark, values)))
+        assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in q.collect())
+
+    check()
