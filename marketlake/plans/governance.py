@@ -8,7 +8,7 @@ from marketlake import schemas, session
 from marketlake.operators import governance
 from marketlake.plans import inputs
 from marketlake.sources import tables
-from marketlake.sources.feeds import read_table
+from marketlake.sources.feeds import read_table, spread_if_narrow
 
 # What the scan reads: landed message text and icon-service bodies, with the time that dates a row.
 SCAN_TARGETS = [
@@ -23,7 +23,7 @@ def sensitive_data_scan(spark: SparkSession, folder: str, database: str | None =
     """Scan every landed text row for e-mail, IPv4, card-like and phone values and store the counts
     (never the values) in a findings table, which is returned."""
     inputs.prepare(spark)
-    targets = [(read_table(spark, folder, t, [c]), t, c) for t, c, _ in SCAN_TARGETS]
+    targets = [(spread_if_narrow(read_table(spark, folder, t, [c])), t, c) for t, c, _ in SCAN_TARGETS]
     findings = governance.scan_sensitive(spark, targets)
     database = database or session.run_database("governance")
     location = location or session.run_folder(spark, "sensitive_data_scan")
@@ -36,7 +36,7 @@ def sensitive_data_scan(spark: SparkSession, folder: str, database: str | None =
 def daily_sensitive_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Sensitive-data matches per day, table and detector."""
     inputs.prepare(spark)
-    targets = [(read_table(spark, folder, t, [c, ts]), t, c, ts) for t, c, ts in SCAN_TARGETS]
+    targets = [(spread_if_narrow(read_table(spark, folder, t, [c, ts])), t, c, ts) for t, c, ts in SCAN_TARGETS]
     return governance.daily_findings(targets)
 
 

@@ -23,8 +23,24 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed message feed: ``msg_id, received_at, value``."""
-    return read_table(spark, folder, name, FEED_COLUMNS)
+    """A landed message feed: ``msg_id, received_at, value``.
+
+    Decoding JSON is the CPU-heavy step of every job. A small feed landed as one file with one row
+    group is read by a single task, so when the scan yields fewer splits than the cluster's
+    parallelism the raw messages are first spread round-robin over that many tasks. Large feeds split
+    into many scan tasks by themselves and are decoded where they are read, without this shuffle.
+    """
+    return spread_if_narrow(read_table(spark, folder, name, FEED_COLUMNS))
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's parallelism when its scan has fewer splits than
+    that, so CPU-heavy per-row work (JSON decoding, regex scans) is not left to one task; returned
+    unchanged otherwise."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def stream_feed(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
