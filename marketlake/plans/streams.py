@@ -19,6 +19,11 @@ UNTIL_IDLE = {"availableNow": True}
 PROGRESS_TABLE = "quote_stream_progress"
 
 
+def _parallelism(spark: SparkSession) -> int:
+    """Landed feeds are read a file at a time; their messages are decoded over this many tasks."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _lake(spark: SparkSession, job: str) -> tuple[str, str]:
     database = session.run_database(job)
     location = session.run_folder(spark, job)
@@ -32,7 +37,8 @@ def quote_table_stream(spark: SparkSession, folder: str) -> DataFrame:
     database, location = _lake(spark, "quote_stream")
     table = f"{database}.{tables.QUOTE_TABLE}"
     q = jobs.start_quote_table(spark, stream_feed(spark, folder, inputs.BAR_FEED), table,
-                               f"{location}/{tables.QUOTE_TABLE}", f"{location}/_checkpoints/quotes", UNTIL_IDLE)
+                               f"{location}/{tables.QUOTE_TABLE}", f"{location}/_checkpoints/quotes", UNTIL_IDLE,
+                               _parallelism(spark))
     jobs.run_until_idle(q)
     jobs.record_progress(spark, q, f"{database}.{PROGRESS_TABLE}")
     return spark.table(table)
@@ -44,7 +50,8 @@ def trade_table_stream(spark: SparkSession, folder: str) -> DataFrame:
     database, location = _lake(spark, "trade_stream")
     table = f"{database}.{tables.TRADE_TABLE}"
     q = jobs.start_trade_table(spark, stream_feed(spark, folder, inputs.TRADE_FEED), table,
-                               f"{location}/{tables.TRADE_TABLE}", f"{location}/_checkpoints/trades", UNTIL_IDLE)
+                               f"{location}/{tables.TRADE_TABLE}", f"{location}/_checkpoints/trades", UNTIL_IDLE,
+                               decode_partitions=_parallelism(spark))
     jobs.run_until_idle(q)
     return spark.table(table)
 
@@ -53,7 +60,7 @@ def serving_index_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the bar feed into serving documents and return each document once."""
     inputs.prepare(spark)
     _, location = _lake(spark, "serving_stream")
-    quotes = jobs.quote_stream(stream_feed(spark, folder, inputs.BAR_FEED))
+    quotes = jobs.quote_stream(stream_feed(spark, folder, inputs.BAR_FEED), decode_partitions=_parallelism(spark))
     q = jobs.start_serving(quotes, f"{location}/serving", f"{location}/_checkpoints/serving", UNTIL_IDLE)
     jobs.run_until_idle(q)
     return read_documents(spark, f"{location}/serving")
@@ -73,8 +80,8 @@ def bar_stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
     feed = stream_feed(spark, folder, inputs.BAR_FEED)
     table = f"{database}.{tables.QUOTE_TABLE}"
     to_table = jobs.start_quote_table(spark, feed, table, f"{location}/{tables.QUOTE_TABLE}",
-                                      f"{location}/_checkpoints/quotes", UNTIL_IDLE)
-    to_serving = jobs.start_serving(jobs.quote_stream(feed), f"{location}/serving",
+                                      f"{location}/_checkpoints/quotes", UNTIL_IDLE, _parallelism(spark))
+    to_serving = jobs.start_serving(jobs.quote_stream(feed, decode_partitions=_parallelism(spark)), f"{location}/serving",
                                     f"{location}/_checkpoints/serving", UNTIL_IDLE)
     jobs.run_until_idle(to_table, to_serving)
     jobs.record_progress(spark, to_table, f"{database}.{PROGRESS_TABLE}")

@@ -29,15 +29,22 @@ WATERMARK = "2 minutes"
 WINDOW = "1 minute"
 
 
-def quote_stream(feed: DataFrame, window: str = WINDOW, watermark: str = WATERMARK, ref_date="event") -> DataFrame:
+def _spread(feed: DataFrame, decode_partitions: int | None) -> DataFrame:
+    # A micro-batch read from one landed file (or one topic partition) is a single task; spreading
+    # the raw messages first lets the JSON decoding run in parallel.
+    return feed.repartition(decode_partitions) if decode_partitions else feed
+
+
+def quote_stream(feed: DataFrame, window: str = WINDOW, watermark: str = WATERMARK, ref_date="event",
+                 decode_partitions: int | None = None) -> DataFrame:
     """Streaming quotes from a streaming bar feed (``msg_id, received_at, value``)."""
-    return quotes.streaming_quotes(messages.bar_ticks(feed), window, watermark, ref_date)
+    return quotes.streaming_quotes(messages.bar_ticks(_spread(feed, decode_partitions)), window, watermark, ref_date)
 
 
-def trade_stream(feed: DataFrame, watermark: str | None = None) -> DataFrame:
+def trade_stream(feed: DataFrame, watermark: str | None = None, decode_partitions: int | None = None) -> DataFrame:
     """Streaming trade-table rows from a streaming trade feed. A watermark, if given, feeds no state
     and so drops nothing: late and repeated trades are all kept."""
-    rows = messages.trade_rows(feed)
+    rows = messages.trade_rows(_spread(feed, decode_partitions))
     return rows.withWatermark("transaction_timestamp", watermark) if watermark else rows
 
 
@@ -57,18 +64,21 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, table: str | None = No
 
 
 def start_quote_table(spark: SparkSession, feed: DataFrame, table: str, location: str, checkpoint: str,
-                      trigger: dict = QUOTE_TRIGGER) -> StreamingQuery:
+                      trigger: dict = QUOTE_TRIGGER, decode_partitions: int | None = None) -> StreamingQuery:
     """Create the quote table (partitioned by ``ref_date``) if missing and stream quotes into it."""
     tables.create_table(spark, table, schemas.QUOTE_TABLE_DDL, location, "ref_date")
-    return _start(quote_stream(feed), checkpoint, trigger, table=table, partition="ref_date")
+    return _start(quote_stream(feed, decode_partitions=decode_partitions), checkpoint, trigger, table=table,
+                  partition="ref_date")
 
 
 def start_trade_table(spark: SparkSession, feed: DataFrame, table: str, location: str, checkpoint: str,
-                      trigger: dict = TRADE_TRIGGER, watermark: str | None = None) -> StreamingQuery:
+                      trigger: dict = TRADE_TRIGGER, watermark: str | None = None,
+                      decode_partitions: int | None = None) -> StreamingQuery:
     """Create the trade table (partitioned by ``ref_date``; NULL dates get their own partition) if
     missing and stream every trade message into it."""
     tables.create_table(spark, table, schemas.TRADE_TABLE_DDL, location, "ref_date")
-    return _start(trade_stream(feed, watermark), checkpoint, trigger, table=table, partition="ref_date")
+    return _start(trade_stream(feed, watermark, decode_partitions), checkpoint, trigger, table=table,
+                  partition="ref_date")
 
 
 def start_serving(quote_df: DataFrame, destination: str, checkpoint: str, trigger: dict = SERVING_TRIGGER,
