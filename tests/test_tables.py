@@ -42,3 +42,14 @@ def test_date_filter_prunes_trade_partitions(spark, sf0001):
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ref_date" in plan and "(ref_date" in plan.split("PartitionFilters:")[1]
     assert day.count() == spark.table(table).where("ref_date = DATE'2024-05-10'").count()
+
+
+def test_narrow_scans_are_spread_and_wide_ones_left_alone(spark):
+    from marketlake.sources.feeds import spread_if_narrow
+
+    parallelism = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread_if_narrow(narrow).rdd.getNumPartitions() == parallelism
+    wide = spark.range(100).repartition(parallelism * 2)
+    assert spread_if_narrow(wide).rdd.getNumPartitions() == parallelism * 2
+    assert sorted(r.id for r in spread_if_narrow(narrow).collect()) == list(range(100))
