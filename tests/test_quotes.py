@@ -85,3 +85,32 @@ def test_processing_date_job_keys_every_quote_by_that_date(spark, sf0001):
     by_event = market.minute_quotes(spark, sf0001)
     assert by_processing.count() == by_event.count()
     assert {r.ref_date for r in by_processing.select("ref_date").distinct().collect()} == {day}
+
+
+def test_late_ticks_property(spark):
+    """Random arrivals (made up for the test), several sharing an arrival time, checked against a
+    brute-force scan for several range counts."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    base = dt.datetime(2024, 1, 1, 10, 0)
+    arrival = st.tuples(st.integers(0, 40), st.sampled_from(["A/USD", "B/USD", "C/EUR"]), st.integers(0, 900))
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(arrival, min_size=1, max_size=30), st.integers(1, 5))
+    def check(rows, ranges):
+        made = [(base + dt.timedelta(seconds=r), p, base + dt.timedelta(seconds=e), 1.0) for r, p, e in rows]
+        got = sorted((r.msg_id, r.prior_max, r.lateness_seconds)
+                     for r in quotes.late_bar_ticks(_ticks(spark, made), ranges=ranges).collect())
+        expected = []
+        for i, (rec, _, ev, _) in enumerate(made):
+            earlier = [m[2] for m in made if m[0] < rec]
+            if not earlier:
+                continue
+            prior = max(earlier)
+            end = ev.replace(second=0) + dt.timedelta(minutes=1)
+            if end <= prior - dt.timedelta(minutes=2):
+                expected.append((i, prior, int((prior - ev).total_seconds())))
+        assert got == sorted(expected)
+
+    check()
