@@ -21,3 +21,19 @@ BAR_STREAM_FANOUT_SQL = SERVING_INDEX_STREAM_SQL
 TRADE_TABLE_STREAM_SQL = "WITH " + TRADES_CTE + """
 SELECT transaction_id, document_id, asset_id, asset_type, transaction_timestamp, trade_type, quantity, ref_date
 FROM trades"""
+
+# The replayed trade messages: the trade table's rows as flat JSON without spaces, NULL fields left
+# out, in the producer's key order.
+TRADE_TOPIC_REPLAY_SQL = "WITH " + TRADES_CTE + """
+SELECT '{' || concat_ws(',',
+    CASE WHEN transaction_id IS NOT NULL THEN '"transaction_id":' || CAST(transaction_id AS VARCHAR) END,
+    CASE WHEN quantity IS NOT NULL THEN '"quantity":' || CAST(quantity AS VARCHAR) END,
+    CASE WHEN document_id IS NOT NULL THEN '"document_id":' || to_json(document_id) END,
+    CASE WHEN asset_id IS NOT NULL THEN '"asset_id":' || to_json(asset_id) END,
+    CASE WHEN asset_type IS NOT NULL THEN '"asset_type":' || to_json(asset_type) END,
+    CASE WHEN trade_type IS NOT NULL THEN '"trade_type":' || to_json(trade_type) END,
+    CASE WHEN transaction_timestamp IS NOT NULL
+         THEN '"transaction_timestamp":"' || strftime(transaction_timestamp, '%Y-%m-%d %H:%M:%S') || '"' END,
+    CASE WHEN ref_date IS NOT NULL THEN '"ref_date":"' || strftime(ref_date, '%Y-%m-%d') || '"' END
+  ) || '}' AS value
+FROM trades"""

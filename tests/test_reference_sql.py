@@ -67,3 +67,11 @@ def test_arrival_delay_counts_and_percentiles(spark, landed):
 def test_stream_and_batch_quotes_agree(spark, sf001):
     from marketlake.plans import streams
     assert streams.stream_batch_agreement(spark, sf001).count() == 0
+
+
+def test_trade_replay_matches_reference_sql(spark, landed):
+    from marketlake.plans import streams_sql
+    df = upkeep.trade_topic_replay(spark, landed)
+    cols, expected = duckdb_rows(landed, streams_sql.TRADE_TOPIC_REPLAY_SQL)
+    assert df.columns == cols
+    assert_same_rows(spark_rows(df), expected, cols)
