@@ -3,12 +3,12 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_rows, spark_rows
-from marketlake.plans import (assets, assets_sql, dashboard, dashboard_sql, governance, governance_sql, market,
+from marketlake.plans import (assets, assets_sql, dashboard, dashboard_sql, governance, governance_scan_sql, governance_sql, market,
                               market_sql, pricing, pricing_sql, upkeep, volume, volume_sql)
 
 PAIRS = [
     (market, market_sql), (pricing, pricing_sql), (assets, assets_sql), (dashboard, dashboard_sql),
-    (volume, volume_sql), (governance, governance_sql), (upkeep, governance_sql),
+    (volume, volume_sql), (governance, governance_sql), (governance, governance_scan_sql), (upkeep, governance_sql),
 ]
 CASES = sorted(
     {(name[:-4].lower(), sqlmod.__name__, name) for job_mod, sqlmod in PAIRS for name in dir(sqlmod)
