@@ -142,3 +142,6 @@ SELECT asset_id, asset_type, CAST(event_time AS DATE) AS day, count(*) AS n_tick
        max(epoch_us(received_at - event_time) / 1000000) AS delay_max_seconds,
        count(*) FILTER (WHERE received_at > date_trunc('minute', event_time) + INTERVAL 3 MINUTE) AS n_after_close
 FROM ticks WHERE event_time IS NOT NULL AND received_at IS NOT NULL GROUP BY ALL"""
+
+QUOTES_BY_PROCESSING_DATE_SQL = "WITH " + QUOTES_CTE + """
+SELECT asset_id, asset_type, start_window, end_window, price_crypto, current_date AS ref_date FROM quotes"""

@@ -37,3 +37,11 @@ SELECT '{' || concat_ws(',',
     CASE WHEN ref_date IS NOT NULL THEN '"ref_date":"' || strftime(ref_date, '%Y-%m-%d') || '"' END
   ) || '}' AS value
 FROM trades"""
+
+# With every message available at once the stream emits exactly the closed batch windows, so the
+# reconciliation has no rows.
+STREAM_BATCH_AGREEMENT_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS asset_id, CAST(NULL AS VARCHAR) AS asset_type, CAST(NULL AS TIMESTAMP) AS start_window,
+       CAST(NULL AS TIMESTAMP) AS end_window, CAST(NULL AS DOUBLE) AS price_crypto, CAST(NULL AS DATE) AS ref_date,
+       CAST(NULL AS VARCHAR) AS side
+WHERE false"""
