@@ -79,3 +79,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def run_database(job: str) -> str:
     """A catalog namespace no earlier run used, for one run of one job."""
     return f"{job}_{uuid.uuid4().hex[:8]}"
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> SparkSession:
+    """Keep streaming aggregation state in RocksDB instead of executor memory, for quote streams over
+    very many pairs. Must be set before a query's first checkpoint is written."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    return spark

@@ -161,3 +161,33 @@ def test_trade_stream_resumes_without_loss_or_repeats(spark):
     spark.catalog.refreshTable("trade_restart.crypto_trader")
     ids = sorted(r.transaction_id for r in spark.table("trade_restart.crypto_trader").collect())
     assert ids == list(range(25))
+
+
+def test_quote_stream_with_rocksdb_state(spark):
+    from marketlake import session
+
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    session.use_rocksdb_state_store(spark)
+    try:
+        root = tempfile.mkdtemp(prefix="rocksdb-")
+        base = dt.datetime(2024, 1, 1, 10, 0)
+        rows = [(i, base + dt.timedelta(seconds=10 * i), _bar("AAA/USD", base + dt.timedelta(minutes=i // 6), float(i)))
+                for i in range(60)]
+        _land(root, "bar_feed", 0, rows[:30])
+        table = _table(spark, "rocksdb_test", root)
+
+        def run():
+            q = jobs.start_quote_table(spark, stream_feed(spark, root, "bar_feed"), table, f"{root}/lake/q", f"{root}/ck", ONCE)
+            jobs.run_until_idle(q)
+
+        run()
+        _land(root, "bar_feed", 1, rows[30:])
+        run()
+        spark.catalog.refreshTable(table)
+        got = sorted((r.start_window.minute, r.price_crypto) for r in spark.table(table).collect())
+        assert got == [(m, float(6 * m + 5)) for m in range(7)]  # newest bar 10:09: windows ending by 10:07
+    finally:
+        if previous is None:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+        else:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
