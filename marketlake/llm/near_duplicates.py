@@ -2,9 +2,8 @@
 
 A document is the set of its four-word shingles. Two small collections of partial keys, each made of two
 minhashes, are combined pairwise into table keys: 32 minhashes serve 64 tables, where separate keys would take
-256. Within a table's bucket each document is compared, by a small sketch, with the bucket's first one and its
-neighbour, never with all others; what looks roughly alike forms a neighbourhood. Inside a neighbourhood
-links are then confirmed on the full sets, by a search that visits each document once and compares it only
+256. Within a table's bucket each document is compared, by a small sketch, with a few leaders, never with all
+others; what looks roughly alike forms a neighbourhood. Inside a neighbourhood links are then confirmed on the full sets, by a search that visits each document once and compares it only
 with those not reached yet.
 
 A pair at the threshold of 80 % is missed by all 64 tables with a probability of 0.06 %; the closer a pair,
@@ -102,29 +101,36 @@ def _alike(s: np.ndarray, t: np.ndarray) -> np.ndarray:
 
 
 def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links each row to the first of its bucket and to the row before, if half of their sketches agree."""
-    first = last = None
+    """Links the rows of each bucket to its leaders, if half of their sketches agree.
+
+    The first row leads; as long as rows are left that no leader is like, the first of them leads too. In order
+    of ``set_id``, alike buckets have the same leaders, so a large group gives few different links.
+    """
+    before = None
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = np.stack([batch.column(c).to_numpy() for c in ("table_key", "set_id", "s1", "s2")])
-        if last is not None:
-            rows = np.hstack([last, rows])
-        starts = np.r_[True, rows[0, 1:] != rows[0, :-1]]
-        lead = np.maximum.accumulate(np.where(starts, np.arange(len(starts)), 0))
-        leaders = rows[:, lead]
-        if first is not None and first[0, 0] == rows[0, 0]:
-            leaders[:, lead == 0] = first
-        first, last = leaders[:, -1:].copy(), rows[:, -1:]
-        us, vs = [], []
-        for other, own in ((leaders, rows), (rows[:, :-1], rows[:, 1:])):
-            same = (other[0] == own[0]) & (other[1] != own[1])
-            a, b = other[:, same], own[:, same]
-            near = _alike(a[2].view(np.uint64), b[2].view(np.uint64)) + _alike(a[3].view(np.uint64), b[3].view(np.uint64)) >= 16
-            us.append(np.minimum(a[1], b[1])[near])
-            vs.append(np.maximum(a[1], b[1])[near])
-        links = np.unique(np.stack([np.concatenate(us), np.concatenate(vs)]), axis=1)
-        yield pa.record_batch([pa.array(links[0]), pa.array(links[1])], names=["u", "v"])
+        if before is not None and before[0, 0] == rows[0, 0]:
+            rows = np.hstack([before, rows])
+        before = rows[:, np.searchsorted(rows[0], rows[0, -1])][:, None]
+        open_ = np.ones(rows.shape[1], bool)
+        links = [np.zeros((2, 0), np.int64)]
+        while rows.shape[1]:
+            starts = np.r_[True, rows[0, 1:] != rows[0, :-1]]
+            place = np.where(open_, np.arange(len(open_)), len(open_))
+            lead = np.minimum.reduceat(place, np.flatnonzero(starts))[np.cumsum(starts) - 1]
+            going = lead < len(open_)
+            if not going.all():
+                rows, open_ = rows[:, going], open_[going]
+                continue
+            leaders = rows[:, lead]
+            near = _alike(rows[2].view(np.uint64), leaders[2].view(np.uint64)) \
+                + _alike(rows[3].view(np.uint64), leaders[3].view(np.uint64)) >= 16
+            links.append(np.stack([leaders[1, near], rows[1, near]]))
+            open_ &= ~near  # a leader is like itself
+        u, v = np.unique(np.hstack(links), axis=1)
+        yield pa.record_batch([pa.array(u[u != v]), pa.array(v[u != v])], names=["u", "v"])
 
 
 def linked(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
@@ -188,8 +194,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     tables = near.select("set_id", "s1", "s2", F.explode_outer(F.flatten(F.transform(
         "left", lambda a: F.transform("right", lambda b: F.xxhash64(a, b))))).alias("table_key"))
     # Ranges with a second key cut a very large bucket into several tasks.
-    chance = F.xxhash64("set_id", "table_key")
-    rough = tables.repartitionByRange("table_key", chance).sortWithinPartitions("table_key", chance) \
+    rough = tables.repartitionByRange("table_key", "set_id").sortWithinPartitions("table_key", "set_id") \
         .mapInArrow(_bucket_links, "u bigint, v bigint")
     rough = connect(rough)
 
