@@ -57,6 +57,32 @@ def in_blocks(rows: DataFrame, group: str, member: str, weight: str, most: int)
         .drop("own", "blocks")
 
 
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer links that connect the same nodes: within each 200,000 or so, every node to its smallest one."""
+    def contracted() -> pa.RecordBatch:
+        ends = np.concatenate([np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("u", "v")])
+        nodes, places = np.unique(ends, return_inverse=True)
+        a, b = np.split(places, 2)
+        label, before = np.arange(len(nodes)), None
+        while before is None or (label != before).any():
+            before = label.copy()
+            least = np.minimum(label[a], label[b])
+            np.minimum.at(label, before[a], least)
+            np.minimum.at(label, before[b], least)
+            label = label[label]
+        tied = label != np.arange(len(nodes))
+        return pa.record_batch([pa.array(nodes[tied]), pa.array(nodes[label[tied]])], names=["u", "v"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= 200_000:
+            yield contracted()
+            held = []
+    if held:
+        yield contracted()
+
+
 def connect(links: DataFrame) -> DataFrame:
     """The connected components of links between numbers ``u`` and ``v``: every node but the smallest of its
     component as ``node``, with that smallest one as ``root``.
@@ -70,7 +96,7 @@ def connect(links: DataFrame) -> DataFrame:
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
-    links = stored(tidy(links), "links")
+    links = stored(tidy(links.select("u", "v").mapInArrow(_forest, "u bigint, v bigint")), "links")
     before = state(links)
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
