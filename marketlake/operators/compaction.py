@@ -2,13 +2,14 @@
 
 A table is rewritten so that each partition holds about ``ceil(bytes / target_bytes)`` files. The
 plan comes from the table's own files (``_metadata.file_path`` and ``file_size``), reduced to one row
-per partition; rows are spread over that many buckets of their partition by a hash of the row, and
-``maxRecordsPerFile`` caps a file at the partition's rows-per-target estimate so that a hash collision
-cannot produce an oversized file. Rows are never changed, dropped or deduplicated.
+per partition. Each planned file is one task: rows are dealt to a partition's files by the place they had in
+the old ones, so equal rows spread like any others. Rows are never changed, dropped or deduplicated.
 
 Tables written by a streaming file sink are owned by that sink's commit log, so they are compacted
-into a separate destination and the source is left alone. Ordinary catalog tables are compacted in
-place: rewritten to a staging folder, checked row for row by count, then written back over the table.
+into a separate destination and the source is left alone. Catalog tables are compacted in place: only
+partitions that get fewer files are rewritten, to a new folder whose rows are compared with the table's.
+A table without partitions is then switched to that folder. A partitioned one is written back from it, and
+the new folder is only removed once the table has all its rows again.
 """
 
 from __future__ import annotations
@@ -47,64 +48,60 @@ def file_layout(df: DataFrame, partition: str | None) -> DataFrame:
     )
 
 
-def _plan(layout_rows, partition: str | None, target_bytes: int):
-    buckets, cap = {}, None
-    for r in layout_rows:
-        key = r[partition] if partition else None
-        files = max(1, math.ceil(r["bytes"] / target_bytes))
-        buckets[key] = files
-        if r["rows"] and r["bytes"]:
-            per_target = max(1, int(r["rows"] * target_bytes / r["bytes"]))
-            cap = per_target if cap is None else min(cap, per_target)
-    return buckets, cap
-
-
-def bucketed(spark: SparkSession, df: DataFrame, partition: str | None,
-             target_bytes: int = DEFAULT_TARGET_BYTES) -> tuple[DataFrame, int | None, dict]:
-    """``df`` laid out for writing: one shuffle partition per planned file of each table partition.
+def bucketed(spark: SparkSession, df: DataFrame, partition: str | None, target_bytes: int = DEFAULT_TARGET_BYTES,
+             only_candidates: bool = False) -> tuple[DataFrame, dict]:
+    """``df``, which reads files, laid out for writing: one task per planned file of each table partition.
 
-    Returns the DataFrame, the rows-per-file cap and the plan (partitions, files before, planned
-    files after, rows before). The layout has one row per table partition (table metadata, not table
-    data), so it is brought to the driver to size the buckets; the bucket table joined back is as small.
+    Returns the DataFrame and the plan (partitions, files before, planned files after, rows before). With
+    ``only_candidates``, both leave out partitions that would not get fewer files. The layout has one row per
+    table partition (table metadata, not table data), so it is brought to the driver to number the files.
     """
+    parts, total = [], 0
     layout = file_layout(df, partition).collect()
-    buckets, cap = _plan(layout, partition, target_bytes)
-    data_cols = list(df.columns)
-    row_hash = F.xxhash64(*[F.col(c) for c in data_cols])
+    for r in layout:
+        files = max(1, math.ceil(r["bytes"] / target_bytes))
+        if not only_candidates or files < r["files"]:
+            parts.append((r[partition] if partition else None, total, files, r["files"], r["rows"]))
+            total += files
+    plan = {
+        "partitions": len(parts),
+        "files_before": int(sum(p[3] for p in parts)),
+        "planned_files_after": total,
+        "rows_before": int(sum(p[4] for p in parts)),
+    }
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    placed = df.select("*", place.alias("_place"))
     if partition:
         sizes = spark.createDataFrame(
-            list(buckets.items()), f"_key {df.schema[partition].dataType.simpleString()}, _n int"
-        )
-        sized = df.join(F.broadcast(sizes), df[partition].eqNullSafe(sizes["_key"]), "left").drop("_key")
+            [p[:3] for p in parts], f"_key {df.schema[partition].dataType.simpleString()}, _first int, _n int")
+        placed = placed.join(sizes, placed[partition].eqNullSafe(sizes["_key"]))
     else:
-        sized = df.withColumn("_n", F.lit(buckets.get(None, 1)))
-    with_bucket = sized.withColumn("_bucket", F.pmod(row_hash, F.coalesce(F.col("_n"), F.lit(1))))
-    total = max(1, sum(buckets.values()))
-    keys = [F.col(partition), F.col("_bucket")] if partition else [F.col("_bucket")]
-    out = with_bucket.repartition(total, *keys).select(*data_cols)
-    plan = {
-        "partitions": len(buckets),
-        "files_before": int(sum(r["files"] for r in layout)),
-        "planned_files_after": int(total),
-        "rows_before": int(sum(r["rows"] for r in layout)),
-    }
-    return out, cap, plan
+        placed = placed.withColumns({"_first": F.lit(0), "_n": F.lit(max(1, total))})
+    file = (F.col("_first") + F.pmod("_place", "_n")).cast("int")
+    return placed.repartitionById(max(1, total), file).select(*df.columns), plan
 
 
 def rewrite(spark: SparkSession, df: DataFrame, destination: str, partition: str | None,
-            target_bytes: int = DEFAULT_TARGET_BYTES, fmt: str = "parquet") -> dict:
+            target_bytes: int = DEFAULT_TARGET_BYTES, fmt: str = "parquet", only_candidates: bool = False) -> dict:
     """Write ``df`` to ``destination`` as few files per partition as ``target_bytes`` allows and
-    return the plan."""
-    out, cap, plan = bucketed(spark, df, partition, target_bytes)
+    return the plan; nothing is written if the plan is empty."""
+    out, plan = bucketed(spark, df, partition, target_bytes, only_candidates)
+    if only_candidates and not plan["partitions"]:
+        return plan
     writer = out.write.format(fmt).mode("errorifexists")
-    if cap:
-        writer = writer.option("maxRecordsPerFile", str(cap))
     if partition:
         writer = writer.partitionBy(partition)
     writer.save(destination)
     return plan
 
 
+def fingerprint(df: DataFrame) -> tuple:
+    """Count and an order-free digest of all rows: equal for equal multisets of rows."""
+    digest = F.xxhash64(*(F.col(f"`{c}`") for c in df.columns))
+    row = df.agg(F.count(F.lit(1)), F.sum(digest.cast("decimal(38,0)")), F.sum((digest % 1_000_003).cast("long") * (digest % 999_983))).first()
+    return tuple(row)
+
+
 def compact_path(spark: SparkSession, source: str, destination: str, partition: str | None = "ref_date",
                  target_bytes: int = DEFAULT_TARGET_BYTES, fmt: str = "parquet") -> dict:
     """Compact the table at ``source`` (its commit log is honoured, so a streaming sink's folder is
@@ -128,38 +125,50 @@ def _hadoop_delete(spark: SparkSession, path: str) -> None:
 
 def compact_table(spark: SparkSession, table: str, staging_root: str,
                   target_bytes: int = DEFAULT_TARGET_BYTES) -> dict:
-    """Compact a catalog table in place: rewrite it to a fresh staging folder under
-    ``staging_root``, check the row count, then overwrite the table from the staged copy (partition by
-    partition for partitioned tables). The staging folder, made by this call, is removed afterwards."""
+    """Compact a catalog table in place, through a new folder under ``staging_root``.
+
+    Partitions that are compact already are left alone. If anything fails, the error names the folder with the
+    new copy, which is kept. A table without partitions goes on living in that folder, and its old
+    files stay where they are.
+    """
     meta = spark.catalog.getTable(table)
     parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     partition = parts[0] if parts else None
     df = spark.table(table)
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    fmt = "parquet"
-    report = rewrite(spark, df, staging, partition, target_bytes, fmt)
-    staged = spark.read.format(fmt).load(staging)
-    if staged.count() != report["rows_before"]:
-        raise RuntimeError(f"staged copy of {table} has a different row count")
-    out, cap, _ = bucketed(spark, staged.select(*df.columns), partition, target_bytes)
-    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    if cap:
-        settings["spark.sql.files.maxRecordsPerFile"] = str(cap)
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
+    report = rewrite(spark, df, staging, partition, target_bytes, only_candidates=True)
+    report["table"] = meta.name
+    if not report["partitions"]:
+        return report | {"rows_after": report["rows_before"]}
+    # The table's own schema: types guessed from folder names would turn the text 007 into a number.
+    staged = spark.read.schema(df.schema).parquet(staging)
+    if partition:
+        rewritten = staged.select(partition).distinct().withColumnRenamed(partition, "_key")
+        old = df.join(rewritten, df[partition].eqNullSafe(F.col("_key")), "left_semi")
+    else:
+        old = df
+    rows = fingerprint(old)
+    if fingerprint(staged.select(*df.columns)) != rows:
+        raise RuntimeError(f"the copy of {table} in {staging} has other rows; the table is unchanged")
+    if not partition:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{staging}'")
+        spark.catalog.refreshTable(table)
+        return report | {"rows_after": rows[0]}
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
+        out, _ = bucketed(spark, staged.select(*df.columns), partition, target_bytes)
         out.write.insertInto(table, overwrite=True)
+        spark.catalog.refreshTable(table)
+        new = spark.table(table)
+        if fingerprint(new.join(rewritten, new[partition].eqNullSafe(F.col("_key")), "left_semi")) != rows:
+            raise RuntimeError("the table has other rows than before")
+    except Exception as error:
+        raise RuntimeError(f"writing {table} back failed; all rows of its rewritten partitions are in {staging}") from error
     finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-        _hadoop_delete(spark, staging)
-    report["table"] = meta.name
-    report["rows_after"] = spark.table(table).count()
-    return report
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    _hadoop_delete(spark, staging)
+    return report | {"rows_after": rows[0]}
 
 
 def compact_catalog(spark: SparkSession, databases: list[str] | None, staging_root: str,

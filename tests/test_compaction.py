@@ -1,7 +1,10 @@
 import datetime as dt
+import re
 import tempfile
+import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import compaction
@@ -66,3 +69,69 @@ def test_catalog_compaction_skips_views(spark):
     spark.catalog.refreshTable("cat_test.t")
     assert Counter(tuple(r) for r in spark.table("cat_test.t").collect()) == before
     assert second["cat_test.t"]["files_before"] <= results["cat_test.t"]["files_before"]
+
+
+def _table(spark, df, partition=None, files=6):
+    """A new catalog table of the given rows in many small files."""
+    root = tempfile.mkdtemp(prefix="in-place-")
+    db = f"c_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{root}/db'")
+    writer = df.repartition(files).write.option("path", f"{root}/t")
+    (writer.partitionBy(partition) if partition else writer).saveAsTable(f"{db}.t")
+    return f"{db}.t", root
+
+
+def _rows_and_files(spark, table):
+    df = spark.table(table)
+    return Counter(tuple(r) for r in df.collect()), df.select(F.input_file_name()).distinct().count()
+
+
+def test_text_partitions_keep_their_names_and_a_second_run_rewrites_nothing(spark):
+    rows = spark.createDataFrame([(i, "007" if i % 3 else "a b") for i in range(60)] + [(1, None), (1, None)], "n int, part string")
+    table, root = _table(spark, rows, "part")
+    before, files = _rows_and_files(spark, table)
+    compaction.compact_table(spark, table, f"{root}/staging")
+    after, fewer = _rows_and_files(spark, table)
+    assert after == before and fewer == 3 < files
+    assert compaction.compact_table(spark, table, f"{root}/staging")["partitions"] == 0
+
+
+def test_a_partition_of_one_row_does_not_split_a_large_one(spark):
+    rows = spark.range(20_000).select("id", F.when(F.col("id") == 0, "small").otherwise("large").alias("part"))
+    table, root = _table(spark, rows, "part", 4)
+    before, files = _rows_and_files(spark, table)
+    compaction.compact_table(spark, table, f"{root}/staging", 1 << 20)
+    after, fewer = _rows_and_files(spark, table)
+    assert after == before and fewer == 2 < files
+
+
+def test_equal_rows_spread_over_files(spark):
+    root = tempfile.mkdtemp(prefix="equal-")
+    spark.createDataFrame([(None, "x")] * 5000, "n int, s string").coalesce(1).write.parquet(f"{root}/src")
+    size = spark.read.parquet(f"{root}/src").select("_metadata.file_size").first()[0]
+    report = compaction.compact_path(spark, f"{root}/src", f"{root}/dst", None, size // 3)
+    assert report["files_after"] == report["planned_files_after"] > 2
+
+
+def test_a_failed_write_loses_no_rows(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, i % 2) for i in range(40)], "n int, part int")
+    table, root = _table(spark, rows, "part")
+    before, _ = _rows_and_files(spark, table)
+    from pyspark.sql import DataFrameWriter
+
+    def fail(*args, **kwargs):
+        raise OSError("no space left (made up for the test)")
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", fail)
+    with pytest.raises(RuntimeError, match="staging") as error:
+        compaction.compact_table(spark, table, f"{root}/staging")
+    copy = spark.read.parquet(re.search(r"are in (\S+)$", str(error.value))[1])
+    assert Counter(tuple(r) for r in copy.select("n", "part").collect()) == before
+    assert _rows_and_files(spark, table)[0] == before
+
+
+def test_a_table_without_partitions_moves_to_its_compact_copy(spark):
+    table, root = _table(spark, spark.range(50))
+    before, _ = _rows_and_files(spark, table)
+    compaction.compact_table(spark, table, f"{root}/staging")
+    assert _rows_and_files(spark, table) == (before, 1)
