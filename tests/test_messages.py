@@ -68,3 +68,20 @@ def test_unparsed_trade_first_failing_check(spark):
     got = {r.msg_id: r.reason for r in messages.unparsed_trade_messages(feed(spark, values)).collect()}
     assert got == {1: "unreadable", 2: "unreadable", 3: "no_transaction_id", 4: "bad_timestamp", 5: "bad_date",
                    6: "date_mismatch", 7: "bad_side", 8: "no_quantity", 10: "bad_side"}
+
+
+def test_decoding_takes_whole_json_objects_only(spark):
+    """Made-up malformed messages: text behind the object, single quotes, a list, a time without a date."""
+    good = '{"transaction_id":1,"quantity":2}'
+    feed_of = lambda values: spark.createDataFrame([(i, None, v) for i, v in enumerate(values)], "msg_id long, received_at timestamp, value string")
+    trades = messages.trade_records(feed_of([good, good + " junk", good.replace('"', "'"), f"[{good}]", f"{good},{good}", "1", None]))
+    assert [r.transaction_id for r in trades.orderBy("msg_id").collect()] == [1] + [None] * 6
+    bars = messages.bar_ticks(feed_of(['{"bars":{"A/USD":{"c":1.0,"t":"10:00"},"B/USD":{"c":1.0,"t":"2024-05-06T10:00:00Z"}}}']))
+    assert {r.pair: r.event_time is None for r in bars.collect()} == {"A/USD": True, "B/USD": False}
+
+
+def test_a_string_that_holds_an_object_is_no_asset(spark):
+    from marketlake.operators import assets
+    body = '["{\\"asset_id\\":\\"X\\"}", {"asset_id":"Y","url":"it\'s"}, 3, null]'
+    loads = spark.createDataFrame([(1, None, 200, body)], "load_id long, requested_at timestamp, status_code int, body string")
+    assert [(r.asset_id, r.url) for r in assets.load_assets(loads).collect()] == [("Y", "it's")]
