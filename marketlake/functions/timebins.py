@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def shift(ts: Column | str, width: str | int, times: int = 1) -> Column:
     return F.timestamp_micros(F.unix_micros(F.col(ts) if isinstance(ts, str) else ts) + F.lit(micros))
 
 
+def utc_time(value) -> Column:
+    """A literal timestamp. A Python time without a zone is UTC, whatever the zone of the machine."""
+    if isinstance(value, dt.datetime) and value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return value if isinstance(value, Column) else F.lit(value).cast("timestamp")
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in the session time zone, which the lake pins to UTC."""
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions.decoding import is_json_object
-from marketlake.functions.timebins import utc_date
+from marketlake.functions.timebins import utc_date, utc_time
 
 
 def _page_elements(loads: DataFrame) -> DataFrame:
-    """Data pages exploded to one row per array element, each element kept as its JSON text."""
+    """Data pages exploded to one row per array element, each element kept as its JSON text: a string that
+    holds an object's text stays a string."""
     ok = loads.where((F.col("status_code") == 200) & F.json_array_length("body").isNotNull())
     return ok.select(
-        "load_id", "requested_at", F.explode(F.from_json("body", "array<string>")).alias("element")
-    )
+        "load_id", "requested_at", F.explode(F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")).alias("element")
+    ).withColumn("element", F.to_json("element"))
 
 
 def load_assets(loads: DataFrame, load_time=None) -> DataFrame:
@@ -32,7 +33,7 @@ def load_assets(loads: DataFrame, load_time=None) -> DataFrame:
     """
     elements = _page_elements(loads).where(is_json_object(F.col("element")))
     parsed = elements.select("requested_at", F.from_json("element", schemas.ASSET_ELEMENT).alias("a"))
-    stamp = F.col("requested_at") if load_time is None else F.lit(load_time).cast("timestamp")
+    stamp = F.col("requested_at") if load_time is None else utc_time(load_time)
     return parsed.select(
         F.col("a.asset_id").alias("asset_id"),
         F.col("a.url").alias("url"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.session import checkpoint_root
-from marketlake.functions.timebins import bin_start, duration_seconds, shift, utc_date
+from marketlake.functions.timebins import bin_start, duration_seconds, shift, utc_date, utc_time
 
 KEYS = ["asset_id", "asset_type"]
 
@@ -120,14 +120,14 @@ def filter_currency(docs: DataFrame, currency: str = "USD") -> DataFrame:
 
 def filter_period(quotes: DataFrame, start, end) -> DataFrame:
     """Quotes whose window starts in the half-open range ``[start, end)``."""
-    return quotes.where((F.col("start_window") >= F.lit(start)) & (F.col("start_window") < F.lit(end)))
+    return quotes.where((F.col("start_window") >= utc_time(start)) & (F.col("start_window") < utc_time(end)))
 
 
 def ticks_for_windows(ticks: DataFrame, start, end, window: str = "1 minute") -> DataFrame:
     """Ticks whose window starts in ``[start, end)``: exactly the ticks the quotes of that range are
     made of, so a range can be cut before aggregating, whatever its alignment."""
     begins = bin_start("event_time", duration_seconds(window))
-    return ticks.where((begins >= F.lit(start)) & (begins < F.lit(end)))
+    return ticks.where((begins >= utc_time(start)) & (begins < utc_time(end)))
 
 
 def latest_quotes(quotes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.timebins import utc_date
+from marketlake.functions.timebins import utc_date, utc_time
 from marketlake.operators import messages, pricing
 from marketlake.plans import inputs
 from marketlake.sources import tables
@@ -47,11 +47,11 @@ def priced_trades_for_day_from_lake(spark: SparkSession, database: str, day: dt.
     inputs.prepare(spark)
     start = dt.datetime.combine(day, dt.time())
     trades = spark.table(f"{database}.{tables.TRADE_TABLE}").where(
-        (F.col("transaction_timestamp") >= F.lit(start)) & (F.col("transaction_timestamp") < F.lit(start + dt.timedelta(days=1)))
+        (F.col("transaction_timestamp") >= utc_time(start)) & (F.col("transaction_timestamp") < utc_time(start + dt.timedelta(days=1)))
     )
     quotes = spark.table(f"{database}.{tables.QUOTE_TABLE}").where(
         F.col("ref_date").between(F.lit(day - dt.timedelta(days=1)), F.lit(day))
-        & (F.col("start_window") >= F.lit(start - dt.timedelta(minutes=1)))
+        & (F.col("start_window") >= utc_time(start - dt.timedelta(minutes=1)))
     )
     assets = spark.table(f"{database}.{tables.ASSET_TABLE}")
     priced = pricing.priced_trades(trades, quotes, assets)
