@@ -20,20 +20,6 @@ BOUNDS = ("closed", "half_open")
 ASSET_RULES = ("latest_per_asset", "latest_day")
 JOIN_KEYS = ["asset_id", "asset_type", "start_window"]
 
-# A dimension is broadcast to the trade side only when a count proves it this small; larger ones
-# fall back to a shuffled join, which adaptive execution may still turn into a broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
 
 def candidate_windows(trades: DataFrame, bounds: str = "closed", window: str = "1 minute") -> DataFrame:
     """Trades with a timestamp, asset and currency, one row per window start they can match."""
@@ -91,11 +77,10 @@ def priced_trades(
 ) -> DataFrame:
     """Priced trades: the quote join, then the asset join, then the value.
 
-    The asset side is a dimension; it is joined first, broadcast when its counted size allows, so the
-    only shuffle of the trade stream is the one on the quote keys.
+    The asset side is a dimension and is joined first. Spark broadcasts it while its measured size allows, and
+    then the only shuffle of the trade stream is the one on the quote keys.
     """
-    dim = bounded_broadcast(asset_side(assets, assets_rule))
-    with_url = trades.join(dim, "asset_id", "inner")
+    with_url = trades.join(asset_side(assets, assets_rule), "asset_id", "inner")
     return with_trade_value(match_quotes(with_url, quotes, bounds, window))
 
 
@@ -103,36 +88,35 @@ def quote_flags(trades: DataFrame, quotes: DataFrame, window: str = "1 minute")
     """Every trade row once, with ``has_quote``: whether any quote window includes the trade, both
     ends counted (false without a timestamp, asset or currency).
 
-    The trade feed is read once: candidate windows are left-joined to the quote keys on the binned
-    keys of the pricing join, then regrouped by message. Rows that cannot match carry a NULL join key
-    salted with the message id, so they spread over the shuffle instead of piling into one partition.
+    Quote keys are reduced to minutes, each with two flags: a quote starts here, and one ends here, which only
+    counts for a trade exactly on the minute. So each trade is joined once, on its own minute. Rows that cannot
+    match carry a NULL join key salted with the message id, so they spread over the shuffle instead of piling
+    into one partition.
     """
     width = duration_seconds(window)
     ts = F.col("transaction_timestamp")
     own = bin_start(ts, width)
-    cols = trades.columns
     usable = ts.isNotNull() & F.col("asset_id").isNotNull() & F.col("asset_type").isNotNull()
-    starts = (
-        F.when(~usable, F.array(F.lit(None).cast("timestamp")))
-        .when(ts == own, F.array(shift(own, width, -1), own))
-        .otherwise(F.array(own))
+    edges = F.array(
+        F.struct(F.col("start_window").alias("at"), F.lit(True).alias("starts")),
+        F.struct(F.col("end_window").alias("at"), F.lit(False).alias("starts")),
     )
-    candidates = trades.withColumn("_start", F.explode(starts)).select(
-        *cols,
+    minutes = quotes.select("asset_id", "asset_type", F.explode(edges).alias("edge")).groupBy(
+        F.col("asset_id").alias("_k_asset"), F.col("asset_type").alias("_k_type"), F.col("edge.at").alias("_k_start"),
+    ).agg(F.max("edge.starts").alias("_starts"), F.max(~F.col("edge.starts")).alias("_ends"))
+    keyed = trades.select(
+        "*",
         F.when(usable, F.col("asset_id")).alias("_k_asset"),
         F.when(usable, F.col("asset_type")).otherwise(F.col("msg_id").cast("string")).alias("_k_type"),
-        F.col("_start").alias("_k_start"),
-    )
-    keys = quotes.select(
-        F.col("asset_id").alias("_k_asset"), F.col("asset_type").alias("_k_type"),
-        F.col("start_window").alias("_k_start"), F.lit(True).alias("_quoted"),
+        F.when(usable, own).alias("_k_start"),
     )
-    flagged = candidates.join(keys, ["_k_asset", "_k_type", "_k_start"], "left")
-    return flagged.groupBy(*cols).agg(F.coalesce(F.max("_quoted"), F.lit(False)).alias("has_quote"))
+    found = F.col("_starts") | (F.col("_ends") & (ts == own))
+    return keyed.join(minutes, ["_k_asset", "_k_type", "_k_start"], "left").select(
+        *trades.columns, F.coalesce(found, F.lit(False)).alias("has_quote"))
 
 
 def _with_asset_flag(flagged: DataFrame, assets: DataFrame) -> DataFrame:
-    dim = bounded_broadcast(asset_side(assets).select("asset_id").withColumn("_asset", F.lit(True)))
+    dim = asset_side(assets).select("asset_id").withColumn("_asset", F.lit(True))
     return flagged.join(dim, "asset_id", "left").withColumn("has_asset", F.col("_asset").isNotNull()).drop("_asset")
 
 

@@ -49,12 +49,10 @@ def priced_trade_view(spark: SparkSession, folder: str) -> DataFrame:
     inputs.prepare(spark)
     inputs.trades(spark, folder).createOrReplaceTempView(tables.TRADE_TABLE)
     inputs.minute_quotes(spark, folder).createOrReplaceTempView(tables.QUOTE_TABLE)
-    assets = inputs.asset_rows(spark, folder)
-    assets.createOrReplaceTempView(tables.ASSET_TABLE)
-    small = pricing.is_bounded(pricing.asset_side(assets))
+    inputs.asset_rows(spark, folder).createOrReplaceTempView(tables.ASSET_TABLE)
     return tables.create_trade_view_sql(
         spark, tables.TRADE_TABLE, tables.QUOTE_TABLE, tables.ASSET_TABLE, tables.TRADE_VIEW,
-        "closed", "latest_per_asset", broadcast_assets=small, temporary=True,
+        "closed", "latest_per_asset", temporary=True,
     )
 
 
@@ -115,6 +113,6 @@ def assets_missing_latest_load(spark: SparkSession, folder: str) -> DataFrame:
     missing = asset_ops.missing_from_latest_load(inputs.asset_rows(spark, folder))
     # Only trades of missing assets are priced: the missing set is a slice of the asset dimension,
     # broadcast after a size check, so the quote join sees a fraction of the trade feed.
-    trades = inputs.trades(spark, folder).join(pricing.bounded_broadcast(missing.select("asset_id")), "asset_id", "left_semi")
+    trades = inputs.trades(spark, folder).join(missing.select("asset_id"), "asset_id", "left_semi")
     matches = pricing.match_quotes(trades, inputs.minute_quotes(spark, folder), "closed")
     return asset_ops.assets_missing_latest_load(missing, matches)

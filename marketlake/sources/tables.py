@@ -82,7 +82,7 @@ latest_day AS (
   SELECT asset_id, url FROM {assets}
   WHERE asset_id IS NOT NULL AND to_date(load_date) >= (SELECT max(to_date(load_date)) FROM {assets})
 )
-SELECT /*+ {hint} */ t.document_id, t.asset_id, t.asset_type, a.url, q.price_crypto, t.quantity,
+SELECT t.document_id, t.asset_id, t.asset_type, a.url, q.price_crypto, t.quantity,
        q.price_crypto * t.quantity AS total_price_transaction, t.trade_type, t.transaction_timestamp
 FROM candidates t
 JOIN {quotes} q
@@ -94,15 +94,15 @@ JOIN {asset_rule} a ON a.asset_id = t.asset_id
 
 def create_trade_view_sql(spark: SparkSession, trades: str, quotes: str, assets: str, name: str = TRADE_VIEW,
                           bounds: str = "closed", assets_rule: str = "latest_per_asset",
-                          broadcast_assets: bool = False, temporary: bool = False) -> DataFrame:
+                          temporary: bool = False) -> DataFrame:
     """``CREATE OR REPLACE VIEW`` of the priced trades over three tables (or temporary views) of
-    one-minute quotes. ``broadcast_assets`` hints a broadcast of the asset side; pass it only when the
-    asset dimension's size has been checked. Creating the view again replaces it."""
+    one-minute quotes. How the sides are joined is left to Spark, which sees their sizes whenever the view is
+    read. Creating the view again replaces it."""
     if bounds not in ("closed", "half_open") or assets_rule not in ("latest_per_asset", "latest_day"):
         raise ValueError("unknown bounds or assets rule")
     spark.sql(TRADE_VIEW_SQL.format(
         temporary="TEMPORARY" if temporary else "", view=name, trades=trades, quotes=quotes, assets=assets,
         closed="true" if bounds == "closed" else "false", upper="<=" if bounds == "closed" else "<",
-        asset_rule=assets_rule, hint="BROADCAST(a)" if broadcast_assets else "",
+        asset_rule=assets_rule,
     ))
     return spark.table(name)

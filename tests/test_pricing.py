@@ -92,7 +92,7 @@ def test_sql_view_equals_operator(spark, inputs, bounds, rule):
     assets.createOrReplaceTempView("t_view_assets")
     for _ in range(2):  # creating the view again replaces it
         view = tables.create_trade_view_sql(spark, "t_view_trades", "t_view_quotes", "t_view_assets", "t_priced",
-                                            bounds, rule, broadcast_assets=True, temporary=True)
+                                            bounds, rule, temporary=True)
     expected = pricing.priced_trades(trades, q, assets, bounds, rule)
     assert view.columns == expected.columns
     assert sorted(view.collect()) == sorted(expected.collect())
