@@ -8,6 +8,7 @@ Without ``--output`` the first rows are printed; with it the result is written a
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from marketlake import session
 from marketlake.plans import assets, dashboard, governance, market, pricing, streams, upkeep, volume
@@ -20,7 +21,8 @@ def jobs() -> dict:
     for module in MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+            if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == module.__name__ \
+                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]:
                 found[name] = fn
     return found
 
@@ -33,8 +35,8 @@ def main() -> None:
     parser.add_argument("--output")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args()
-    spark = session.local_session() if not session.SparkSession.getActiveSession() else session.configure(
-        session.SparkSession.getActiveSession())
+    # The master is spark-submit's; without one Spark runs locally.
+    spark = session.configure(session.SparkSession.builder.appName(args.job).getOrCreate())
     result = available[args.job](spark, args.folder)
     if args.output:
         result.write.parquet(args.output)

@@ -58,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="marketlake-checkpoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
