@@ -57,7 +57,7 @@ def in_blocks(rows: DataFrame, group: str, member: str, weight: str, most: int)
         .drop("own", "blocks")
 
 
-def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fewer links that connect the same nodes: within each 200,000 or so, every node to its smallest one."""
     def contracted() -> pa.RecordBatch:
         ends = np.concatenate([np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("u", "v")])
@@ -96,7 +96,7 @@ def connect(links: DataFrame) -> DataFrame:
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
-    links = stored(tidy(links.select("u", "v").mapInArrow(_forest, "u bigint, v bigint")), "links")
+    links = stored(tidy(links.select("u", "v").mapInArrow(forest, "u bigint, v bigint")), "links")
     before = state(links)
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))

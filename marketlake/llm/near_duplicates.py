@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from marketlake.llm.groups import connect, in_blocks, runs
+from marketlake.llm.groups import connect, forest, in_blocks, runs
 from marketlake.llm.tables import row_key, stored
 
 SHINGLE = 4
@@ -195,7 +195,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "left", lambda a: F.transform("right", lambda b: F.xxhash64(a, b))))).alias("table_key"))
     # Ranges with a second key cut a very large bucket into several tasks.
     rough = tables.repartitionByRange("table_key", "set_id").sortWithinPartitions("table_key", "set_id") \
-        .mapInArrow(_bucket_links, "u bigint, v bigint")
+        .mapInArrow(lambda batches: forest(_bucket_links(batches)), "u bigint, v bigint")
     rough = connect(rough)
 
     hoods = rough.union(rough.select(F.col("root").alias("node"), "root").distinct()) \

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 
 from tokenizers import Tokenizer
 
@@ -17,23 +18,46 @@ def tokenizer_path(path: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts into little-endian unsigned 32-bit ids, remembering each distinct word's ids.
 
-    Holds for tokenizers that drop white space and never join what it separates, such as the default one:
-    a text's ids are then its words' ids in order. The memory is emptied when it holds ``most_words``.
+    Holds for tokenizers that drop white space, ignore case and never join letters with what surrounds them, such
+    as the default one: a text's ids are then its words' ids in order, and a comma or point behind letters has
+    its own. When the memory holds ``most_words``, words that are not met again before that many new ones are forgotten.
     """
 
     def __init__(self, path: str, most_words: int = 300_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {}
+        for word in words:
+            if word in self.older:
+                self.known[word] = self.older[word]
+                continue
+            core, end = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "")
+            # Other letters are left to the tokenizer, whose lower case may differ from Python's.
+            parts[word] = (core.lower() if core.isascii() else core, end)
+        new = []
+        for part in {part for pair in parts.values() for part in pair}.difference(self.known):
+            if part in self.older:
+                self.known[part] = self.older[part]
+            else:
+                new.append(part)
+        for at in range(0, len(new), 10_000):
+            few = new[at : at + 10_000]
+            for word, found in zip(few, self.tokenizer.encode_batch_fast(few, add_special_tokens=False)):
+                self.known[word] = array("I", found.ids).tobytes()
+        for word, (core, end) in parts.items():
+            self.known[word] = self.known[core] + self.known[end]
 
     def encode(self, text: str | None, end_id: int) -> bytes:
         words = (text or "").replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
+        new = set(words).difference(self.known)
         if len(self.known) + len(new) > self.most_words:
-            self.known.clear()
-            new = list(set(words))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+            self.older, self.known = self.known, {}
+            new = set(words)
+        if new:
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words)) + end_id.to_bytes(4, "little")
