@@ -23,7 +23,7 @@ class WordEncoder:
     its own. When the memory holds ``most_words``, words that are not met again before that many new ones are forgotten.
     """
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
