@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.tables import stored
-from marketlake.llm.tokens import WordEncoder, tokenizer_path
+from marketlake.llm.tokens import process_encoder, tokenizer_path
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
@@ -51,7 +51,7 @@ def cut_documents(documents: DataFrame, capacity: int, end_id: int, tokenizer: s
     path = tokenizer_path(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = process_encoder(path)
         for batch in batches:
             for at in range(0, batch.num_rows, 200):  # bounds what is held at a time
                 rows: list[tuple] = []

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.tables import scratch_folder, stored
-from marketlake.llm.tokens import WordEncoder, tokenizer_path
+from marketlake.llm.tokens import process_encoder, tokenizer_path
 
 MAGIC = b"TOKSHARD"
 NO_KEY = -(2**63)  # stands for a missing document id
@@ -130,7 +130,7 @@ def write_store(documents: DataFrame, end_id: int, tokenizer: str | None = None,
     folder = scratch_folder(documents.sparkSession, "tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = WordEncoder(path), TaskContext.get().partitionId(), 0
+        encoder, part, number = process_encoder(path), TaskContext.get().partitionId(), 0
         keys: list[int] = []
         texts: list[np.ndarray] = []
         size = 0

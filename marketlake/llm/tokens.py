@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import sys
 from array import array
+from types import ModuleType
 
 from tokenizers import Tokenizer
 
@@ -61,3 +63,12 @@ class WordEncoder:
         if new:
             self._learn(new)
         return b"".join(map(self.known.__getitem__, words)) + end_id.to_bytes(4, "little")
+
+
+def process_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process. Its tasks run one after the other, and each goes on with the words that
+    those before it met; functions sent to a worker come without such memory, so it is kept among its modules."""
+    encoders = sys.modules.setdefault("_word_encoders", ModuleType("_word_encoders")).__dict__
+    if path not in encoders:
+        encoders[path] = WordEncoder(path)
+    return encoders[path]
