@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.session import checkpoint_root
 from marketlake.functions.timebins import bin_start, duration_seconds, shift, utc_date, utc_time
 
 KEYS = ["asset_id", "asset_type"]
@@ -142,59 +141,27 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def late_bar_ticks(ticks: DataFrame, watermark: str = "2 minutes", window: str = "1 minute",
-                   ranges: int | None = None) -> DataFrame:
+def late_bar_ticks(ticks: DataFrame, watermark: str = "2 minutes", window: str = "1 minute", span: str = "1 minute") -> DataFrame:
     """Ticks that a streaming quote job with this watermark would discard as late.
 
     ``prior_max`` is the newest event time among ticks received strictly earlier. A tick is late when
     its window end is at or before ``prior_max - watermark``.
 
-    The running maximum over arrival order is computed without funnelling rows through one task:
-    arrival times are first reduced to one row each (their newest event time), range-partitioned,
-    numbered and checkpointed, and scanned per range; each range then adds the maximum of all ranges
-    before it, a table with one row per range. The per-arrival result is joined back to the ticks on
-    ``received_at``.
+    The running maximum over arrival order is computed per ``span`` of arrival time, so no task sees more than one
+    span's ticks at once. Each span then adds the newest event time of all spans before it, from a table with one
+    row per span.
     """
     lag_us = duration_seconds(watermark) * 1_000_000
     width = duration_seconds(window)
-    spark = ticks.sparkSession
-    checkpoint_root(spark)
-    # The narrow tick rows are checkpointed once, so the messages are read and parsed a single time
-    # for both the arrival scan and the join back.
-    timed = (
-        ticks.where(F.col("event_time").isNotNull())
-        .select("msg_id", "pair", "received_at", "event_time")
-        .checkpoint()
-    )
-    arrivals = timed.groupBy("received_at").agg(F.max("event_time").alias("arrival_max"))
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The range number is stored with each arrival by a reliable checkpoint, so the in-range scan and
-    # the per-range carry table below read the same ranges even if a stage is recomputed.
-    ranged = (
-        arrivals.repartitionByRange(n, "received_at").withColumn("range_id", F.spark_partition_id()).checkpoint()
-    )
-    in_range = Window.partitionBy("range_id").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = ranged.withColumn("range_prior", F.max("arrival_max").over(in_range))
-    per_range = ranged.groupBy("range_id").agg(
-        F.min("received_at").alias("range_start"), F.max("arrival_max").alias("range_max")
-    )
-    before = Window.orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_range.select("range_id", F.max("range_max").over(before).alias("carry"))
-    prior = scanned.join(F.broadcast(carried), "range_id").select(
-        "received_at", F.greatest("range_prior", "carry").alias("prior_max")
-    )
+    timed = ticks.where(F.col("event_time").isNotNull() & F.col("received_at").isNotNull()).select(
+        "msg_id", "pair", "received_at", "event_time", bin_start("received_at", span).alias("span"))
+    earlier = Window.partitionBy("span").orderBy(F.unix_micros("received_at")).rangeBetween(Window.unboundedPreceding, -1)
+    spans_before = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = timed.groupBy("span").agg(F.max("event_time").alias("newest")).select(
+        "span", F.max("newest").over(spans_before).alias("carry"))
+    prior = timed.withColumn("in_span", F.max("event_time").over(earlier)).join(carried, "span") \
+        .withColumn("prior_max", F.greatest("in_span", "carry"))
     window_end = shift(bin_start("event_time", width), width)
-    late = timed.join(prior, "received_at").where(
-        F.col("prior_max").isNotNull()
-        & (F.unix_micros(window_end) <= F.unix_micros("prior_max") - F.lit(lag_us))
-    )
-    return late.select(
-        "msg_id",
-        "pair",
-        "received_at",
-        "event_time",
-        "prior_max",
-        F.floor((F.unix_micros("prior_max") - F.unix_micros("event_time")) / F.lit(1_000_000))
-        .cast("long")
-        .alias("lateness_seconds"),
-    )
+    late = prior.where(F.unix_micros(window_end) <= F.unix_micros("prior_max") - F.lit(lag_us))
+    lateness = F.floor((F.unix_micros("prior_max") - F.unix_micros("event_time")) / F.lit(1_000_000)).cast("long")
+    return late.select("msg_id", "pair", "received_at", "event_time", "prior_max", lateness.alias("lateness_seconds"))

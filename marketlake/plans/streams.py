@@ -19,48 +19,57 @@ UNTIL_IDLE = {"availableNow": True}
 PROGRESS_TABLE = "quote_stream_progress"
 
 
-def _parallelism(spark: SparkSession) -> int:
-    """Landed feeds are read a file at a time; their messages are decoded over this many tasks."""
-    return spark.sparkContext.defaultParallelism
-
-
-def _lake(spark: SparkSession, job: str) -> tuple[str, str]:
-    database = session.run_database(job)
-    location = session.run_folder(spark, job)
+def _lake(spark: SparkSession, job: str, lake: tuple[str, str] | None) -> tuple[str, str]:
+    """The given database and location, or new ones for this run alone."""
+    database, location = lake or (session.run_database(job), session.run_folder(spark, job))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     return database, location
 
 
-def quote_table_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the bar feed into the minute quote table and return the table."""
-    inputs.prepare(spark)
-    database, location = _lake(spark, "quote_stream")
+def _fill_quotes(spark: SparkSession, feed: DataFrame, database: str, location: str) -> str:
     table = f"{database}.{tables.QUOTE_TABLE}"
-    q = jobs.start_quote_table(spark, stream_feed(spark, folder, inputs.BAR_FEED), table,
-                               f"{location}/{tables.QUOTE_TABLE}", f"{location}/_checkpoints/quotes", UNTIL_IDLE,
-                               _parallelism(spark))
-    jobs.run_until_idle(q)
-    jobs.record_progress(spark, q, f"{database}.{PROGRESS_TABLE}")
-    return spark.table(table)
+    query = jobs.start_quote_table(spark, feed, table, f"{location}/{tables.QUOTE_TABLE}", f"{location}/_checkpoints/quotes",
+                                   UNTIL_IDLE)
+    jobs.run_recorded(spark, query, f"{database}.{PROGRESS_TABLE}")
+    spark.catalog.refreshTable(table)
+    return table
+
+
+def quote_table_stream(spark: SparkSession, folder: str, lake: tuple[str, str] | None = None,
+                       feed: DataFrame | None = None) -> DataFrame:
+    """Stream the bar feed into the minute quote table and return the table.
+
+    With ``lake``, a database and its location, every call goes on where the last one stopped: it reads only new
+    messages and appends to the same table. Without it, each call fills a table of its own. ``feed`` replaces the
+    landed messages, for example by :func:`marketlake.sources.feeds.read_topic`. What each micro-batch dropped as
+    late is appended to the table ``quote_stream_progress`` of the same database.
+    """
+    inputs.prepare(spark)
+    database, location = _lake(spark, "quote_stream", lake)
+    feed = stream_feed(spark, folder, inputs.BAR_FEED) if feed is None else feed
+    return spark.table(_fill_quotes(spark, feed, database, location))
 
 
-def trade_table_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the trade feed into the date-partitioned trade table and return the table."""
+def trade_table_stream(spark: SparkSession, folder: str, lake: tuple[str, str] | None = None,
+                       feed: DataFrame | None = None) -> DataFrame:
+    """Stream the trade feed into the date-partitioned trade table and return the table. ``lake`` and ``feed`` are
+    as in :func:`quote_table_stream`."""
     inputs.prepare(spark)
-    database, location = _lake(spark, "trade_stream")
+    database, location = _lake(spark, "trade_stream", lake)
     table = f"{database}.{tables.TRADE_TABLE}"
-    q = jobs.start_trade_table(spark, stream_feed(spark, folder, inputs.TRADE_FEED), table,
-                               f"{location}/{tables.TRADE_TABLE}", f"{location}/_checkpoints/trades", UNTIL_IDLE,
-                               decode_partitions=_parallelism(spark))
-    jobs.run_until_idle(q)
+    feed = stream_feed(spark, folder, inputs.TRADE_FEED) if feed is None else feed
+    jobs.run_until_idle(jobs.start_trade_table(spark, feed, table, f"{location}/{tables.TRADE_TABLE}",
+                                               f"{location}/_checkpoints/trades", UNTIL_IDLE))
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
-def serving_index_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the bar feed into serving documents and return each document once."""
+def serving_index_stream(spark: SparkSession, folder: str, lake: tuple[str, str] | None = None) -> DataFrame:
+    """Stream the bar feed into serving documents and return each document once. ``lake`` is as in
+    :func:`quote_table_stream`."""
     inputs.prepare(spark)
-    _, location = _lake(spark, "serving_stream")
-    quotes = jobs.quote_stream(stream_feed(spark, folder, inputs.BAR_FEED), decode_partitions=_parallelism(spark))
+    _, location = _lake(spark, "serving_stream", lake)
+    quotes = jobs.quote_stream(stream_feed(spark, folder, inputs.BAR_FEED))
     q = jobs.start_serving(quotes, f"{location}/serving", f"{location}/_checkpoints/serving", UNTIL_IDLE)
     jobs.run_until_idle(q)
     return read_documents(spark, f"{location}/serving")
@@ -72,19 +81,18 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("asset_id", "asset_type", "start_window", "price_crypto", "ref_date").dropDuplicates()
 
 
-def bar_stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    """One bar stream feeding the quote table and the serving documents, each with its own
-    checkpoint; returns the serving documents."""
+def bar_stream_fanout(spark: SparkSession, folder: str, lake: tuple[str, str] | None = None) -> DataFrame:
+    """One bar stream feeding the quote table and the serving documents; returns the serving documents.
+
+    The feed is read, decoded and aggregated once, into the table. The documents follow the rows appended to the
+    table, with a checkpoint of their own, so either output can stop and resume without changing the other.
+    ``lake`` is as in :func:`quote_table_stream`.
+    """
     inputs.prepare(spark)
-    database, location = _lake(spark, "bar_fanout")
-    feed = stream_feed(spark, folder, inputs.BAR_FEED)
-    table = f"{database}.{tables.QUOTE_TABLE}"
-    to_table = jobs.start_quote_table(spark, feed, table, f"{location}/{tables.QUOTE_TABLE}",
-                                      f"{location}/_checkpoints/quotes", UNTIL_IDLE, _parallelism(spark))
-    to_serving = jobs.start_serving(jobs.quote_stream(feed, decode_partitions=_parallelism(spark)), f"{location}/serving",
-                                    f"{location}/_checkpoints/serving", UNTIL_IDLE)
-    jobs.run_until_idle(to_table, to_serving)
-    jobs.record_progress(spark, to_table, f"{database}.{PROGRESS_TABLE}")
+    database, location = _lake(spark, "bar_fanout", lake)
+    table = _fill_quotes(spark, stream_feed(spark, folder, inputs.BAR_FEED), database, location)
+    appended = jobs.stored_quotes(spark, table, f"{location}/{tables.QUOTE_TABLE}")
+    jobs.run_until_idle(jobs.start_serving(appended, f"{location}/serving", f"{location}/_checkpoints/serving", UNTIL_IDLE))
     return read_documents(spark, f"{location}/serving")
 
 

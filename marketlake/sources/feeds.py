@@ -46,17 +46,12 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
 def stream_feed(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed message feed read as a stream of its files. ``folder`` may hold the feed as one
     ``<name>.parquet`` file or as a directory of that name; new files landing there are picked up."""
-    path = table_path(folder, name)
-    landed = spark.read.parquet(path)
-    schema = landed.select(*FEED_COLUMNS).schema
+    schema = read_table(spark, folder, name, FEED_COLUMNS).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    is_directory = any(f"/{name}.parquet/" in f for f in landed.inputFiles())
-    if is_directory:
-        return reader.parquet(path).select(*FEED_COLUMNS)
-    # A file stream source watches a directory; a single landed file is picked out by name.
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder).select(*FEED_COLUMNS)
+    # As a pattern, the path may be a single file; a plain path must be a directory.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}[.]parquet")
 
 
 def read_topic(spark: SparkSession, topic: str, options: dict[str, str] | None = None, fmt: str = "kafka") -> DataFrame:

@@ -29,22 +29,15 @@ WATERMARK = "2 minutes"
 WINDOW = "1 minute"
 
 
-def _spread(feed: DataFrame, decode_partitions: int | None) -> DataFrame:
-    # A micro-batch read from one landed file (or one topic partition) is a single task; spreading
-    # the raw messages first lets the JSON decoding run in parallel.
-    return feed.repartition(decode_partitions) if decode_partitions else feed
-
-
-def quote_stream(feed: DataFrame, window: str = WINDOW, watermark: str = WATERMARK, ref_date="event",
-                 decode_partitions: int | None = None) -> DataFrame:
+def quote_stream(feed: DataFrame, window: str = WINDOW, watermark: str = WATERMARK, ref_date="event") -> DataFrame:
     """Streaming quotes from a streaming bar feed (``msg_id, received_at, value``)."""
-    return quotes.streaming_quotes(messages.bar_ticks(_spread(feed, decode_partitions)), window, watermark, ref_date)
+    return quotes.streaming_quotes(messages.bar_ticks(feed), window, watermark, ref_date)
 
 
-def trade_stream(feed: DataFrame, watermark: str | None = None, decode_partitions: int | None = None) -> DataFrame:
+def trade_stream(feed: DataFrame, watermark: str | None = None) -> DataFrame:
     """Streaming trade-table rows from a streaming trade feed. A watermark, if given, feeds no state
     and so drops nothing: late and repeated trades are all kept."""
-    rows = messages.trade_rows(_spread(feed, decode_partitions))
+    rows = messages.trade_rows(feed)
     return rows.withWatermark("transaction_timestamp", watermark) if watermark else rows
 
 
@@ -64,21 +57,24 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, table: str | None = No
 
 
 def start_quote_table(spark: SparkSession, feed: DataFrame, table: str, location: str, checkpoint: str,
-                      trigger: dict = QUOTE_TRIGGER, decode_partitions: int | None = None) -> StreamingQuery:
+                      trigger: dict = QUOTE_TRIGGER) -> StreamingQuery:
     """Create the quote table (partitioned by ``ref_date``) if missing and stream quotes into it."""
     tables.create_table(spark, table, schemas.QUOTE_TABLE_DDL, location, "ref_date")
-    return _start(quote_stream(feed, decode_partitions=decode_partitions), checkpoint, trigger, table=table,
-                  partition="ref_date")
+    return _start(quote_stream(feed), checkpoint, trigger, table=table, partition="ref_date")
+
+
+def stored_quotes(spark: SparkSession, table: str, location: str) -> DataFrame:
+    """The quote table as a stream of the rows appended to it, so that further outputs need not read, decode and
+    aggregate the feed again. Rows of unfinished or repeated writes are left out."""
+    return spark.readStream.schema(spark.table(table).schema).parquet(location)
 
 
 def start_trade_table(spark: SparkSession, feed: DataFrame, table: str, location: str, checkpoint: str,
-                      trigger: dict = TRADE_TRIGGER, watermark: str | None = None,
-                      decode_partitions: int | None = None) -> StreamingQuery:
+                      trigger: dict = TRADE_TRIGGER, watermark: str | None = None) -> StreamingQuery:
     """Create the trade table (partitioned by ``ref_date``; NULL dates get their own partition) if
     missing and stream every trade message into it."""
     tables.create_table(spark, table, schemas.TRADE_TABLE_DDL, location, "ref_date")
-    return _start(trade_stream(feed, watermark, decode_partitions), checkpoint, trigger, table=table,
-                  partition="ref_date")
+    return _start(trade_stream(feed, watermark), checkpoint, trigger, table=table, partition="ref_date")
 
 
 def start_serving(quote_df: DataFrame, destination: str, checkpoint: str, trigger: dict = SERVING_TRIGGER,
@@ -96,29 +92,44 @@ def run_until_idle(*queries: StreamingQuery) -> None:
             raise q.exception()
 
 
-def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """One row per micro-batch of a finished query: rows read, ticks dropped as late, state rows and
-    the watermark the batch used. Built from the query's progress events, one small row per batch."""
+REPORT_DDL = "batch_id bigint, input_rows bigint, rows_dropped_by_watermark bigint, state_rows bigint, watermark string"
+
+
+def _report(spark: SparkSession, batches: list) -> DataFrame:
     rows = []
-    for p in query.recentProgress:
+    for p in batches:
         state = p.stateOperators[0] if p.stateOperators else None
-        rows.append(
-            (
-                int(p.batchId),
-                int(p.numInputRows),
-                int(state.numRowsDroppedByWatermark) if state else 0,
-                int(state.numRowsTotal) if state else 0,
-                p.eventTime.get("watermark") if p.eventTime else None,
-            )
-        )
-    schema = "batch_id bigint, input_rows bigint, rows_dropped_by_watermark bigint, state_rows bigint, watermark string"
-    report = spark.createDataFrame(rows, schema)
-    return report.withColumn("watermark", F.col("watermark").try_cast("timestamp"))
-
-
-def record_progress(spark: SparkSession, query: StreamingQuery, table: str) -> DataFrame:
-    """Append the query's per-batch report (rows read, ticks dropped as late, watermark) to
-    ``table``, creating it if missing, and return the report."""
-    report = progress_report(spark, query).withColumn("query_id", F.lit(str(query.id)))
-    report.write.mode("append").saveAsTable(table)
-    return report
+        rows.append((int(p.batchId), int(p.numInputRows), int(state.numRowsDroppedByWatermark) if state else 0,
+                     int(state.numRowsTotal) if state else 0, p.eventTime.get("watermark") if p.eventTime else None))
+    return spark.createDataFrame(rows, REPORT_DDL).withColumn("watermark", F.col("watermark").try_cast("timestamp"))
+
+
+def progress_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """One row per micro-batch that Spark still remembers of a query: rows read, ticks dropped as late, state rows
+    and the watermark the batch used. :func:`run_recorded` keeps the report of every batch."""
+    return _report(spark, query.recentProgress)
+
+
+def run_recorded(spark: SparkSession, query: StreamingQuery, table: str, every_seconds: float = 1.0) -> None:
+    """Wait for a query to end and meanwhile append the report of each of its micro-batches to ``table`` (created
+    if missing), so late drops show while the stream runs. Re-raises the query's error.
+
+    Spark remembers the last 100 batches; should more pass between two looks, the query is stopped with an error
+    that names the setting to raise, and no gap goes unnoticed.
+    """
+    last = None
+    ended = False
+    while not ended:
+        try:
+            ended = query.awaitTermination(every_seconds)
+        finally:
+            # Triggers that found no data run no batch and repeat the next batch's number.
+            new = [p for p in query.recentProgress if "addBatch" in p.durationMs and (last is None or p.batchId > last)]
+            if new:
+                _report(spark, new).withColumn("query_id", F.lit(str(query.id))).coalesce(1).write.mode("append").saveAsTable(table)
+        ids = [p.batchId for p in new]
+        expected = ids[:1] if last is None else [last + 1]
+        if ids and ids != list(range(expected[0], expected[0] + len(ids))):
+            query.stop()
+            raise RuntimeError(f"batches after {last} left no report: raise spark.sql.streaming.numRecentProgressUpdates")
+        last = ids[-1] if ids else last

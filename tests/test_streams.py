@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from marketlake.operators import messages, quotes
+from marketlake.plans import streams
 from marketlake.sources.feeds import stream_feed
 from marketlake.streaming import jobs
 
@@ -191,3 +192,38 @@ def test_quote_stream_with_rocksdb_state(spark):
             spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
         else:
             spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
+
+
+def test_named_job_called_twice_continues_one_table_and_reports_every_batch(spark):
+    root = tempfile.mkdtemp(prefix="named-")
+    base = dt.datetime(2024, 1, 1, 10, 0)
+    rows = [(i, base + dt.timedelta(minutes=i), _bar("AAA/USD", base + dt.timedelta(minutes=i), float(i))) for i in range(20)]
+    rows[15] = (15, rows[15][1], _bar("AAA/USD", base, 99.0))  # fifteen minutes late
+    lake = ("named_test", f"{root}/lake")
+    _land(root, "bar_feed", 0, rows[:10])
+    assert streams.quote_table_stream(spark, root, lake).count() == 7  # newest bar 10:09: windows ending by 10:07
+    _land(root, "bar_feed", 1, rows[10:])
+    got = sorted((r.start_window.minute, r.price_crypto) for r in streams.quote_table_stream(spark, root, lake).collect())
+    assert got == [(m, float(m)) for m in range(17) if m != 15]
+    assert streams.quote_table_stream(spark, root, lake).count() == len(got)  # nothing new
+    report = spark.table("named_test.quote_stream_progress").collect()
+    assert sum(r.input_rows for r in report) == 20 and sum(r.rows_dropped_by_watermark for r in report) == 1
+
+
+def test_every_batch_is_reported_beyond_those_remembered(spark):
+    root = tempfile.mkdtemp(prefix="batches-")
+    base = dt.datetime(2024, 1, 1, 10, 0)
+    for i in range(12):
+        _land(root, "bar_feed", i, [(i, base, _bar("AAA/USD", base + dt.timedelta(minutes=i), 1.0))])
+    table = _table(spark, "batches_test", root)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "5")
+    try:
+        q = jobs.start_quote_table(spark, stream_feed(spark, root, "bar_feed", 1), table, f"{root}/lake/q", f"{root}/ck", ONCE)
+        jobs.run_recorded(spark, q, "batches_test.progress", every_seconds=0.1)
+        remembered = len(q.recentProgress)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    report = spark.table("batches_test.progress").collect()
+    assert remembered <= 5 < len(report)
+    assert sum(r.input_rows for r in report) == 12
+    assert sorted(r.batch_id for r in report) == list(range(len(report)))
