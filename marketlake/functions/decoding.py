@@ -40,6 +40,11 @@ def parse_bar_message(text: Column) -> Column:
     return _only_object(text, schemas.BAR_MESSAGE_PRICE)
 
 
+def parse_full_bar_message(text: Column) -> Column:
+    """The bar message with every field of its bars."""
+    return _only_object(text, schemas.BAR_MESSAGE)
+
+
 def parse_trade_message(text: Column) -> Column:
     """The flat trade struct; every field is NULL for a message that is not a JSON object."""
     return _only_object(text, schemas.TRADE_MESSAGE)

@@ -58,12 +58,12 @@ def asset_side(assets: DataFrame, rule: str = "latest_per_asset") -> DataFrame:
     raise ValueError(f"assets_rule must be one of {ASSET_RULES}")
 
 
-def with_trade_value(matched: DataFrame) -> DataFrame:
-    """The priced-trade view's columns; the value is price times quantity, unrounded and unsigned."""
+def with_trade_value(matched: DataFrame, *others: str) -> DataFrame:
+    """The priced-trade view's columns, then ``others``; the value is price times quantity, unrounded and unsigned."""
     value = (F.col("price_crypto") * F.col("quantity")).alias("total_price_transaction")
     return matched.select(
         "document_id", "asset_id", "asset_type", "url", "price_crypto", "quantity", value,
-        "trade_type", "transaction_timestamp",
+        "trade_type", "transaction_timestamp", *others,
     )
 
 
@@ -74,14 +74,15 @@ def priced_trades(
     bounds: str = "closed",
     assets_rule: str = "latest_per_asset",
     window: str = "1 minute",
+    with_window: bool = False,
 ) -> DataFrame:
-    """Priced trades: the quote join, then the asset join, then the value.
+    """Priced trades: the quote join, then the asset join, then the value. ``with_window`` keeps ``start_window``.
 
     The asset side is a dimension and is joined first. Spark broadcasts it while its measured size allows, and
     then the only shuffle of the trade stream is the one on the quote keys.
     """
     with_url = trades.join(asset_side(assets, assets_rule), "asset_id", "inner")
-    return with_trade_value(match_quotes(with_url, quotes, bounds, window))
+    return with_trade_value(match_quotes(with_url, quotes, bounds, window), *["start_window"] * with_window)
 
 
 def quote_flags(trades: DataFrame, quotes: DataFrame, window: str = "1 minute") -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.session import checkpoint_root
 from marketlake.functions.timebins import bin_start, duration_seconds, shift, utc_date
 
 TRADE_FIELDS = ["document_id", "asset_id", "asset_type", "transaction_timestamp", "trade_type", "quantity", "ref_date"]
@@ -69,3 +70,31 @@ def bar_arrival_delay(ticks: DataFrame, watermark: str = "2 minutes", window: st
         F.max(delay).alias("delay_max_seconds"),
         F.count_if(F.col("received_at") > closes).cast("long").alias("n_after_close"),
     )
+
+
+def quote_gaps(ticks: DataFrame, max_silence: str = "10 minutes") -> DataFrame:
+    """Minutes inside a pair's active sessions without a usable close, with the likely cause.
+
+    A session goes on while a pair's tick minutes are at most ``max_silence`` apart. The cause is ``outage`` if no pair
+    of the feed has a close in that minute, ``unpriced`` if the pair has ticks but none with a close, else ``quiet``.
+    The pairs' minutes, about as many rows as there are quotes, are checkpointed, so the messages are read once.
+    """
+    checkpoint_root(ticks.sparkSession)
+    minute_us = 60_000_000
+    minutes = ticks.where(F.col("event_time").isNotNull()).groupBy(
+        "asset_id", "asset_type", F.floor(F.unix_micros("event_time") / F.lit(minute_us)).alias("at")
+    ).agg(F.count(F.lit(1)).alias("n_ticks"), F.count("price_crypto").alias("n_closes")).checkpoint()
+    before = F.lag("at").over(Window.partitionBy("asset_id", "asset_type").orderBy("at"))
+    silent = (F.col("at") - F.col("before")).between(2, duration_seconds(max_silence) // 60)
+    own = F.struct("at", "n_ticks")
+    missing = F.transform(F.sequence(F.col("before") + 1, F.col("at") - 1), lambda m: F.struct(m.alias("at"), F.lit(0).cast("long").alias("n_ticks")))
+    none = F.array().cast("array<struct<at:bigint,n_ticks:bigint>>")
+    gaps = minutes.withColumn("before", before).select(
+        "asset_id", "asset_type",
+        F.inline(F.concat(F.when(silent, missing).otherwise(none), F.when(F.col("n_closes") == 0, F.array(own)).otherwise(none))))
+    priced = minutes.where(F.col("n_closes") > 0).groupBy("at").agg(F.count(F.lit(1)).alias("n_priced"))
+    n_priced = F.coalesce("n_priced", F.lit(0))
+    cause = F.when(n_priced == 0, "outage").when(F.col("n_ticks") > 0, "unpriced").otherwise("quiet")
+    return gaps.join(priced, "at", "left").select(
+        "asset_id", "asset_type", F.timestamp_micros(F.col("at") * minute_us).alias("minute"), "n_ticks",
+        n_priced.alias("n_pairs_priced"), cause.alias("cause"))

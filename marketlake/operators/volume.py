@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.timebins import bin_start, duration_seconds, utc_date
+from marketlake.functions.timebins import utc_date
 
 SIDE_KEYS = ["asset_id", "asset_type", "trade_type"]
 
@@ -22,10 +22,10 @@ def _activity():
     ]
 
 
-def trade_volume(priced: DataFrame, window: str = "1 minute") -> DataFrame:
-    """Trade count, quantity and value per asset, currency, side (as written) and time window."""
-    start = bin_start("transaction_timestamp", duration_seconds(window)).alias("start_window")
-    return priced.groupBy(*SIDE_KEYS, start).agg(*_activity())
+def trade_volume(priced: DataFrame) -> DataFrame:
+    """Trade count, quantity and value per asset, currency, side (as written) and quote window. Grouping on the
+    ``start_window`` that the quotes were joined on lets Spark reuse that join's partitioning."""
+    return priced.groupBy(*SIDE_KEYS, "start_window").agg(*_activity())
 
 
 def daily_trade_volume(priced: DataFrame) -> DataFrame:
@@ -46,3 +46,11 @@ def distinct_traders(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n_trades"),
         F.approx_count_distinct("document_id", rsd).cast("long").alias("n_traders_approx"),
     )
+
+
+def trader_value(priced: DataFrame) -> DataFrame:
+    """Count and value of each trader's trades per quote currency, side (as written) and UTC day. Values in different
+    currencies are never added."""
+    return priced.groupBy("document_id", "asset_type", "trade_type", utc_date("transaction_timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_trades"), F.sum("total_price_transaction").alias("total_value")
+    )

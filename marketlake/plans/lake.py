@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake import session
 from marketlake.functions.timebins import utc_date, utc_time
 from marketlake.operators import messages, pricing
-from marketlake.plans import inputs
+from marketlake.plans import inputs, streams
 from marketlake.sources import tables
 from marketlake.sources.feeds import read_feed
 
@@ -56,3 +57,20 @@ def priced_trades_for_day_from_lake(spark: SparkSession, database: str, day: dt.
     assets = spark.table(f"{database}.{tables.ASSET_TABLE}")
     priced = pricing.priced_trades(trades, quotes, assets)
     return priced.where(utc_date("transaction_timestamp") == F.lit(day))
+
+
+def stored_priced_trades(spark: SparkSession, folder: str, lake: tuple[str, str] | None = None) -> DataFrame:
+    """Bring the stored tables up to date with the landed feeds and return the permanent priced-trade view over them.
+
+    Quotes and trades come from the stream jobs, which append what is new; the asset history is written anew. The
+    view reads only the tables, so rows appended later show whenever it is read. ``lake`` is a database and its
+    location; without it each call fills a new one.
+    """
+    inputs.prepare(spark)
+    lake = lake or (session.run_database("stored_trades"), session.run_folder(spark, "stored_trades"))
+    created = tables.create_tables(spark, *lake)
+    streams.quote_table_stream(spark, folder, lake)
+    streams.trade_table_stream(spark, folder, lake)
+    inputs.asset_rows(spark, folder).write.insertInto(created[tables.ASSET_TABLE], overwrite=True)
+    return tables.create_trade_view_sql(spark, created[tables.TRADE_TABLE], created[tables.QUOTE_TABLE],
+                                        created[tables.ASSET_TABLE], f"{lake[0]}.{tables.TRADE_VIEW}")

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import messages, quality, quotes
+from marketlake.operators import candles, messages, quality, quotes
 from marketlake.plans import inputs
 from marketlake.sources.feeds import read_feed
 
@@ -112,3 +112,15 @@ def bar_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
     """How late bar ticks arrive, per asset, currency and day."""
     inputs.prepare(spark)
     return quality.bar_arrival_delay(inputs.ticks(spark, folder))
+
+
+def quote_gaps(spark: SparkSession, folder: str, max_silence: str = "10 minutes") -> DataFrame:
+    """Minutes of a pair's active sessions that have no usable close, and why."""
+    inputs.prepare(spark)
+    return quality.quote_gaps(inputs.ticks(spark, folder), max_silence)
+
+
+def daily_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily open, high, low, close, volume and volume-weighted price of every pair."""
+    inputs.prepare(spark)
+    return candles.daily_candles(candles.last_bars(read_feed(spark, folder, inputs.BAR_FEED)))

@@ -145,3 +145,44 @@ FROM ticks WHERE event_time IS NOT NULL AND received_at IS NOT NULL GROUP BY ALL
 
 QUOTES_BY_PROCESSING_DATE_SQL = "WITH " + QUOTES_CTE + """
 SELECT asset_id, asset_type, start_window, end_window, price_crypto, current_date AS ref_date FROM quotes"""
+
+QUOTE_GAPS_SQL = "WITH " + TICKS_CTE + """,
+pair_minutes AS (
+  SELECT asset_id, asset_type, date_trunc('minute', event_time) AS minute, count(*) AS n_ticks, count(price_crypto) > 0 AS priced
+  FROM ticks WHERE event_time IS NOT NULL GROUP BY ALL
+),
+followed AS (
+  SELECT *, lead(minute) OVER (PARTITION BY asset_id, asset_type ORDER BY minute) AS next FROM pair_minutes
+),
+session_minutes AS (
+  SELECT asset_id, asset_type, minute, n_ticks, priced FROM pair_minutes
+  UNION ALL
+  SELECT asset_id, asset_type, unnest(generate_series(minute + INTERVAL 1 MINUTE, next - INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)), 0, false
+  FROM followed WHERE next <= minute + INTERVAL 10 MINUTE AND next > minute + INTERVAL 1 MINUTE
+),
+priced_pairs AS (SELECT minute, count(*) AS n FROM pair_minutes WHERE priced GROUP BY minute)
+SELECT asset_id, asset_type, minute, n_ticks, coalesce(n, 0) AS n_pairs_priced,
+       CASE WHEN n IS NULL THEN 'outage' WHEN n_ticks > 0 THEN 'unpriced' ELSE 'quiet' END AS cause
+FROM session_minutes LEFT JOIN priced_pairs USING (minute) WHERE NOT priced"""
+
+BAR_NUMBER = """TRY_CAST(json_extract_string(json_extract(j, '$.bars'), '$."' || pair || '".{0}') AS DOUBLE) AS {0}"""
+
+DAILY_CANDLES_SQL = "WITH " + TICKS_CTE + f""",
+first_sent AS (
+  SELECT * FROM bar_entries
+  QUALIFY row_number() OVER (PARTITION BY CAST(j AS VARCHAR), pair ORDER BY received_at, msg_id) = 1
+),
+bars AS (
+  SELECT received_at, msg_id, pair, {", ".join(BAR_NUMBER.format(name) for name in ("o", "h", "l", "c", "v", "n", "vw"))},
+         timezone('UTC', TRY_CAST(json_extract_string(json_extract(j, '$.bars'), '$."' || pair || '".t') AS TIMESTAMPTZ)) AS event_time
+  FROM first_sent
+),
+last_bars AS (
+  SELECT *, date_trunc('minute', event_time) AS minute FROM bars WHERE event_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pair, date_trunc('minute', event_time) ORDER BY received_at DESC, msg_id DESC) = 1
+)
+SELECT pair, CAST(minute AS DATE) AS day, count(*) AS n_minutes,
+       arg_min(o, minute) FILTER (WHERE o IS NOT NULL) AS open, max(h) AS high, min(l) AS low,
+       arg_max(c, minute) FILTER (WHERE c IS NOT NULL) AS close, sum(v) AS volume, sum(n) AS n_trades,
+       sum(vw * v) / nullif(sum(v) FILTER (WHERE vw IS NOT NULL), 0) AS vwap
+FROM last_bars GROUP BY ALL"""

@@ -35,11 +35,11 @@ def trade_quote_matches_half_open(spark: SparkSession, folder: str) -> DataFrame
     return _matches(spark, folder, "half_open")
 
 
-def _priced(spark: SparkSession, folder: str, bounds: str, rule: str) -> DataFrame:
+def _priced(spark: SparkSession, folder: str, bounds: str, rule: str, with_window: bool = False) -> DataFrame:
     inputs.prepare(spark)
     return pricing.priced_trades(
         inputs.trades(spark, folder), inputs.minute_quotes(spark, folder), inputs.asset_rows(spark, folder),
-        bounds, rule,
+        bounds, rule, with_window=with_window,
     )
 
 
@@ -61,9 +61,9 @@ def priced_trades_latest_day(spark: SparkSession, folder: str) -> DataFrame:
     return _priced(spark, folder, "closed", "latest_day")
 
 
-def priced_trades_half_open(spark: SparkSession, folder: str) -> DataFrame:
+def priced_trades_half_open(spark: SparkSession, folder: str, with_window: bool = False) -> DataFrame:
     """Priced trades with end-exclusive windows: each trade priced at most once."""
-    return _priced(spark, folder, "half_open", "latest_per_asset")
+    return _priced(spark, folder, "half_open", "latest_per_asset", with_window)
 
 
 def priced_trades_half_open_latest_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,3 +74,7 @@ SELECT a.asset_id, max(a.load_date) AS last_load_date,
 FROM assets a
 WHERE a.asset_id IS NOT NULL AND a.asset_id NOT IN (SELECT asset_id FROM latest_day_assets WHERE asset_id IS NOT NULL)
 GROUP BY a.asset_id"""
+
+# Priced from the stored quote table, which holds the windows that the stream has closed.
+STORED_PRICED_TRADES_SQL = PRICED_TRADE_VIEW_SQL + """
+WHERE m.start_window + INTERVAL 1 MINUTE <= (SELECT max(event_time) FROM ticks) - INTERVAL 2 MINUTE"""

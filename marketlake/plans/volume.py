@@ -11,7 +11,7 @@ from marketlake.plans.pricing import priced_trades_half_open
 
 def buy_sell_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Trades, quantity and value per pair, side and minute, over end-exclusive pricing."""
-    return volume.trade_volume(priced_trades_half_open(spark, folder))
+    return volume.trade_volume(priced_trades_half_open(spark, folder, with_window=True))
 
 
 def daily_trade_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,3 +23,8 @@ def distinct_traders_per_asset_day(spark: SparkSession, folder: str) -> DataFram
     """Approximate distinct traders per asset, currency and day."""
     inputs.prepare(spark)
     return volume.distinct_traders(inputs.trades(spark, folder))
+
+
+def trader_daily_value(spark: SparkSession, folder: str) -> DataFrame:
+    """What each trader bought and sold per day and quote currency, over end-exclusive pricing."""
+    return volume.trader_value(priced_trades_half_open(spark, folder))

@@ -17,3 +17,8 @@ SELECT asset_id, asset_type, trade_type, CAST(transaction_timestamp AS DATE) AS
        count(*) AS n_trades, sum(quantity) AS total_quantity, sum(total_price_transaction) AS total_value,
        count(DISTINCT document_id) AS n_traders
 FROM priced_half_open GROUP BY ALL"""
+
+TRADER_DAILY_VALUE_SQL = "WITH " + HALF_OPEN_CTE + """
+SELECT document_id, asset_type, trade_type, CAST(transaction_timestamp AS DATE) AS day,
+       count(*) AS n_trades, sum(total_price_transaction) AS total_value
+FROM priced_half_open GROUP BY ALL"""

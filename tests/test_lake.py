@@ -2,8 +2,8 @@ import datetime as dt
 import tempfile
 import uuid
 
-from compare import assert_same_rows, spark_rows
-from marketlake.plans import lake, pricing
+from compare import assert_same_rows, duckdb_rows, spark_rows
+from marketlake.plans import lake, pricing, pricing_sql
 
 
 def test_lake_jobs_equal_feed_jobs(spark, sf001):
@@ -20,3 +20,14 @@ def test_lake_jobs_equal_feed_jobs(spark, sf001):
     assert_same_rows(spark_rows(for_day), spark_rows(pricing.priced_trades_for_day(spark, sf001, day)))
     plan = for_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ref_date" in plan
+
+
+def test_stored_view_follows_its_tables(spark, sf001):
+    root = tempfile.mkdtemp(prefix="stored-")
+    given = (f"stored_{uuid.uuid4().hex[:8]}", root)
+    cols, expected = duckdb_rows(sf001, pricing_sql.STORED_PRICED_TRADES_SQL)
+    view = lake.stored_priced_trades(spark, sf001, given)
+    assert view.columns == cols
+    assert_same_rows(spark_rows(view), expected, cols)
+    again = lake.stored_priced_trades(spark, sf001, given)  # nothing new has landed
+    assert again.count() == len(expected)

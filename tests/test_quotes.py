@@ -46,7 +46,7 @@ def test_late_ticks_match_brute_force(spark):
         (r0 + dt.timedelta(seconds=4), "D/EUR", e + dt.timedelta(minutes=27), 1.0),
     ]
     ticks = _ticks(spark, rows)
-    got = {(r.pair, r.event_time, r.prior_max, r.lateness_seconds) for r in quotes.late_bar_ticks(ticks, ranges=3).collect()}
+    got = {(r.pair, r.event_time, r.prior_max, r.lateness_seconds) for r in quotes.late_bar_ticks(ticks, span="2 seconds").collect()}
     expected = set()
     for i, (rec, pair, ev, _) in enumerate(rows):
         earlier = [x[2] for x in rows if x[0] < rec]
@@ -89,7 +89,7 @@ def test_processing_date_job_keys_every_quote_by_that_date(spark, sf0001):
 
 def test_late_ticks_property(spark):
     """Random arrivals (made up for the test), several sharing an arrival time, checked against a
-    brute-force scan for several range counts."""
+    brute-force scan for several span lengths."""
     from hypothesis import given, settings
     from hypothesis import strategies as st
 
@@ -97,11 +97,11 @@ def test_late_ticks_property(spark):
     arrival = st.tuples(st.integers(0, 40), st.sampled_from(["A/USD", "B/USD", "C/EUR"]), st.integers(0, 900))
 
     @settings(max_examples=6, deadline=None)
-    @given(st.lists(arrival, min_size=1, max_size=30), st.integers(1, 5))
-    def check(rows, ranges):
+    @given(st.lists(arrival, min_size=1, max_size=30), st.integers(1, 50))
+    def check(rows, span):
         made = [(base + dt.timedelta(seconds=r), p, base + dt.timedelta(seconds=e), 1.0) for r, p, e in rows]
         got = sorted((r.msg_id, r.prior_max, r.lateness_seconds)
-                     for r in quotes.late_bar_ticks(_ticks(spark, made), ranges=ranges).collect())
+                     for r in quotes.late_bar_ticks(_ticks(spark, made), span=f"{span} seconds").collect())
         expected = []
         for i, (rec, _, ev, _) in enumerate(made):
             earlier = [m[2] for m in made if m[0] < rec]
