@@ -21,8 +21,10 @@ def jobs() -> dict:
     for module in MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == module.__name__ \
-                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]:
+            if not inspect.isfunction(fn) or name.startswith("_") or fn.__module__ != module.__name__:
+                continue
+            parameters = inspect.signature(fn).parameters.values()
+            if [p.name for p in parameters if p.default is p.empty] == ["spark", "folder"]:
                 found[name] = fn
     return found
 

@@ -37,7 +37,7 @@ def test_a_cluster_needs_a_shared_folder(master):
 
 def test_only_jobs_over_a_folder_are_offered():
     offered = command_line.jobs()
-    assert "priced_trade_view" in offered and "trade_messages" not in offered
+    assert "priced_trade_view" in offered and not {"trade_messages", "backfill_lake"} & set(offered)
 
 
 def test_the_command_line_leaves_the_master_to_the_caller(monkeypatch, spark, tmp_path):
