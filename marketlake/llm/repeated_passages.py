@@ -144,6 +144,9 @@ def find_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
 
         def flush() -> pa.RecordBatch:
             table = pa.concat_tables(held).combine_chunks()
+            # Blocks of an anchor are in several meetings; a stretch that stood here twice would match itself.
+            places = [*table.column("key").combine_chunks().flatten(), table.column("start")]
+            table = table.take(np.unique(np.stack([p.to_numpy() for p in places]), axis=1, return_index=True)[1])
             counts = table.column("count").to_pylist()
             found = repeated_starts(table.column("body").to_pylist(), counts, length)
             rows, starts, many = [], [], []

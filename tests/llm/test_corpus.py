@@ -145,6 +145,16 @@ def test_repeated_passages_equal_brute_force(documents, plain):
     assert Counter((r.document.doc_id, r.n_bytes, bytes(r.kept)) for r in got) == want
 
 
+def test_surroundings_of_a_frequent_passage_stay(spark, monkeypatch):
+    """The shared passage is shorter than a string, and its surroundings fill several blocks; only the copied one is a repeat."""
+    monkeypatch.setattr(repeated_passages, "SHARD", 2000)
+    shared = " ".join(made.words(1, 40)).encode()[:90].decode(errors="ignore")
+    texts = [f"{' '.join(made.words(100 + i, 30))} {shared} {' '.join(made.words(200 + i, 30))}" for i in range(60)]
+    texts.append("x" + texts[7][20:])
+    got = repeated_passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"], 100)
+    assert {r.document.doc_id: len(r.removed) for r in got.collect()} == {i: int(i in (7, 60)) for i in range(61)}
+
+
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=60))
 @settings(max_examples=300, deadline=None)
 def test_suffix_array_is_the_sorted_suffixes(numbers):
