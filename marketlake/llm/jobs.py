@@ -56,8 +56,8 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier one has, and where they stood."""
-    return repeated_lines.remove_repeated_lines(read_table(spark, folder, "documents"), ["doc_id"]) \
+    """Every document without the lines that stood before, however short, and where they were."""
+    return repeated_lines.remove_repeated_lines(read_table(spark, folder, "documents"), ["doc_id"], min_words=1) \
         .select("document.doc_id", F.col("kept_text").alias("text"), "removed")
 
 

@@ -18,15 +18,15 @@ def remove_repeated_lines(documents: DataFrame, carry: list[str], min_words: int
     an array of (line, start, length), the removed lines' numbers and their places in the original text in
     code points.
 
-    Documents rank by ``doc_id`` (nulls first), then by text. Lines of fewer than ``min_words`` words stay:
-    they repeat by chance. Rows alike in id and text count as one document, so each of them keeps the same
+    Documents rank by ``doc_id`` (nulls first), then by text. Lines of fewer than ``min_words`` words stay, and
+    so do lines without any. Rows alike in id and text count as one document, so each of them keeps the same
     lines. Null texts are empty, and an empty table gives an empty result.
     """
     lines = F.split(text_or_empty(), "\n")
     normal = F.btrim(F.regexp_replace(F.lower(F.col("one")), r"\s+", " "))
     units = documents.select(row_key().alias("key"), F.posexplode_outer(lines).alias("line", "one")) \
         .withColumn("normal", normal) \
-        .where(F.length("normal") - F.length(F.translate("normal", " ", "")) >= min_words - 1) \
+        .where((F.col("normal") != "") & (F.length("normal") - F.length(F.translate("normal", " ", "")) >= min_words - 1)) \
         .select("key", "line", F.xxhash64("normal").alias("a"), F.hash("normal").alias("b"))
     units = stored(units, "lines")
     first = F.struct("key", "line")

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marketlake.llm import (chat, contamination, credentials, near_duplicates, packing, page_text, quality, repeated_lines,
+from marketlake.llm import (chat, contamination, credentials, jobs, near_duplicates, packing, page_text, quality, repeated_lines,
                             repeated_passages, suffixes, token_store)
 from marketlake.llm.automata import Automaton
 from marketlake.llm.groups import connect, in_blocks
@@ -171,6 +171,13 @@ def test_repeated_lines_leave_the_first_and_report_places(spark):
     assert [tuple(x) for x in got[2].removed] == [(1, 12, len(line))] and [tuple(x) for x in got[3].removed] == [(1, 10, len(line) + 1)]
 
 
+def test_short_repeated_lines_go_and_blank_ones_stay(spark, tmp_path):
+    rows = [(1, "first\n\nAll rights reserved.\n \t"), (2, "second\n\nall  rights reserved.\n \t\nFirst"), (3, "\n")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.text for r in jobs.documents_without_repeated_lines(spark, str(tmp_path)).collect()}
+    assert got == {1: rows[0][1], 2: "second\n\n \t", 3: "\n"}
+
+
 def test_chats_read_back_exactly(spark):
     """Made-up turns that hold the template's own markers, escapes, nulls, ties and adjacent turns of one role."""
     rows = [(1, 0, "user", "hi <|end|><|turn|>assistant<|text|> no"), (1, 1, "assistant", "<\\|x <\\\\|y \\"), (1, 2, "assistant", "<"),
