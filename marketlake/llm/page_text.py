@@ -1,10 +1,10 @@
 """The main text of web pages, through the template that pages of one host share.
 
 Pages of a host are read side by side. For every tag (with its class and id) the numbers of its occurrences per
-page form a vector; tags with one vector form an equivalence class. The class that occurs exactly once on
-every page is the template's frame, and its tags cut each page into slots. Classes that repeat nest inside
-one slot each and tell what it is: a list of links, or text. The slot with the article is what is
-extracted, without the blocks inside it that aren't part of its text.
+page form a vector. Tags that occur exactly once on most pages, and never more often, are the template's frame, and
+cut each page into slots. The slot with the article is what is extracted. What repeats inside it tells what it is:
+lists of links that every page has, and text that is the same on every page, belong to the template and go.
+Pages that don't fit are read by themselves.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.groups import runs
 
 PAGES_TOGETHER = 32
+LEAST_PAGES = 3  # that tell what is constant
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -87,24 +88,22 @@ def pieces(html: str) -> list[Piece]:
 
 
 def frame(pages: list[list[Piece]]) -> list[str]:
-    """The template's frame: the names of elements that occur once on every page, in order; those whose order
-    varies are left out."""
+    """The template's frame: the names of elements that occur once on three quarters of the pages or more, and on the
+    others not at all, in order; those whose order varies are left out."""
     vectors: dict[str, list[int]] = defaultdict(lambda: [0] * len(pages))
     for number, page in enumerate(pages):
         for piece in page:
             if piece.opens:
                 vectors[piece.name][number] += 1
-    classes: dict[tuple, list[str]] = defaultdict(list)
-    for name, vector in vectors.items():
-        classes[tuple(vector)].append(name)
-    names = classes.get((1,) * len(pages), [])  # in the first page's order
-    for page in pages[1:]:
+    names = [name for name, vector in vectors.items() if max(vector) == 1 and 4 * sum(vector) >= 3 * len(pages)]
+    for page in pages:
         place = {p.name: i for i, p in enumerate(page) if p.opens}
         kept, last = [], -1
         for name in names:
-            if place[name] > last:
+            at = place.get(name)
+            if at is None or at > last:
                 kept.append(name)
-                last = place[name]
+                last = last if at is None else at
         names = kept
     return names
 
@@ -134,8 +133,56 @@ def choose_slot(pages: list[list[Piece]], names: list[str]) -> str | None:
     return max(said, key=lambda name: (said[name], weight[name]), default=None)
 
 
-def slot_text(page: list[Piece], slot: str | None) -> str:
-    """The text of a slot in blocks; of the whole page without a slot."""
+def link_lists(pages: list[list[Piece]], slots: list[str | None]) -> set[str]:
+    """The names of blocks that every page has in its slot and that hold several links each, and little else."""
+    on, seen, links, size, linked = (Counter() for _ in range(5))
+    for page, slot in zip(pages, slots):
+        blocks: list[str] = []  # open blocks of the slot
+        found = set()
+        slot_depth = link_depth = 0
+        for piece in page:
+            if piece.element and piece.element not in VOID:
+                step = 1 if piece.opens else -1
+                if piece.name == slot:
+                    slot_depth += step
+                elif piece.element == "a":
+                    link_depth += step
+                    if piece.opens:
+                        links.update(set(blocks))
+                elif slot_depth and piece.element not in INLINE:
+                    if piece.opens:
+                        blocks.append(piece.name)
+                        found.add(piece.name)
+                        seen[piece.name] += 1
+                    elif blocks:
+                        blocks.pop()
+            elif blocks and piece.text:
+                n = len(piece.text.strip())
+                for name in set(blocks):
+                    size[name] += n
+                    linked[name] += n * (link_depth > 0)
+        on.update(found)
+    return {name for name, n in on.items() if n == len(pages) and links[name] >= 2 * seen[name] and 5 * linked[name] > 4 * size[name]}
+
+
+def different(texts: list[list[str]]) -> set[tuple[str, ...]]:
+    """The different texts among some; those that differ only in numbers are versions of one."""
+    return {tuple(re.sub(r"\d+", "0", block) for block in blocks) for blocks in texts if blocks}
+
+
+def constant_blocks(texts: list[list[str]]) -> set[str]:
+    """The blocks that all pages have. Where blocks in common are half of a page or more, the pages may be versions of
+    one text, and nothing counts as constant."""
+    kinds = different(texts)
+    common = set.intersection(*map(set, kinds))
+    length = lambda blocks: sum(map(len, blocks))
+    if any(2 * length(b for b in blocks if b in common) >= length(blocks) for blocks in kinds):
+        return set()
+    return set.intersection(*(set(blocks) for blocks in texts if blocks))
+
+
+def slot_blocks(page: list[Piece], slot: str | None, lists: set[str]) -> list[str]:
+    """The blocks of text of a slot without its lists of links; of the whole page without a slot."""
     blocks: list[str] = []
     line: list[str] = []
     depth = 0 if slot else 1  # open elements of the slot
@@ -155,26 +202,37 @@ def slot_text(page: list[Piece], slot: str | None) -> str:
             if piece.element not in VOID:
                 step = 1 if piece.opens else -1
                 depth += step * (piece.name == slot)
-                around += step * (piece.around and piece.name != slot and (depth > 0))
+                around += step * ((piece.around or piece.name in lists) and piece.name != slot and (depth > 0))
         elif depth > 0 and not around:
             line.append(piece.text)
     end_block()
-    return "\n\n".join(blocks)
+    return blocks
 
 
 def main_texts(pages: list[str]) -> list[str]:
     """The main text of each of some pages of one host."""
     split = [pieces(html) for html in pages]
-    filled = [page for page in split if page]
-    slot = choose_slot(filled, frame(filled)) if filled else None
-    texts = []
-    for page in split:
-        own = slot
-        # A page of another kind than its neighbours is its own template; several articles count as one.
-        if not any(p.element == "article" and p.name == slot for p in page):
-            articles = [p.name for p in page if p.element == "article" and p.opens and not p.around]
-            own = articles[0] if articles else choose_slot([page], frame([page])) if page else None
-        texts.append(slot_text(page, own))
+    # An article says what it is; several on a page count as one.
+    slots = [next((p.name for p in page if p.element == "article" and p.opens and not p.around), None) for page in split]
+    with_article = [i for i, slot in enumerate(slots) if slot]
+    others = [i for i, slot in enumerate(slots) if not slot and split[i]]
+    shared = [split[i] for i in others]
+    slot = choose_slot(shared, frame(shared)) if shared else None
+    fitting = [i for i in others if any(p.opens and p.name == slot for p in split[i])]
+    for i in others:
+        slots[i] = slot if i in fitting else choose_slot([split[i]], frame([split[i]]))
+
+    texts = [""] * len(pages)
+    for kind in (with_article, fitting, *([i] for i in others if i not in fitting)):
+        own = [split[i] for i in kind]
+        blocks = [slot_blocks(page, slots[i], set()) for i, page in zip(kind, own)]
+        constant: set[str] = set()
+        if len(different(blocks)) >= LEAST_PAGES:
+            if lists := link_lists(own, [slots[i] for i in kind]):
+                blocks = [slot_blocks(page, slots[i], lists) for i, page in zip(kind, own)]
+            constant = constant_blocks(blocks) if any(blocks) else constant
+        for i, found in zip(kind, blocks):
+            texts[i] = "\n\n".join(b for b in found if b not in constant)
     return texts
 
 

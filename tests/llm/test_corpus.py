@@ -290,6 +290,20 @@ def test_main_text_of_made_up_pages(spark, start, end):
     assert got[10].text == got[11].text == ""
 
 
+def test_what_recurs_on_a_hosts_pages_is_not_main_text():
+    """Made-up pages whose marks say nothing: only the other pages tell the notice and the list from the text."""
+    text = [" ".join(made.words(300 + n, 40)) for n in range(8)]
+    page = ('<body><div class="x1"><h1><a href="/{n}">Title {n}</a></h1><div class="x2">Prices include tax</div>{paragraphs}'
+            '<div class="x3"><a href="/{n}1">Other {n}</a> <a href="/{n}2">More {n}</a></div></div><div class="x4">Reach us {n}</div></body>')
+    pages = [page.format(n=n, paragraphs="".join(f"<p>{t}</p>" for t in text[n : n + 1 + n % 3])) for n in range(6)]
+    want = ["\n\n".join([f"Title {n}", *text[n : n + 1 + n % 3]]) for n in range(6)]
+    odd = '<body><div class="y">Nothing was found here</div></body>'
+    assert page_text.main_texts([*pages, odd]) == [*want, "Nothing was found here"]
+    article = [p.replace('<div class="x1">', "<article>").replace('</div><div class="x4">', '</article><div class="x4">') for p in pages]
+    assert page_text.main_texts(article) == want
+    assert page_text.main_texts([pages[1]] * 4) == page_text.main_texts([pages[1]]) * 4  # copies tell nothing
+
+
 def test_empty_tables_give_empty_results(spark):
     none = made.empty(spark)
     benchmark = spark.createDataFrame([], "item_id string, text string")
