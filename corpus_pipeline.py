@@ -20,8 +20,8 @@ def reject_poor(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
 
 
 def keep_one_copy(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    chosen = near_duplicates.near_duplicates(documents).where("chosen").select("key")
+    """Keeps one document of each group of near copies, which share 80 % of their runs of five words."""
+    chosen = near_duplicates.near_duplicates(documents, shingle=5).where("chosen").select("key")
     return documents.select(carried(documents.columns), row_key().alias("key")) \
         .join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 

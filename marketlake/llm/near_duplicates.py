@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
-A document is the set of its four-word shingles. Two small collections of partial keys, each made of two
+A document is the set of its shingles, the runs of a few words in it. Two small collections of partial keys, each made of two
 minhashes, are combined pairwise into table keys: 32 minhashes serve 64 tables, where separate keys would take
 256. Within a table's bucket each document is compared, by a small sketch, with a few leaders, never with all
 others; what looks roughly alike forms a neighbourhood. Inside a neighbourhood links are then confirmed on the full sets, by a search that visits each document once and compares it only
@@ -24,7 +24,6 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 from marketlake.llm.groups import connect, forest, in_blocks, runs
 from marketlake.llm.tables import row_key, stored
 
-SHINGLE = 4
 PERCENT = 80
 PARTS = 8  # partial keys in each of the two collections
 HASHES = 4 * PARTS
@@ -33,7 +32,7 @@ BLOCK_SHINGLES = 3_000_000
 _random = np.random.default_rng(20)
 _FLIPS = _random.integers(0, 2**63, HASHES, np.uint64)[:, None]
 _FACTORS = (_random.integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1))[:, None]
-_PLACES = _random.integers(0, 2**63, SHINGLE + 1, np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACE = np.uint64(0xD6E8FEB86659FD93)
 
 
 class _WordHashes(dict):
@@ -44,8 +43,8 @@ class _WordHashes(dict):
         return found
 
 
-def shingle_set(text: bytes, known: dict[bytes, int]) -> np.ndarray:
-    """Sorted distinct hashes of the shingles of UTF-8 text: A-Z lower-cased, words between ASCII white space.
+def shingle_set(text: bytes, known: dict[bytes, int], length: int) -> np.ndarray:
+    """Sorted distinct hashes of the shingles of ``length`` words of UTF-8 text: A-Z lower-cased, words between ASCII white space.
 
     Fewer words than a shingle count as one shingle; no words give an empty set.
     """
@@ -53,10 +52,11 @@ def shingle_set(text: bytes, known: dict[bytes, int]) -> np.ndarray:
     if not words:
         return np.zeros(0, np.uint64)
     hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    size = min(SHINGLE, len(words))
-    joined = np.full(len(words) - size + 1, size, np.uint64) * _PLACES[-1]
+    size = min(length, len(words))
+    joined = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
-        joined += hashes[i : i + len(joined)] * _PLACES[i]
+        joined *= _PLACE
+        joined += hashes[i : i + len(joined)]
     joined = (joined ^ (joined >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return np.unique(joined ^ (joined >> np.uint64(29)))
 
@@ -68,13 +68,13 @@ def minhashes(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     known = _WordHashes()
     for batch in batches:
         texts = batch.column("body").cast(pa.binary())
         sizes, names, parts, sketches = [], [], [], []
         for text in texts:
-            shingles = shingle_set(text.as_py() or b"", known)
+            shingles = shingle_set(text.as_py() or b"", known, shingle)
             sizes.append(len(shingles))
             names.append(xxhash.xxh3_64_intdigest(shingles.tobytes()))
             lowest = minhashes(shingles)
@@ -159,19 +159,19 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
     return root.tolist()
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     known = _WordHashes()
     for table in runs(batches, "meeting"):
         ids = table.column("set_id").to_numpy()
-        root = linked([shingle_set(t.as_py(), known) for t in table.column("body").cast(pa.binary())])
+        root = linked([shingle_set(t.as_py(), known, shingle) for t in table.column("body").cast(pa.binary())])
         tied = np.flatnonzero(ids != ids[root])
         yield pa.record_batch([pa.array(ids[tied]), pa.array(ids[np.array(root)[tied]])], names=["u", "v"])
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle: int = 4) -> DataFrame:
     """One row per document: its ``key`` (see ``row_key``), ``doc_id``, ``n_shingles``, ``component_id``, the
     smallest ``doc_id`` that links lead to, ``kept``: whether that is its own, and ``chosen``: whether its key is
-    the one to keep of the component, also where ids are missing or repeated.
+    the one to keep of the component, also where ids are missing or repeated. A shingle has ``shingle`` words.
 
     Documents without words are linked with nothing. A missing ``doc_id`` never names a component unless all
     its documents lack one. Rows that repeat an id are all kept if that id names the component. An empty
@@ -182,7 +182,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     schema = StructType(texts.schema.fields[:2])
     for name in ("n_shingles", "set_id", "left", "right", "s1", "s2"):
         schema.add(name, ArrayType(LongType()) if name in ("left", "right") else LongType())
-    signed = stored(texts.mapInArrow(_sign, schema), "signatures")
+    signed = stored(texts.mapInArrow(lambda batches: _sign(batches, shingle), schema), "signatures")
 
     # Exact copies share a set; one document stands for it. Those that share no partial key have no near copy.
     sets = stored(
@@ -203,7 +203,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = in_blocks(hoods.withColumnRenamed("node", "set_id"), "root", "set_id", "n_shingles", BLOCK_SHINGLES)
     bodies = texts.select("key", "body").join(hoods.select("key"), "key", "left_semi").dropDuplicates(["key"])
     links = members.select("key", "set_id", "meeting").join(bodies, "key").select("set_id", "meeting", "body") \
-        .repartition("meeting").sortWithinPartitions("meeting", "set_id").mapInArrow(_confirm, "u bigint, v bigint")
+        .repartition("meeting").sortWithinPartitions("meeting", "set_id").mapInArrow(lambda batches: _confirm(batches, shingle), "u bigint, v bigint")
     components = connect(links)
 
     rows = signed.select("key", "doc_id", "n_shingles", "set_id").join(components, F.col("set_id") == F.col("node"), "left")

@@ -316,6 +316,15 @@ def test_empty_tables_give_empty_results(spark):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+def test_pipeline_compares_runs_of_five_words(spark):
+    """With one word of 40 changed, the texts share 80 % of their runs of four words, but 76 % of those of five."""
+    import corpus_pipeline
+    base = [f"w{i}" for i in range(40)]
+    rows = spark.createDataFrame([(1, " ".join(base)), (2, " ".join([*base[:20], "other", *base[21:]]))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(rows).collect()} == {1}
+    assert {r.doc_id for r in corpus_pipeline.keep_one_copy(spark, rows, "").collect()} == {1, 2}
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     import corpus_pipeline
     made.documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
