@@ -28,6 +28,7 @@ PERCENT = 80
 PARTS = 8  # partial keys in each of the two collections
 HASHES = 4 * PARTS
 BLOCK_SHINGLES = 3_000_000
+BUCKET_ROWS = 500_000
 
 _random = np.random.default_rng(20)
 _FLIPS = _random.integers(0, 2**63, HASHES, np.uint64)[:, None]
@@ -100,37 +101,54 @@ def _alike(s: np.ndarray, t: np.ndarray) -> np.ndarray:
     return 16 - np.bitwise_count(x & np.uint64(0x1111111111111111)).astype(int)
 
 
+def _leader_links(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the rows of each bucket and its leaders, and the leaders of the last bucket."""
+    last = rows[0, -1]
+    open_ = np.ones(rows.shape[1], bool)
+    links, leading = [np.zeros((2, 0), np.int64)], []
+    while rows.shape[1]:
+        starts = np.r_[True, rows[0, 1:] != rows[0, :-1]]
+        place = np.where(open_, np.arange(len(open_)), len(open_))
+        lead = np.minimum.reduceat(place, np.flatnonzero(starts))[np.cumsum(starts) - 1]
+        going = lead < len(open_)
+        if not going.all():
+            rows, open_ = rows[:, going], open_[going]
+            continue
+        leaders = rows[:, lead]
+        if rows[0, -1] == last:
+            leading.append(leaders[:, -1])
+        near = _alike(rows[2].view(np.uint64), leaders[2].view(np.uint64)) \
+            + _alike(rows[3].view(np.uint64), leaders[3].view(np.uint64)) >= 16
+        links.append(np.stack([leaders[1, near], rows[1, near]]))
+        open_ &= ~near  # a leader is like itself
+    return np.unique(np.hstack(links), axis=1), np.stack(leading, axis=1)
+
+
 def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links the rows of each bucket to its leaders, if half of their sketches agree.
+    """Links the rows of each bucket to all its leaders with which half of their sketches agree.
 
     The first row leads; as long as rows are left that no leader is like, the first of them leads too. In order
-    of ``set_id``, alike buckets have the same leaders, so a large group gives few different links.
+    of ``set_id``, alike buckets have the same leaders, so a large group gives few different links. A bucket is
+    held until it ends; of one with more than ``BUCKET_ROWS`` only the leaders are held on.
     """
-    before = None
+    def as_batch(links: np.ndarray) -> pa.RecordBatch:
+        u, v = links[:, links[0] != links[1]]
+        return pa.record_batch([pa.array(u), pa.array(v)], names=["u", "v"])
+
+    held = np.zeros((4, 0), np.int64)
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = np.stack([batch.column(c).to_numpy() for c in ("table_key", "set_id", "s1", "s2")])
-        if before is not None and before[0, 0] == rows[0, 0]:
-            rows = np.hstack([before, rows])
-        before = rows[:, np.searchsorted(rows[0], rows[0, -1])][:, None]
-        open_ = np.ones(rows.shape[1], bool)
-        links = [np.zeros((2, 0), np.int64)]
-        while rows.shape[1]:
-            starts = np.r_[True, rows[0, 1:] != rows[0, :-1]]
-            place = np.where(open_, np.arange(len(open_)), len(open_))
-            lead = np.minimum.reduceat(place, np.flatnonzero(starts))[np.cumsum(starts) - 1]
-            going = lead < len(open_)
-            if not going.all():
-                rows, open_ = rows[:, going], open_[going]
-                continue
-            leaders = rows[:, lead]
-            near = _alike(rows[2].view(np.uint64), leaders[2].view(np.uint64)) \
-                + _alike(rows[3].view(np.uint64), leaders[3].view(np.uint64)) >= 16
-            links.append(np.stack([leaders[1, near], rows[1, near]]))
-            open_ &= ~near  # a leader is like itself
-        u, v = np.unique(np.hstack(links), axis=1)
-        yield pa.record_batch([pa.array(u[u != v]), pa.array(v[u != v])], names=["u", "v"])
+        held = np.hstack([held, np.stack([batch.column(c).to_numpy() for c in ("table_key", "set_id", "s1", "s2")])])
+        ended = np.searchsorted(held[0], held[0, -1])
+        if ended:
+            yield as_batch(_leader_links(held[:, :ended])[0])
+            held = held[:, ended:]
+        if held.shape[1] > BUCKET_ROWS:
+            links, held = _leader_links(held)
+            yield as_batch(links)
+    if held.shape[1]:
+        yield as_batch(_leader_links(held)[0])
 
 
 def linked(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import rows as made
 from hypothesis import given, settings
@@ -61,6 +62,17 @@ def test_a_family_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+@pytest.mark.parametrize("held", [1, 100])
+def test_rows_follow_later_leaders_of_earlier_batches(monkeypatch, held):
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", held)
+    one, other = 0, 0x1111111111111111  # sketches that agree nowhere
+    rows = [(5, 1, one), (5, 2, other), (5, 3, one), (5, 4, other), (5, 5, other), (6, 6, other)]
+    batches = [pa.record_batch([pa.array(c) for c in zip(*[(*r, r[2]) for r in rows[i : i + 2]])], names=["table_key", "set_id", "s1", "s2"])
+               for i in (0, 2, 4)]
+    links = {(u, v) for b in near_duplicates._bucket_links(iter(batches)) for u, v in zip(*(c.to_pylist() for c in b.columns))}
+    assert links == {(1, 3), (2, 4), (2, 5)}
+
+
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=40))
 @settings(max_examples=5, deadline=None)
 def test_components_of_random_links(spark, links):
