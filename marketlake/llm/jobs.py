@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import chat, contamination, credentials, near_duplicates, packing, page_text, quality, repeated_lines, \
+from marketlake.llm import chat, contamination, credentials, exact_copies, near_duplicates, packing, page_text, quality, repeated_lines, \
     repeated_passages, token_store
 from marketlake.llm.tables import read_table
 
@@ -71,3 +71,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What removing every 400-byte string that occurs twice does to each document."""
     return repeated_passages.removal_digests(read_table(spark, folder, "documents"))
+
+
+def copies_of_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the copy of its text that stays: the one with the largest id."""
+    return exact_copies.exact_copies(read_table(spark, folder, "documents"))
