@@ -9,7 +9,6 @@ digits are then scored by how likely the formats make them, so a bare key is fou
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,30 +49,30 @@ def pattern_spans(text: str) -> tuple[list[tuple], list[tuple]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]))), others
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = [pattern_spans(text.as_py() or "") for text in batch.column("body")]
-        as_rows = lambda spans: [dict(zip(("start", "end", "kind", "value"), s)) for s in spans]
-        yield pa.record_batch(
-            [batch.column("document"), pa.array([as_rows(p[0]) for p in pairs], SPAN_TYPE),
-             pa.array([as_rows(p[1]) for p in pairs], SPAN_TYPE)], names=["document", "found", "others"])
+def _as_rows(spans: list[tuple]) -> list[dict]:
+    return [dict(zip(("start", "end", "kind", "value"), span)) for span in spans]
 
 
-def learn_formats(scanned: DataFrame, most_examples: int = 1000) -> dict[str, tuple[Automaton, float]]:
-    """An automaton and its least score for each kind with 20 examples or more.
+def pattern_values(texts: pa.Array) -> pa.Array:
+    """The credentials that the three patterns find in each text."""
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))
+    return pa.array([[{"kind": k, "value": v} for _, _, k, v in pattern_spans(text.as_py() or "")[0]] for text in texts], kind)
+
+
+def learn_formats(examples: DataFrame, most_examples: int = 1000) -> dict[str, tuple[Automaton, float]]:
+    """An automaton and its least score for each kind with 20 examples (``kind``, ``value``) or more.
 
     Learns from ``most_examples`` distinct values per kind, chosen by hash; every fifth is held out, and the
     least score is what 95 % of those reach.
     """
     learned = {}
-    values = scanned.select(F.explode_outer("found").alias("x")).select("x.kind", "x.value")
     for kind in KINDS[:3]:
-        rows = values.where(F.col("kind") == kind).select("value").distinct() \
+        rows = examples.where(F.col("kind") == kind).select("value") \
             .orderBy(F.xxhash64("value"), "value").limit(most_examples).collect()
-        examples = [r[0] for r in rows]
-        if len(examples) >= 20:
-            automaton = Automaton([x for i, x in enumerate(examples) if i % 5])
-            held_out = sorted(automaton.score(x) for x in examples[::5])
+        values = [r[0] for r in rows]
+        if len(values) >= 20:
+            automaton = Automaton([x for i, x in enumerate(values) if i % 5])
+            held_out = sorted(automaton.score(x) for x in values[::5])
             learned[kind] = (automaton, held_out[len(held_out) // 20])
     return learned
 
@@ -82,24 +81,23 @@ def find_credentials(documents: DataFrame, carry: list[str]) -> DataFrame:
     """Every document as the struct ``document`` of the carried columns, with ``spans``: an array of
     (start, end, kind, value) by start, then kind, in code points with the end exclusive.
 
-    Null texts are empty. A table with too few credentials to learn from gives the patterns' spans alone.
+    Null texts are empty. A table with too few credentials to learn from gives the patterns' spans alone. Rows alike
+    all stay, with the same spans. Python sees the texts only: the carried columns stay in the JVM.
     """
-    schema = documents.select(carried(carry), F.expr(f"CAST(NULL AS {SPANS})").alias("found"),
-                              F.expr(f"CAST(NULL AS {SPANS})").alias("others")).schema
-    scanned = stored(
-        documents.select(carried(carry), F.col("text").cast("string").alias("body"))
-        .mapInArrow(_scan, schema), "credentials")
-    formats = learn_formats(scanned)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for found, others in zip(batch.column("found").to_pylist(), batch.column("others").to_pylist()):
-                likely = [x for x in others if any(a.score(x["value"]) >= least for a, least in formats.values())]
-                rows.append(sorted(found + likely, key=lambda x: (x["start"], KINDS.index(x["kind"]))))
-            yield pa.record_batch([batch.column("document"), pa.array(rows, SPAN_TYPE)], names=["document", "spans"])
-
-    return scanned.mapInArrow(score, scanned.select("document", F.col("found").alias("spans")).schema)
+    values = F.arrow_udf(pattern_values, "array<struct<kind:string,value:string>>")
+    found = documents.select(F.explode_outer(values(F.col("text").cast("string"))).alias("x")).select("x.kind", "x.value")
+    formats = learn_formats(stored(found.where("value IS NOT NULL").distinct(), "credentials"))
+
+    @F.arrow_udf(SPANS)
+    def spans(texts: pa.Array) -> pa.Array:
+        rows = []
+        for text in texts:
+            certain, others = pattern_spans(text.as_py() or "")
+            likely = [x for x in others if any(a.score(x[3]) >= least for a, least in formats.values())]
+            rows.append(_as_rows(sorted(certain + likely, key=lambda x: (x[0], KINDS.index(x[2])))))
+        return pa.array(rows, SPAN_TYPE)
+
+    return documents.select(carried(carry), spans(F.col("text").cast("string")).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.tables import scratch_folder, stored
-from marketlake.llm.tokens import process_encoder, tokenizer_path
+from marketlake.llm.tokens import id_width, process_encoder, tokenizer_path
 
 MAGIC = b"TOKSHARD"
 NO_KEY = -(2**63)  # stands for a missing document id
@@ -119,14 +119,15 @@ class Shard:
         return self.ids[int(self.starts[record]) : int(self.starts[record + 1])]
 
 
-def write_store(documents: DataFrame, end_id: int, tokenizer: str | None = None, id_bytes: int = 2) -> DataFrame:
+def write_store(documents: DataFrame, end_id: int, tokenizer: str | None = None) -> DataFrame:
     """Encodes documents in ascending order of ``doc_id`` (missing ids first) into shard files in shared storage.
 
     Returns the list of shards: ``path``, ``first_id``, ``last_id``, ``n_ids`` and ``start``, the number of ids
     in all shards before. Only listed files count: an attempt of a task that was lost or repeated leaves a
-    file that no list names. ``id_bytes`` must hold the largest id.
+    file that no list names. No documents give an empty list.
     """
     path = tokenizer_path(tokenizer)
+    id_bytes = id_width(path, end_id)
     folder = scratch_folder(documents.sparkSession, "tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

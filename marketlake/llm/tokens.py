@@ -22,13 +22,14 @@ class WordEncoder:
 
     Holds for tokenizers that drop white space, ignore case and never join letters with what surrounds them, such
     as the default one: a text's ids are then its words' ids in order, and a comma or point behind letters has
-    its own. When the memory holds ``most_words``, words that are not met again before that many new ones are forgotten.
+    its own. The memory has two halves of about ``most_bytes`` each: when the newer one is full, words that are not
+    met again while the next one fills are forgotten.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_bytes: int = 24 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.most_words = most_words
+        self.most_bytes, self.held_bytes = most_bytes, 0
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -40,7 +41,8 @@ class WordEncoder:
                 continue
             core, end = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "")
             # Other letters are left to the tokenizer, whose lower case may differ from Python's.
-            parts[word] = (core.lower() if core.isascii() else core, end)
+            # So are special tokens, which only count as such when written exactly.
+            parts[word] = (core.lower() if core.isascii() and core.isalpha() else core, end)
         new = []
         for part in {part for pair in parts.values() for part in pair}.difference(self.known):
             if part in self.older:
@@ -57,14 +59,22 @@ class WordEncoder:
     def encode(self, text: str | None, end_id: int) -> bytes:
         words = (text or "").replace("\n", " ").split(" ")
         new = set(words).difference(self.known)
-        if len(self.known) + len(new) > self.most_words:
-            self.older, self.known = self.known, {}
+        if new and self.held_bytes > self.most_bytes:
+            self.older, self.known, self.held_bytes = self.known, {}, 0
             new = set(words)
         if new:
             self._learn(new)
+            # What Python itself takes for a word, its ids and their entry comes to about 200 bytes.
+            self.held_bytes += sum(200 + 5 * len(word) for word in new)
         return b"".join(map(self.known.__getitem__, words)) + end_id.to_bytes(4, "little")
 
 
+def id_width(path: str, *others: int) -> int:
+    """The bytes an id of this tokenizer, or one of some other ids, may need: 2 or 4."""
+    largest = max(*Tokenizer.from_file(path).get_vocab(with_added_tokens=True).values(), *others)
+    return 2 if largest < 1 << 16 else 4
+
+
 def process_encoder(path: str) -> WordEncoder:
     """The encoder of this worker process. Its tasks run one after the other, and each goes on with the words that
     those before it met; functions sent to a worker come without such memory, so it is kept among its modules."""

@@ -17,7 +17,7 @@ from marketlake.llm import (chat, contamination, credentials, jobs, near_duplica
                             repeated_passages, suffixes, token_store)
 from marketlake.llm.automata import Automaton
 from marketlake.llm.groups import connect, in_blocks
-from marketlake.llm.tokens import WordEncoder, tokenizer_path
+from marketlake.llm.tokens import WordEncoder, id_width, tokenizer_path
 
 SPACE = r"[^\x20\x09-\x0D]+"
 PLAIN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -219,6 +219,17 @@ def test_tokens_are_stored_and_read_back(documents, plain):
     assert ids == sorted(ids)
 
 
+def test_words_encode_as_the_tokenizer_does():
+    """Special tokens count only as written; the texts are made up. The small memory forgets words all the time."""
+    texts = ["a <|endoftext|> b", "a <|ENDOFTEXT|> b", "<|StartOfText|>, It'S O'Clock. ABC, x.Y,", "Ünder, ÜNDER. İ ǅ", "x" * 5000, ""]
+    for most_bytes in (1, 1 << 20):
+        encoder = WordEncoder(tokenizer_path(), most_bytes)
+        for text in texts * 2:
+            whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids + [1]
+            assert np.frombuffer(encoder.encode(text, 1), "<u4").tolist() == whole
+    assert id_width(tokenizer_path()) == 2 and id_width(tokenizer_path(), 1 << 16) == 4
+
+
 def test_shard_finds_its_keys_and_turns_others_away():
     keys = sorted(random.Random(1).sample(range(-10**9, 10**9), 5000))
     shard = token_store.Shard(token_store.shard_bytes(keys, [np.array([i % 60_000], "<u2") for i in range(5000)], 2))
