@@ -6,7 +6,8 @@ per partition. Each planned file is one task: rows are dealt to a partition's fi
 the old ones, so equal rows spread like any others. Rows are never changed, dropped or deduplicated.
 
 Tables written by a streaming file sink are owned by that sink's commit log, so they are compacted
-into a separate destination and the source is left alone. Catalog tables are compacted in place: only
+into a separate destination and the source is left alone; in place they are refused. Tables that must be compacted
+while an ingest goes on are those of ``sources/live_tables``. Catalog tables are compacted in place: only
 partitions that get fewer files are rewritten, to a new folder whose rows are compared with the table's.
 A table without partitions is then switched to that folder. A partitioned one is written back from it, and
 the new folder is only removed once the table has all its rows again.
@@ -20,6 +21,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.sources import live_tables
+
 DEFAULT_TARGET_BYTES = 512 * 1024 * 1024
 
 
@@ -123,6 +126,13 @@ def _hadoop_delete(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def _has_sink_log(spark: SparkSession, table: str) -> bool:
+    """Whether a streaming file sink keeps its commit log in the table's folder."""
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(details["Location"], "_spark_metadata")
+    return log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log)
+
+
 def compact_table(spark: SparkSession, table: str, staging_root: str,
                   target_bytes: int = DEFAULT_TARGET_BYTES) -> dict:
     """Compact a catalog table in place, through a new folder under ``staging_root``.
@@ -132,6 +142,8 @@ def compact_table(spark: SparkSession, table: str, staging_root: str,
     files stay where they are.
     """
     meta = spark.catalog.getTable(table)
+    if _has_sink_log(spark, table):
+        raise ValueError(f"{table} belongs to a stream, whose log lists its files: compact it into another folder with compact_path")
     parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     partition = parts[0] if parts else None
     df = spark.table(table)
@@ -174,7 +186,7 @@ def compact_table(spark: SparkSession, table: str, staging_root: str,
 def compact_catalog(spark: SparkSession, databases: list[str] | None, staging_root: str,
                     target_bytes: int = DEFAULT_TARGET_BYTES) -> list[dict]:
     """Compact every table of every listed database (all databases when ``None``), one job per
-    table; views are skipped. Returns one status per object."""
+    table. Views are skipped, and so are the tables behind live ones. Returns one status per object."""
     names = databases if databases is not None else [d.name for d in spark.catalog.listDatabases()]
     results = []
     for db in names:
@@ -183,6 +195,9 @@ def compact_catalog(spark: SparkSession, databases: list[str] | None, staging_ro
             if t.tableType == "VIEW" or t.isTemporary:
                 results.append({"object_name": full, "object_type": "VIEW", "status": "skipped"})
                 continue
+            if any(c.name == live_tables.DELIVERY for c in spark.catalog.listColumns(full)):
+                results.append({"object_name": full, "object_type": "TABLE", "status": "skipped"})
+                continue
             try:
                 report = compact_table(spark, full, staging_root, target_bytes)
                 results.append({"object_name": full, "object_type": "TABLE", "status": "compacted", **report})

@@ -11,6 +11,7 @@ from marketlake.sources.feeds import read_feed, read_table
 BAR_FEED = "bar_feed"
 TRADE_FEED = "trade_feed"
 ICON_LOADS = "icon_loads"
+ICON_COLUMNS = ["load_id", "requested_at", "status_code", "body"]
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -30,7 +31,7 @@ def minute_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def icon_loads(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, ICON_LOADS, ["load_id", "requested_at", "status_code", "body"])
+    return read_table(spark, folder, ICON_LOADS, ICON_COLUMNS)
 
 
 def asset_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from marketlake import session
 from marketlake.functions.timebins import utc_date, utc_time
-from marketlake.operators import messages, pricing
-from marketlake.plans import inputs, streams
-from marketlake.sources import tables
-from marketlake.sources.feeds import read_feed
+from marketlake.operators import clean_trades, messages, pricing
+from marketlake.operators.quotes import latest_quotes
+from marketlake.plans import inputs
+from marketlake.sources import live_tables, tables
+from marketlake.sources.feeds import read_feed, stream_feed
+from marketlake.streaming import refresh
 
 
 def backfill_lake(spark: SparkSession, folder: str, database: str, location: str) -> dict[str, str]:
@@ -59,18 +61,54 @@ def priced_trades_for_day_from_lake(spark: SparkSession, database: str, day: dt.
     return priced.where(utc_date("transaction_timestamp") == F.lit(day))
 
 
+def refresh_lake(spark: SparkSession, folder: str, lake: tuple[str, str]) -> DataFrame:
+    """Bring a lake, given as a database and its location, up to date with the feeds landed in a folder, and return
+    what each delivery so far appended and dropped. New files in the folder are one delivery per feed and call."""
+    inputs.prepare(spark)
+    refresh.refresh(spark, lake, {
+        "quotes": stream_feed(spark, folder, inputs.BAR_FEED), "trades": stream_feed(spark, folder, inputs.TRADE_FEED),
+        "assets": stream_feed(spark, folder, inputs.ICON_LOADS, columns=inputs.ICON_COLUMNS)})
+    return refresh.delivery_report(spark, lake)
+
+
+SILVER_DDL = ("transaction_id BIGINT, document_id STRING, asset_id STRING, asset_type STRING, transaction_timestamp TIMESTAMP, "
+              "trade_type STRING, quantity INT, n_messages BIGINT, ref_date DATE")
+UNUSABLE_DDL = "msg_id BIGINT, received_at TIMESTAMP, reason STRING"
+
+
+def silver_trades(spark: SparkSession, folder: str, lake: tuple[str, str] | None = None) -> DataFrame:
+    """Build the table ``silver_trades`` of a lake, one clean row per trade, and return it. Messages of no use go to
+    ``unusable_trades`` with the reason. The feed is decoded once for both. Another run over the same messages leaves
+    both tables the same; without ``lake`` each run fills a new one."""
+    inputs.prepare(spark)
+    database, location = lake or (session.run_database("silver"), session.run_folder(spark, "silver"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    silver = live_tables.create(spark, f"{database}.silver_trades", SILVER_DDL, f"{location}/silver_trades", "ref_date")
+    unusable = live_tables.create(spark, f"{database}.unusable_trades", UNUSABLE_DDL, f"{location}/unusable_trades")
+    judged = session.run_folder(spark, "judged_trades")
+    clean_trades.judged_trades(inputs.trades(spark, folder, with_received_at=True)).write.parquet(judged)
+    judged = spark.read.parquet(judged)
+    # The whole feed is one delivery, which each run replaces.
+    live_tables.append(spark, unusable, judged.where("reason IS NOT NULL"), 1)
+    live_tables.append(spark, silver, clean_trades.first_arrivals(judged.where("reason IS NULL")), 1)
+    return spark.table(silver).select(*(c for c in spark.table(silver).columns if c != "n_messages"), "n_messages")
+
+
+def trader_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each trader earned and still holds per quote currency, valued at the last known quotes."""
+    inputs.prepare(spark)
+    judged = clean_trades.judged_trades(inputs.trades(spark, folder, with_received_at=True))
+    quotes = inputs.minute_quotes(spark, folder)
+    return clean_trades.trader_profit(clean_trades.first_arrivals(judged.where("reason IS NULL")), quotes, latest_quotes(quotes))
+
+
 def stored_priced_trades(spark: SparkSession, folder: str, lake: tuple[str, str] | None = None) -> DataFrame:
     """Bring the stored tables up to date with the landed feeds and return the permanent priced-trade view over them.
 
-    Quotes and trades come from the stream jobs, which append what is new; the asset history is written anew. The
-    view reads only the tables, so rows appended later show whenever it is read. ``lake`` is a database and its
-    location; without it each call fills a new one.
+    Each call appends what is new to all three tables. The view reads only the tables, so rows appended later show
+    whenever it is read. ``lake`` is a database and its location; without it each call fills a new one.
     """
-    inputs.prepare(spark)
     lake = lake or (session.run_database("stored_trades"), session.run_folder(spark, "stored_trades"))
-    created = tables.create_tables(spark, *lake)
-    streams.quote_table_stream(spark, folder, lake)
-    streams.trade_table_stream(spark, folder, lake)
-    inputs.asset_rows(spark, folder).write.insertInto(created[tables.ASSET_TABLE], overwrite=True)
-    return tables.create_trade_view_sql(spark, created[tables.TRADE_TABLE], created[tables.QUOTE_TABLE],
-                                        created[tables.ASSET_TABLE], f"{lake[0]}.{tables.TRADE_VIEW}")
+    refresh_lake(spark, folder, lake)
+    trades, quotes, assets = (f"{lake[0]}.{name}" for name in (tables.TRADE_TABLE, tables.QUOTE_TABLE, tables.ASSET_TABLE))
+    return tables.create_trade_view_sql(spark, trades, quotes, assets, f"{lake[0]}.{tables.TRADE_VIEW}")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake import session
+from marketlake import schemas, session
 from marketlake.functions.timebins import duration_seconds
 from marketlake.operators import quotes as quote_ops
+from marketlake.operators.pricing import asset_side
 from marketlake.plans import inputs
 from marketlake.sources import tables
 from marketlake.sources.feeds import stream_feed
@@ -75,6 +76,22 @@ def serving_index_stream(spark: SparkSession, folder: str, lake: tuple[str, str]
     return read_documents(spark, f"{location}/serving")
 
 
+def live_trade_volume(spark: SparkSession, folder: str, lake: tuple[str, str] | None = None) -> DataFrame:
+    """Follow both feeds, append each pair's buy and sell volume to a stored table once its minute is complete, and
+    return that table. What came too late is reported batch by batch in ``volume_stream_progress``. ``lake`` is as in
+    :func:`quote_table_stream`."""
+    inputs.prepare(spark)
+    database, location = _lake(spark, "live_volume", lake)
+    table = tables.create_table(spark, f"{database}.trade_volume", schemas.VOLUME_TABLE_DDL, f"{location}/trade_volume")
+    volume = jobs.volume_stream(stream_feed(spark, folder, inputs.BAR_FEED), stream_feed(spark, folder, inputs.TRADE_FEED),
+                                asset_side(inputs.asset_rows(spark, folder)))
+    query = volume.writeStream.outputMode("append").option("checkpointLocation", f"{location}/_checkpoints/volume") \
+        .trigger(**UNTIL_IDLE).toTable(table)
+    jobs.run_recorded(spark, query, f"{database}.volume_stream_progress")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Serving documents as stored. A sink without document ids may repeat a retried batch's
     documents; repeats are identical, so each is counted once."""

@@ -67,6 +67,10 @@ TRADE_TABLE_DDL = (
     "transaction_timestamp TIMESTAMP, trade_type STRING, quantity INT, ref_date DATE"
 )
 ASSET_TABLE_DDL = "asset_id STRING, url STRING, load_date TIMESTAMP"
+VOLUME_TABLE_DDL = (
+    "asset_id STRING, asset_type STRING, trade_type STRING, start_window TIMESTAMP, n_trades BIGINT, total_quantity BIGINT, "
+    "total_value DOUBLE"
+)
 SERVING_DOCUMENT_DDL = (
     "asset_id STRING, asset_type STRING, start_window STRING, price_crypto DOUBLE, ref_date STRING"
 )

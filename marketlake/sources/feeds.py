@@ -43,10 +43,11 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     return df
 
 
-def stream_feed(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed message feed read as a stream of its files. ``folder`` may hold the feed as one
+def stream_feed(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                columns: list[str] = FEED_COLUMNS) -> DataFrame:
+    """A landed feed read as a stream of its files. ``folder`` may hold the feed as one
     ``<name>.parquet`` file or as a directory of that name; new files landing there are picked up."""
-    schema = read_table(spark, folder, name, FEED_COLUMNS).schema
+    schema = read_table(spark, folder, name, columns).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -84,6 +84,25 @@ def start_serving(quote_df: DataFrame, destination: str, checkpoint: str, trigge
     return _start(quotes.serving_documents(quote_df), checkpoint, trigger, path=destination, fmt=fmt, options=options)
 
 
+def volume_stream(bars: DataFrame, trades: DataFrame, assets: DataFrame) -> DataFrame:
+    """Buy and sell volume of priced trades per pair, side and minute, from streams of bar and trade messages.
+
+    Each side is first reduced to minutes, then quotes and trades of a minute are joined. A minute is complete, and
+    leaves the state, once both feeds are two minutes past its end; what comes later is dropped. Only trades of known
+    ``assets``, a table with each asset once, count.
+    """
+    pair = ["asset_id", "asset_type"]
+    quotes_ = messages.bar_ticks(bars).where("event_time IS NOT NULL").withWatermark("event_time", WATERMARK) \
+        .groupBy(*pair, F.window("event_time", WINDOW).alias("minute")).agg(F.max("price_crypto").alias("price_crypto"))
+    timed = messages.trade_rows(trades).where("transaction_timestamp IS NOT NULL").join(assets.select("asset_id"), "asset_id", "left_semi")
+    sides = timed.withWatermark("transaction_timestamp", WATERMARK) \
+        .groupBy(*pair, "trade_type", F.window("transaction_timestamp", WINDOW).alias("minute")) \
+        .agg(F.count("*").alias("n_trades"), F.sum(F.col("quantity").cast("long")).alias("total_quantity"))
+    return sides.join(quotes_, [*pair, "minute"]).select(
+        *pair, "trade_type", F.col("minute.start").alias("start_window"), "n_trades", "total_quantity",
+        (F.col("price_crypto") * F.col("total_quantity")).alias("total_value"))
+
+
 def run_until_idle(*queries: StreamingQuery) -> None:
     """Wait for queries started with an ``availableNow`` trigger to finish; re-raise their errors."""
     for q in queries:
@@ -98,9 +117,8 @@ REPORT_DDL = "batch_id bigint, input_rows bigint, rows_dropped_by_watermark bigi
 def _report(spark: SparkSession, batches: list) -> DataFrame:
     rows = []
     for p in batches:
-        state = p.stateOperators[0] if p.stateOperators else None
-        rows.append((int(p.batchId), int(p.numInputRows), int(state.numRowsDroppedByWatermark) if state else 0,
-                     int(state.numRowsTotal) if state else 0, p.eventTime.get("watermark") if p.eventTime else None))
+        rows.append((int(p.batchId), int(p.numInputRows), sum(int(s.numRowsDroppedByWatermark) for s in p.stateOperators),
+                     sum(int(s.numRowsTotal) for s in p.stateOperators), p.eventTime.get("watermark") if p.eventTime else None))
     return spark.createDataFrame(rows, REPORT_DDL).withColumn("watermark", F.col("watermark").try_cast("timestamp"))
 
 
