@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.tables import stored
 
-RUN = re.compile("[A-Za-z\u00C0-\u00FF]+")
+LETTER = "[A-Za-z\u00C0-\u00FF]"
 LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 MARK = "$"  # stands in no word
 WORDS_HELD = 200_000
@@ -29,6 +29,8 @@ def word_counts(documents: DataFrame, least_letters: int = 6, least_count: int =
 
     Words are runs of Latin letters with A to Z in lower case. Null and empty texts have none.
     """
+    long_run = re.compile(f"{LETTER}{{{least_letters},}}")
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
 
@@ -37,9 +39,8 @@ def word_counts(documents: DataFrame, least_letters: int = 6, least_count: int =
 
         for batch in batches:
             for text in batch.column(0):
-                for run, n in Counter(RUN.findall(text.as_py() or "")).items():
-                    if len(run) >= least_letters:
-                        counts[run.translate(LOWER)] += n
+                for run, n in Counter(long_run.findall(text.as_py() or "")).items():
+                    counts[run if run.islower() else run.translate(LOWER)] += n
                 if len(counts) >= WORDS_HELD:
                     yield counted()
                     counts.clear()

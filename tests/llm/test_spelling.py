@@ -1,5 +1,6 @@
 """Neighbouring words and their forms against trying every edit."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -45,7 +46,7 @@ def test_forms_lead_to_the_root(spark, monkeypatch, held):
 
 def test_counts_equal_a_plain_count(spark):
     documents = made.documents(spark)
-    want = Counter(w.translate(spelling.LOWER) for r in documents.collect() for w in spelling.RUN.findall(r.text or ""))
+    want = Counter(w.translate(spelling.LOWER) for r in documents.collect() for w in re.findall(spelling.LETTER + "+", r.text or ""))
     got = {r.word: r.n for r in spelling.word_counts(documents, 1, 1).collect()}
     assert got == want
     assert spelling.spelling_forms(made.empty(spark)).collect() == []
