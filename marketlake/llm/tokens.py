@@ -26,7 +26,7 @@ class WordEncoder:
     met again while the next one fills are forgotten.
     """
 
-    def __init__(self, path: str, most_bytes: int = 64 << 20):
+    def __init__(self, path: str, most_bytes: int = 112 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.most_bytes, self.held_bytes = most_bytes, 0
