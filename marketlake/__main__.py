@@ -11,9 +11,9 @@ import argparse
 import inspect
 
 from marketlake import session
-from marketlake.plans import assets, dashboard, governance, lake, market, pricing, streams, upkeep, volume
+from marketlake.plans import assets, dashboard, governance, investing, lake, market, pricing, streams, upkeep, volume
 
-MODULES = [market, pricing, assets, dashboard, volume, governance, streams, lake, upkeep]
+MODULES = [market, pricing, assets, dashboard, volume, governance, streams, lake, upkeep, investing]
 
 
 def jobs() -> dict:

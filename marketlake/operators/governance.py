@@ -86,6 +86,24 @@ def threshold_alarm(samples: DataFrame, metric: str, statistic: str, op: str, th
     raise ValueError("statistic must be avg or sum")
 
 
+def alarm_forecast(alarms: DataFrame, threshold: float, horizon: int = 365, margin: float = 1.0) -> DataFrame:
+    """When each resource will pass a threshold if it goes on as it has, from its daily averages.
+
+    A straight line is fitted to all its days, each with the same weight. ``alarm_day`` is the first date within ``horizon``
+    days after the last one on which the line lies more than ``margin`` above the threshold. One day alone gives no line.
+    """
+    x = F.unix_date("day")
+    lines = alarms.groupBy("resource").agg(
+        F.count("*").alias("n_days"), F.max("day").alias("last_day"), F.max_by("avg_value", "day").alias("last_avg_value"),
+        F.max_by("alarm", "day").alias("over_limit"), F.regr_slope("avg_value", x).alias("growth_per_day"),
+        F.avg("avg_value").alias("mean"), F.avg(x).alias("middle"))
+    ahead = F.unix_date("last_day") - F.col("middle")
+    passed = F.filter(F.sequence(F.lit(1), F.lit(horizon)),
+                      lambda day: F.col("mean") + F.col("growth_per_day") * (ahead + day) > threshold + margin)
+    return lines.select("resource", "n_days", "last_day", "last_avg_value", "over_limit", "growth_per_day",
+                        F.date_add("last_day", F.get(passed, F.lit(0))).alias("alarm_day"))
+
+
 def distinct_files(files: DataFrame) -> DataFrame:
     """The file listing with each path once (a page listed twice repeats identical rows)."""
     return files.dropDuplicates(["file_path"])

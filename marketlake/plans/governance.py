@@ -50,6 +50,11 @@ def storage_size_alarm(spark: SparkSession, folder: str) -> DataFrame:
     return governance.threshold_alarm(_samples(spark, folder), "bucket_size_bytes", "avg", ">", 1e9)
 
 
+def storage_alarm_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The date on which each bucket will exceed one gigabyte if it keeps growing as it has."""
+    return governance.alarm_forecast(storage_size_alarm(spark, folder), 1e9)
+
+
 def sensitive_findings_alarm(spark: SparkSession, folder: str) -> DataFrame:
     """Buckets and days with ten or more sensitive-data findings."""
     inputs.prepare(spark)

@@ -5,6 +5,18 @@ SELECT resource, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n_samples
        sum(value) > 1000000000 * count(*) AS alarm
 FROM metric_samples WHERE metric = 'bucket_size_bytes' AND value IS NOT NULL GROUP BY ALL"""
 
+STORAGE_ALARM_FORECAST_SQL = "WITH alarms AS (" + STORAGE_SIZE_ALARM_SQL + """),
+lines AS (
+  SELECT resource, count(*) AS n_days, max(day) AS last_day, arg_max(avg_value, day) AS last_avg_value, arg_max(alarm, day) AS over_limit,
+         CASE WHEN count(*) > 1 THEN regr_slope(avg_value, day - DATE '2024-01-01') END AS growth_per_day,
+         avg(avg_value) AS mean, avg(day - DATE '2024-01-01') AS middle
+  FROM alarms GROUP BY resource
+)
+SELECT resource, n_days, last_day, last_avg_value, over_limit, growth_per_day,
+       last_day + CAST(list_min([k FOR k IN range(1, 366)
+                       IF mean + growth_per_day * (last_day - DATE '2024-01-01' - middle + k) > 1000000001]) AS INTEGER) AS alarm_day
+FROM lines"""
+
 SENSITIVE_FINDINGS_ALARM_SQL = """
 SELECT resource, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n_samples, sum(value) AS total,
        sum(value) >= 10 AS alarm

@@ -3,13 +3,13 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_rows, spark_rows
-from marketlake.plans import (assets, assets_sql, dashboard, dashboard_sql, governance, governance_scan_sql, governance_sql, lake,
-                              lake_sql, market, market_sql, pricing, pricing_sql, upkeep, volume, volume_sql)
+from marketlake.plans import (assets, assets_sql, dashboard, dashboard_sql, governance, governance_scan_sql, governance_sql, investing,
+                              investing_sql, lake, lake_sql, market, market_sql, pricing, pricing_sql, upkeep, volume, volume_sql)
 
 PAIRS = [
     (market, market_sql), (pricing, pricing_sql), (assets, assets_sql), (dashboard, dashboard_sql),
     (volume, volume_sql), (governance, governance_sql), (governance, governance_scan_sql), (upkeep, governance_sql),
-    (lake, lake_sql),
+    (lake, lake_sql), (investing, investing_sql),
 ]
 CASES = sorted(
     {(name[:-4].lower(), sqlmod.__name__, name) for job_mod, sqlmod in PAIRS for name in dir(sqlmod)
