@@ -2,8 +2,8 @@
 
 Fixed rules reject broken documents outright. Softer signs of poor text (symbol clutter, repeated lines,
 odd word lengths) are common in good documents too, so they count only on hosts where they are the rule:
-each host's failure rate is shrunk towards the corpus with a beta prior fitted to all hosts, and the
-verdict on the host is joined back to its documents. Only DataFrame functions are used.
+each host's failure rate is shrunk towards the corpus with a beta prior fitted to all hosts. A host whose rate then is
+surely above the corpus's is a poor one, and that verdict is joined back to its documents. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -73,14 +73,15 @@ def measure(documents: DataFrame, carry: list[str]) -> DataFrame:
 
 
 def judge(documents: DataFrame, carry: list[str], min_words: int = 10, max_repeat_percent: int = 20,
-          max_host_rate: float = 0.5) -> DataFrame:
+          certainty: float = 2.0) -> DataFrame:
     """Judges every document; returns what ``measure`` returns with ``base_failed``, ``poor``,
-    ``host_rate`` and ``kept``.
+    ``host_rate``, ``poor_host`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeat_percent`` of them in repeated
     windows. ``poor``: a softer sign, or ``base_failed``. ``host_rate``: share of poor documents on the
-    host, shrunk by the prior. A document is kept unless it failed, or is poor on a host whose rate is
-    over ``max_host_rate``. A null text is an empty one and fails; documents without a host form one host.
+    host, shrunk by the prior. ``poor_host``: that rate is above the prior's mean by more than ``certainty`` of its standard
+    deviations, so neither few documents nor small differences condemn a host. A document is kept unless it failed, or is
+    poor on a poor host. A null text is an empty one and fails; documents without a host form one host.
     An empty table gives an empty result.
     """
     rows = measure(documents, carry)
@@ -91,13 +92,16 @@ def judge(documents: DataFrame, carry: list[str], min_words: int = 10, max_repea
     rows = stored(rows.withColumn("base_failed", failed).withColumn("poor", poor), "quality")
     hosts = rows.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("poor").cast("long")).alias("bad"))
     prior_poor, prior_good = beta_prior(hosts)
+    seen = F.col("n") + prior_poor + prior_good
+    rate = (F.col("bad") + prior_poor) / seen
+    doubt = F.sqrt(rate * (1 - rate) / (seen + 1))
     verdicts = hosts.select(
-        F.coalesce("host", F.lit("")).alias("host_key"), F.col("host").isNull().alias("no_host"),
-        ((F.col("bad") + prior_poor) / (F.col("n") + prior_poor + prior_good)).alias("host_rate"))
+        F.coalesce("host", F.lit("")).alias("host_key"), F.col("host").isNull().alias("no_host"), rate.alias("host_rate"),
+        (rate - certainty * doubt > prior_poor / (prior_poor + prior_good)).alias("poor_host"))
     return (
         rows.withColumn("host_key", F.coalesce("host", F.lit(""))).withColumn("no_host", F.col("host").isNull())
         .join(verdicts, ["host_key", "no_host"])
-        .withColumn("kept", ~F.col("base_failed") & ~(F.col("poor") & (F.col("host_rate") > max_host_rate)))
+        .withColumn("kept", ~F.col("base_failed") & ~(F.col("poor") & F.col("poor_host")))
         .drop("host_key", "no_host")
     )
 
