@@ -1,59 +1,117 @@
-"""Lines that occur in the corpus more than once: the earliest occurrence stays, the others go.
+"""Paragraphs that occur in the corpus more than once: the earliest occurrence stays, the lines of the others go.
 
-Each line is normalised (case, and runs of white space) and hashed; only digests travel. A digest's earliest
-occurrence is found with a partial aggregate, so a line in a third of all documents costs no more than
-one row per task.
+A paragraph here is a line with enough words, or the shortest run of neighbouring lines from one line on that has enough
+together. So long repeats are found however they are broken into lines, and short lines that recur by themselves, such as
+greetings and headings, can be left alone. Each paragraph is normalised (case, and runs of white space) and hashed; only
+digests travel. A digest's earliest occurrence is found with a partial aggregate, so a paragraph in a third of all documents
+costs no more than one row per task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from marketlake.llm.tables import carried, row_key, stored, text_or_empty
 
+BATCH_ROWS = 100_000
+REMOVED = "array<struct<line:int,start:int,length:int>>"
+
+
+def paragraphs(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """First line, last line and digest of the paragraph that starts at each line, if it gets enough words before the end."""
+    lines = [(number, words) for number, line in enumerate(text.split("\n")) if (words := line.lower().split())]
+    end = total = 0
+    for start, (first, words) in enumerate(lines):
+        while total < min_words and end < len(lines):
+            total += len(lines[end][1])
+            end += 1
+        if total < min_words:
+            return
+        normal = "\n".join(" ".join(w) for _, w in lines[start:end])
+        yield first, lines[end - 1][0], xxhash.xxh3_128_digest(normal.encode(errors="replace"))
+        total -= len(words)
+
+
+def _digests(documents: DataFrame, min_words: int) -> DataFrame:
+    """``key``, ``line``, ``last`` and the digest (``a``, ``b``) of every paragraph."""
+    rows = documents.select(row_key().alias("key"), text_or_empty().alias("body"))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, rows_, lines, lasts, digests = batch.column(0), [], [], [], []
+
+            def flushed() -> pa.RecordBatch:
+                halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
+                out = pa.record_batch([keys.take(pa.array(rows_, pa.int64())), pa.array(lines, pa.int64()), pa.array(lasts, pa.int64()),
+                                       pa.array(halves[:, 0]), pa.array(halves[:, 1])], ["key", "line", "last", "a", "b"])
+                for column in (rows_, lines, lasts, digests):
+                    column.clear()
+                return out
+
+            for i, text in enumerate(batch.column(1)):
+                for line, last, digest in paragraphs(text.as_py(), min_words):
+                    rows_.append(i), lines.append(line), lasts.append(last), digests.append(digest)
+                if len(rows_) >= BATCH_ROWS:
+                    yield flushed()
+            if rows_:
+                yield flushed()
+
+    schema = StructType([rows.schema["key"]])
+    for name in ("line", "last", "a", "b"):
+        schema = schema.add(name, LongType())
+    return rows.mapInArrow(found, schema)
+
+
+def _without(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
+    """Texts without the lines of some paragraphs, and where those lines were. Null where no text is given."""
+    kept, removed = [], []
+    for text, spans in zip(texts, gone):
+        if text is None:
+            kept.append(None), removed.append(None)
+            continue
+        out = {line for span in spans for line in range(span["line"], span["last"] + 1)}
+        left, places, at = [], [], 0
+        for number, line in enumerate(text.split("\n")):
+            if number in out and line.split():
+                places.append({"line": number, "start": at, "length": len(line)})
+            else:
+                left.append(line)
+            at += len(line) + 1
+        kept.append("\n".join(left)), removed.append(places)
+    return pd.DataFrame({"kept_text": pd.Series(kept, dtype=object), "removed": pd.Series(removed, dtype=object)})
+
 
 def remove_repeated_lines(documents: DataFrame, carry: list[str], min_words: int = 5) -> DataFrame:
     """Every document as the struct ``document`` of the carried columns, with ``kept_text`` and ``removed``:
     an array of (line, start, length), the removed lines' numbers and their places in the original text in
     code points.
 
-    Documents rank by ``doc_id`` (nulls first), then by text. Lines of fewer than ``min_words`` words stay, and
-    so do lines without any. Rows alike in id and text count as one document, so each of them keeps the same
-    lines. Null texts are empty, and an empty table gives an empty result.
+    A paragraph has ``min_words`` words at least; with 1, each line is one. Documents rank by ``doc_id`` (nulls first), then by
+    text. Each line that goes has an equal one before it, so no line vanishes from the corpus. Lines without words stay. Rows
+    alike in id and text count as one document, so each of them keeps the same lines. Null texts are empty, and an empty table
+    gives an empty result.
     """
-    lines = F.split(text_or_empty(), "\n")
-    normal = F.btrim(F.regexp_replace(F.lower(F.col("one")), r"\s+", " "))
-    units = documents.select(row_key().alias("key"), F.posexplode_outer(lines).alias("line", "one")) \
-        .withColumn("normal", normal) \
-        .where((F.col("normal") != "") & (F.length("normal") - F.length(F.translate("normal", " ", "")) >= min_words - 1)) \
-        .select("key", "line", F.xxhash64("normal").alias("a"), F.hash("normal").alias("b"))
-    units = stored(units, "lines")
+    units = stored(_digests(documents, min_words), "paragraphs")
     first = F.struct("key", "line")
-    # Renamed digests make Spark deal both sides of the join anew, so that it can split a frequent line's rows.
-    repeated = units.groupBy("a", "b").agg(F.min(first).alias("first"), F.max(first).alias("last")) \
-        .where(F.col("first") != F.col("last")) \
-        .select((F.col("a") + F.lit(0)).alias("c"), F.col("b").alias("d"), "first")
+    # Renamed digests make Spark deal both sides of the join anew, so that it can split a frequent paragraph's rows.
+    repeated = units.groupBy("a", "b").agg(F.min(first).alias("first"), F.max(first).alias("latest")) \
+        .where(F.col("first") != F.col("latest")) \
+        .select((F.col("a") + F.lit(0)).alias("c"), (F.col("b") + F.lit(0)).alias("d"), "first")
     later = units.join(repeated, (F.col("a") == F.col("c")) & (F.col("b") == F.col("d"))) \
         .where(F.struct("key", "line") != F.col("first"))
-    gone = later.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("gone"))
-
-    rows = documents.select(carried(carry), row_key().alias("key"), text_or_empty().alias("body")) \
-        .join(gone, "key", "left")
-    # Line starts, only where a line goes.
-    parts = F.aggregate(
-        F.split("body", "\n"),
-        F.struct(F.lit(0).alias("line"), F.lit(0).alias("at"),
-                 F.array().cast("array<struct<line:int,start:int,length:int>>").alias("removed")),
-        lambda a, text: F.struct(
-            (a["line"] + 1).alias("line"), (a["at"] + F.length(text) + 1).alias("at"),
-            F.when(F.array_contains("gone", a["line"]), F.concat(a["removed"], F.array(F.struct(
-                a["line"].alias("line"), a["at"].alias("start"), F.length(text).alias("length")))))
-            .otherwise(a["removed"]).alias("removed")),
-        lambda a: a["removed"])
-    left = F.array_join(F.filter(F.split("body", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
-    return rows.select(
-        "document",
-        F.when(F.col("gone").isNull(), F.col("body")).otherwise(left).alias("kept_text"),
-        F.when(F.col("gone").isNull(), F.array().cast("array<struct<line:int,start:int,length:int>>"))
-        .otherwise(parts).alias("removed"))
+    gone = later.groupBy("key").agg(F.collect_set(F.struct("line", "last")).alias("gone"))
+
+    rows = documents.select(carried(carry), row_key().alias("key"), text_or_empty().alias("body")).join(gone, "key", "left")
+    # Only texts that lose a line go through Python.
+    without = F.pandas_udf(_without, f"kept_text string, removed {REMOVED}")
+    changed = rows.withColumn("changed", without(F.when(F.col("gone").isNotNull(), F.col("body")), F.col("gone")))
+    return changed.select("document", F.coalesce("changed.kept_text", "body").alias("kept_text"),
+                          F.coalesce("changed.removed", F.array().cast(REMOVED)).alias("removed"))

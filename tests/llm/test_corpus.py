@@ -139,6 +139,16 @@ def test_poor_documents_go_only_on_poor_hosts(spark):
     assert {r.document.doc_id for r in got if not r.kept} == {i for i in range(300, 600) if i % 10}
 
 
+def test_host_verdicts_follow_the_corpus(spark):
+    """Made-up hosts: a third of the documents of one are poor, where a twentieth is usual. Too few documents decide nothing."""
+    good, poor = " ".join(made.words(1, 60)), " ".join(w + "#" for w in made.words(2, 60))
+    rows = [(h * 1000 + i, poor if i % (3 if h == 9 else 20) == 0 else f"{good} {i}", f"host{h}") for h in range(10) for i in range(300)]
+    rows += [(20_000 + i, good if i else poor, "small") for i in range(3)]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["doc_id"]).collect()
+    assert {r.host for r in got if r.poor_host} == {"host9"}
+    assert {r.document.doc_id for r in got if not r.kept} == {9000 + i for i in range(0, 300, 3)}
+
+
 def test_repeated_passages_equal_brute_force(documents, plain):
     length = 100
     keys = {(i, t) for i, t in plain}  # rows alike in id and text count as one document
@@ -183,13 +193,49 @@ def test_repeated_lines_leave_the_first_and_report_places(spark):
     assert [tuple(x) for x in got[2].removed] == [(1, 12, len(line))] and [tuple(x) for x in got[3].removed] == [(1, 10, len(line) + 1)]
 
 
-def test_short_repeated_lines_go_and_blank_ones_stay(spark, tmp_path):
+def test_short_repeated_lines_go_and_blank_ones_stay(spark):
     rows = [(1, "first\n\nAll rights reserved.\n \t"), (2, "second\n\nall  rights reserved.\n \t\nFirst"), (3, "\n")]
-    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    got = {r.doc_id: r.text for r in jobs.documents_without_repeated_lines(spark, str(tmp_path)).collect()}
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.document.doc_id: r.kept_text for r in repeated_lines.remove_repeated_lines(documents, ["doc_id"], min_words=1).collect()}
     assert got == {1: rows[0][1], 2: "second\n\n \t", 3: "\n"}
 
 
+def test_neighbouring_lines_make_a_paragraph(spark, tmp_path):
+    """A long repeat goes however it is broken into lines; a short line goes with it, but not by itself."""
+    poem = "\n\n".join(" ".join(made.words(70 + i, 7)) for i in range(4))
+    heading = poem.split("\n")[0]
+    rows = [(1, f"a start\n{poem}"), (2, f"{poem.replace('a', 'A').replace(' ', '  ')}\nan end"), (3, f"{heading}\nother words"), (4, f"{heading}\nmore words")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in jobs.documents_without_repeated_lines(spark, str(tmp_path)).collect()}
+    assert [got[i].text for i in (1, 3, 4)] == [rows[0][1], rows[2][1], rows[3][1]]
+    assert got[2].text == "\n\n\nan end" and [x.line for x in got[2].removed] == [0, 2, 4, 6]
+
+
+@pytest.mark.parametrize("min_words", [1, 4, 9])
+def test_repeated_paragraphs_equal_brute_force(spark, min_words):
+    chance = random.Random(min_words)
+    lines = ["one", "two words", "Three  such words", "three such words", "a line of five words", "", " \t", "a line that alone has nine or ten words"]
+    texts = {i: "\n".join(chance.choice(lines) if chance.random() < 0.8 else f"own {i} {j}" for j in range(chance.randrange(30))) for i in range(40)}
+    split = {i: [" ".join(x.lower().split()) for x in t.split("\n")] for i, t in texts.items()}
+    seen, gone = set(), {i: set() for i in texts}
+    for i in sorted(texts):
+        for start in (j for j, x in enumerate(split[i]) if x):
+            for end in range(start, len(split[i])):
+                run = tuple(x for x in split[i][start : end + 1] if x)
+                if sum(len(x.split()) for x in run) >= min_words:
+                    if run in seen:
+                        gone[i] |= {j for j in range(start, end + 1) if split[i][j]}
+                    seen.add(run)
+                    break
+    got = repeated_lines.remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), ["doc_id"], min_words).collect()
+    assert {r.document.doc_id: {x.line for x in r.removed} for r in got} == gone and any(gone.values())
+    left = {" ".join(x.lower().split()) for r in got for x in r.kept_text.split("\n")}
+    assert left >= {x for lines_ in split.values() for x in lines_ if x}  # no line vanishes from the corpus
+    for r in got:
+        text = texts[r.document.doc_id]
+        assert all(text.split("\n")[x.line] == text[x.start : x.start + x.length] for x in r.removed)
+
+
 def test_chats_read_back_exactly(spark):
     """Made-up turns that hold the template's own markers, escapes, nulls, ties and adjacent turns of one role."""
     rows = [(1, 0, "user", "hi <|end|><|turn|>assistant<|text|> no"), (1, 1, "assistant", "<\\|x <\\\\|y \\"), (1, 2, "assistant", "<"),
