@@ -1,27 +1,28 @@
-"""The main text of web pages, through the template that pages of one host share.
+"""The main text of web pages, through the template that the pages of one host share.
 
-Pages of a host are read side by side. For every tag (with its class and id) the numbers of its occurrences per
-page form a vector. Tags that occur exactly once on most pages, and never more often, are the template's frame, and
-cut each page into slots. The slot with the article is what is extracted. What repeats inside it tells what it is:
-lists of links that every page has, and text that is the same on every page, belong to the template and go.
-Pages that don't fit are read by themselves.
+Tokens of a page are its boxes (an element with its class and id) and the text that each box holds. Over all pages of a
+host the numbers of a token's occurrences form a vector, and tokens with equal vectors form a class. Classes that occur
+once on most pages are the template, nested by the text they hold:
+
+* The innermost box that still holds most of the text is the slot with the article, unless a box says that it is one.
+* Inside the slot, a box in one class with its own text says the same on every page, and a box of links is a menu. Both
+  belong to the template and go. Headings, paragraphs, lists and tables are never boxes, so they stay even if they recur.
+
+Each page is parsed once, in Python. Vectors, classes and templates are aggregations over all pages.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.groups import runs
-
-PAGES_TOGETHER = 32
-LEAST_PAGES = 3  # that tell what is constant
+from marketlake.llm.tables import stored
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -45,14 +46,25 @@ AROUND_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "br
                 "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar",
                 "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 MAIN_WORDS = {"article", "content", "entry", "main", "post", "story"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that are text of an article, not boxes of a template.
+TEXTUAL = HEADINGS | {"address", "blockquote", "caption", "center", "dd", "dl", "dt", "figcaption", "figure", "hgroup", "hr", "li", "ol",
+                      "p", "pre", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+
+BLOCKS_TYPE = pa.list_(pa.struct([("text", pa.string()), ("within", pa.list_(pa.string()))]))
+BOXES_TYPE = pa.list_(pa.struct([("tag", pa.string()), ("said", pa.int64()), ("holds", pa.int64()), ("n", pa.int64()),
+                                 ("plain", pa.int64()), ("linked", pa.int64()), ("links", pa.int64())]))
+PARTS_DDL = """page_id bigint, url string, host string, version bigint, blocks array<struct<text: string, within: array<string>>>,
+    boxes array<struct<tag: string, said: bigint, holds: bigint, n: bigint, plain: bigint, linked: bigint, links: bigint>>"""
 
 
 class Piece:
-    """A tag or a stretch of text; ``name`` is an element's name and marks, the same for its start and end."""
+    """A tag or a stretch of text; ``name`` is an element's name and marks, the same for its start and end, and
+    ``around`` are the words that tell it from an article."""
 
     __slots__ = ("name", "element", "text", "opens", "around")
 
-    def __init__(self, name: str, element: str, text: str, opens: bool, around: bool):
+    def __init__(self, name: str, element: str, text: str, opens: bool, around: set[str]):
         self.name, self.element, self.text, self.opens, self.around = name, element, text, opens, around
 
 
@@ -65,7 +77,7 @@ def pieces(html: str) -> list[Piece]:
         element = token[3]
         if element is None:
             if token[0][0] != "<" or token[0] == "<":
-                found.append(Piece("", "", token[0], False, False))
+                found.append(Piece("", "", token[0], False, set()))
             continue
         element = element.lower()
         if token[2]:
@@ -76,7 +88,9 @@ def pieces(html: str) -> list[Piece]:
             continue
         marks = " ".join(a or b or c for a, b, c in MARKS.findall(token[4])).lower() if token[4] else ""
         words = set(re.split(r"[^a-z]+", marks)) if marks else set()
-        piece = Piece(f"{element} {marks}".strip(), element, "", True, element in AROUND or bool(words & AROUND_WORDS))
+        around = set() if element in ("html", "body", "main") else words & AROUND_WORDS | {element} & AROUND
+        name = element if element in ("article", "main") else f"{element} {marks}".strip()
+        piece = Piece(name, element, "", True, around)
         if element in ("p", "li") and stack and stack[-1].element == element:  # these end where the next begins
             last = stack.pop()
             found.append(Piece(last.name, last.element, "", False, last.around))
@@ -87,171 +101,145 @@ def pieces(html: str) -> list[Piece]:
     return found
 
 
-def frame(pages: list[list[Piece]]) -> list[str]:
-    """The template's frame: the names of elements that occur once on three quarters of the pages or more, and on the
-    others not at all, in order; those whose order varies are left out."""
-    vectors: dict[str, list[int]] = defaultdict(lambda: [0] * len(pages))
-    for number, page in enumerate(pages):
-        for piece in page:
-            if piece.opens:
-                vectors[piece.name][number] += 1
-    names = [name for name, vector in vectors.items() if max(vector) == 1 and 4 * sum(vector) >= 3 * len(pages)]
-    for page in pages:
-        place = {p.name: i for i, p in enumerate(page) if p.opens}
-        kept, last = [], -1
-        for name in names:
-            at = place.get(name)
-            if at is None or at > last:
-                kept.append(name)
-                last = last if at is None else at
-        names = kept
-    return names
-
-
-def choose_slot(pages: list[list[Piece]], names: list[str]) -> str | None:
-    """The frame element whose own slots hold the article: one that says so, else the one with most text
-    outside of links."""
-    candidates = set(names)
-    weight: Counter[str] = Counter()
-    said: dict[str, int] = {}
-    for page in pages:
-        inside: list[Piece] = []
-        for piece in page:
-            if piece.opens and piece.element not in VOID:
-                inside.append(piece)
-                if piece.name in candidates and not any(x.around for x in inside):
-                    words = set(re.split(r"[^a-z]+", piece.name))
-                    said[piece.name] = 3 if piece.element == "article" else 2 if piece.element == "main" else \
-                        1 if words & MAIN_WORDS else 0
-            elif piece.element and piece.element not in VOID:
-                if inside:
-                    inside.pop()
-            elif piece.text and not any(x.around or x.element == "a" for x in inside):
-                holder = next((x.name for x in reversed(inside) if x.name in said), None)
-                if holder:
-                    weight[holder] += len(piece.text.strip())
-    return max(said, key=lambda name: (said[name], weight[name]), default=None)
-
-
-def link_lists(pages: list[list[Piece]], slots: list[str | None]) -> set[str]:
-    """The names of blocks that every page has in its slot and that hold several links each, and little else."""
-    on, seen, links, size, linked = (Counter() for _ in range(5))
-    for page, slot in zip(pages, slots):
-        blocks: list[str] = []  # open blocks of the slot
-        found = set()
-        slot_depth = link_depth = 0
-        for piece in page:
-            if piece.element and piece.element not in VOID:
-                step = 1 if piece.opens else -1
-                if piece.name == slot:
-                    slot_depth += step
-                elif piece.element == "a":
-                    link_depth += step
-                    if piece.opens:
-                        links.update(set(blocks))
-                elif slot_depth and piece.element not in INLINE:
-                    if piece.opens:
-                        blocks.append(piece.name)
-                        found.add(piece.name)
-                        seen[piece.name] += 1
-                    elif blocks:
-                        blocks.pop()
-            elif blocks and piece.text:
-                n = len(piece.text.strip())
-                for name in set(blocks):
-                    size[name] += n
-                    linked[name] += n * (link_depth > 0)
-        on.update(found)
-    return {name for name, n in on.items() if n == len(pages) and links[name] >= 2 * seen[name] and 5 * linked[name] > 4 * size[name]}
+class Box:
+    """What a page has of one kind of box: how often, what it holds, and its text outside and inside of links."""
 
+    __slots__ = ("n", "holds", "plain", "linked", "links")
 
-def different(texts: list[list[str]]) -> set[tuple[str, ...]]:
-    """The different texts among some; those that differ only in numbers are versions of one."""
-    return {tuple(re.sub(r"\d+", "0", block) for block in blocks) for blocks in texts if blocks}
+    def __init__(self) -> None:
+        self.n = self.holds = self.plain = self.linked = self.links = 0
 
 
-def constant_blocks(texts: list[list[str]]) -> set[str]:
-    """The blocks that all pages have. Where blocks in common are half of a page or more, the pages may be versions of
-    one text, and nothing counts as constant."""
-    kinds = different(texts)
-    common = set.intersection(*map(set, kinds))
-    length = lambda blocks: sum(map(len, blocks))
-    if any(2 * length(b for b in blocks if b in common) >= length(blocks) for blocks in kinds):
-        return set()
-    return set.intersection(*(set(blocks) for blocks in texts if blocks))
+def read_page(html: str) -> tuple[list[tuple[str, list[str]]], dict[str, Box]]:
+    """The blocks of text outside of an article's surroundings, each with the boxes it is in from the outermost on, and
+    the page's boxes. The page itself is the box without a name.
 
-
-def slot_blocks(page: list[Piece], slot: str | None, lists: set[str]) -> list[str]:
-    """The blocks of text of a slot without its lists of links; of the whole page without a slot."""
-    blocks: list[str] = []
+    Of an article's own header, the headings stay.
+    """
+    blocks: list[tuple[str, list[str]]] = []
+    boxes = {"": Box()}
+    boxes[""].n = 1
+    within = {"": 1}  # open boxes, outermost first
     line: list[str] = []
-    depth = 0 if slot else 1  # open elements of the slot
-    around = 0
+    around = headers = headings = articles = link = plain = linked = links = 0
+    soft: list[bool] = []  # of each open header-like element: whether it is an article's own
 
     def end_block() -> None:
+        nonlocal plain, linked, links
         if text := " ".join(unescape("".join(line)).split()):
-            blocks.append(text)
+            blocks.append((text, list(within)))
+            says = crc32(re.sub(r"\d+", "0", text).encode("utf-8", "replace"))
+            for tag in within:
+                box = boxes[tag]
+                box.holds = hash((box.holds, says))  # of numbers only, so alike in every process
+                box.plain += plain
+                box.linked += linked
+                box.links += links
         line.clear()
+        plain = linked = links = 0
 
-    for piece in page:
-        if piece.element:
-            if piece.element == "br":
-                line.append(" ")
-            elif piece.element not in INLINE:
-                end_block()
-            if piece.element not in VOID:
-                step = 1 if piece.opens else -1
-                depth += step * (piece.name == slot)
-                around += step * ((piece.around or piece.name in lists) and piece.name != slot and (depth > 0))
-        elif depth > 0 and not around:
-            line.append(piece.text)
+    for piece in pieces(html):
+        if not piece.element:
+            if not around and (not headers or headings):
+                line.append(piece.text)
+                n = len(piece.text.strip())
+                plain, linked = (plain, linked + n) if link else (plain + n, linked)
+            continue
+        if piece.element == "br":
+            line.append(" ")
+        elif piece.element not in INLINE:
+            end_block()
+        if piece.element in VOID:
+            continue
+        step = 1 if piece.opens else -1
+        if piece.around == {"header"}:
+            if piece.opens:
+                soft.append(articles > 0)
+            own = soft[-1] if piece.opens else soft.pop()
+            headers, around = (headers + step, around) if own else (headers, around + step)
+        elif piece.around:
+            around += step
+        headings += step * (piece.element in HEADINGS)
+        articles += step * (piece.element in ("article", "main"))
+        if piece.element == "a":
+            link += step
+            links += piece.opens
+        elif not piece.around and piece.element not in INLINE and piece.element not in TEXTUAL:
+            within[piece.name] = within.get(piece.name, 0) + step
+            if piece.opens:
+                boxes.setdefault(piece.name, Box()).n += 1
+            elif not within[piece.name]:
+                del within[piece.name]
     end_block()
-    return blocks
-
-
-def main_texts(pages: list[str]) -> list[str]:
-    """The main text of each of some pages of one host."""
-    split = [pieces(html) for html in pages]
-    # An article says what it is; several on a page count as one.
-    slots = [next((p.name for p in page if p.element == "article" and p.opens and not p.around), None) for page in split]
-    with_article = [i for i, slot in enumerate(slots) if slot]
-    others = [i for i, slot in enumerate(slots) if not slot and split[i]]
-    shared = [split[i] for i in others]
-    slot = choose_slot(shared, frame(shared)) if shared else None
-    fitting = [i for i in others if any(p.opens and p.name == slot for p in split[i])]
-    for i in others:
-        slots[i] = slot if i in fitting else choose_slot([split[i]], frame([split[i]]))
-
-    texts = [""] * len(pages)
-    for kind in (with_article, fitting, *([i] for i in others if i not in fitting)):
-        own = [split[i] for i in kind]
-        blocks = [slot_blocks(page, slots[i], set()) for i, page in zip(kind, own)]
-        constant: set[str] = set()
-        if len(different(blocks)) >= LEAST_PAGES:
-            if lists := link_lists(own, [slots[i] for i in kind]):
-                blocks = [slot_blocks(page, slots[i], lists) for i, page in zip(kind, own)]
-            constant = constant_blocks(blocks) if any(blocks) else constant
-        for i, found in zip(kind, blocks):
-            texts[i] = "\n\n".join(b for b in found if b not in constant)
-    return texts
+    return blocks, boxes
+
+
+def says_main(tag: str) -> int:
+    """How clearly a box says that it holds the main text."""
+    return 3 if tag == "article" else 2 if tag == "main" else int(bool(MAIN_WORDS.intersection(re.split(r"[^a-z]+", tag))))
+
+
+def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks, boxes, versions = [], [], []
+        for html in batch.column("html"):
+            found, kinds = read_page(html.as_py() or "")
+            blocks.append([{"text": text, "within": within} for text, within in found])
+            boxes.append([{"tag": tag, "said": says_main(tag), "holds": b.holds, "n": b.n, "plain": b.plain, "linked": b.linked, "links": b.links}
+                          for tag, b in kinds.items() if b.holds or not tag])
+            versions.append(kinds[""].holds)
+        yield pa.record_batch([*(batch.column(c) for c in ("page_id", "url", "host")), pa.array(versions, pa.int64()),
+                               pa.array(blocks, BLOCKS_TYPE), pa.array(boxes, BOXES_TYPE)],
+                              names=["page_id", "url", "host", "version", "blocks", "boxes"])
+
+
+def deduce_templates(parts: DataFrame) -> DataFrame:
+    """``host``, its ``slot`` and the boxes that go (``fixed``), from all pages of each host.
+
+    Pages that differ in numbers only count as one. A template's classes occur once on three quarters of the pages or
+    more, so a template is no longer than a page. Nothing can recur on a single page, so there nothing goes.
+    """
+    pages = parts.groupBy("host", "version").agg(F.min("boxes").alias("boxes"))
+    box = pages.select("host", "version", F.inline("boxes"))
+    tokens = box.select("*", F.explode(F.array(F.lit(None).cast("long"), F.col("holds"))).alias("text"))
+    vectors = tokens.groupBy("host", "tag", "text").agg(
+        F.sum(F.xxhash64("version", "n").cast("decimal(20,0)")).alias("vector"), F.count("*").alias("pages"), F.max("n").alias("most"),
+        *(F.sum(c).alias(c) for c in ("plain", "linked", "links")), F.max("said").alias("said"))
+    # A box and its text are in one class if the text is the same wherever the box is.
+    classes = vectors.groupBy("host", "vector", "tag").agg(
+        (F.count("*") > 1).alias("constant"), F.count_if(F.col("text").isNull()).alias("tags"),
+        *(F.max(c).alias(c) for c in ("pages", "most", "plain", "linked", "links", "said"))).where("tags > 0")
+    whole = vectors.where("tag = '' AND text IS NULL").select("host", F.col("pages").alias("all_pages"), F.col("plain").alias("all_plain"))
+    frequent = classes.join(whole, "host").where("4 * pages >= 3 * all_pages AND (most = 1 OR said = 3)")
+    slot = F.expr("tag = '' OR said = 3 OR 4 * plain > 3 * all_plain")
+    menu = F.expr("links >= 2 * pages AND linked > 4 * plain")
+    return frequent.groupBy("host").agg(
+        F.min_by("tag", F.when(slot, F.struct(-F.col("said"), F.col("plain"), F.col("tag")))).alias("slot"),
+        F.collect_set(F.when(F.expr("all_pages > 1 AND said < 2 AND tag != ''") & (F.col("constant") | menu), F.col("tag"))).alias("fixed"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every page.
 
-    Blocks are joined by an empty line; white space inside a block is one space. A null or empty page gives an
-    empty text. Pages without a host form one group. Large hosts are cut into ranges of pages, and each
-    ``PAGES_TOGETHER`` neighbours share a template. An empty table gives an empty result.
+    Blocks are joined by an empty line; white space inside a block is one space. A null or empty page gives an empty
+    text. Repeated rows each get the same text. Pages without a host form one group. All articles of a page count. A page without
+    an article or its host's slot gives its ``<main>``, or else all text outside of surroundings; a page of which
+    nothing else would be left keeps what recurs. An empty table gives an empty result.
     """
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, "host", PAGES_TOGETHER):
-            texts = main_texts([html or "" for html in table.column("html").to_pylist()])
-            columns = [*(table.column(c).combine_chunks() for c in ("page_id", "url")), pa.array(texts, pa.string()),
-                       pa.array([len(t) for t in texts], pa.int64())]
-            yield pa.record_batch(columns, names=["page_id", "url", "text", "n_chars"])
-
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
-    order = F.xxhash64("page_id", "url")
-    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host")) \
-        .repartitionByRange("host", order).sortWithinPartitions("host", order) \
-        .mapInArrow(extract, "page_id bigint, url string, text string, n_chars bigint")
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
+    parts = stored(rows.mapInArrow(read_pages, PARTS_DDL), "page-parts")
+    # Stored, so that Spark knows the size of the templates and only broadcasts them while they are few.
+    templates = stored(deduce_templates(parts), "page-templates")
+
+    tags = F.transform("boxes", lambda b: b["tag"])
+    has = lambda tag: F.array_contains(tags, tag)
+    slot = F.when(has(F.lit("article")), "article").when(has(F.col("slot")) & (F.col("slot") != ""), F.col("slot")) \
+        .when(has(F.lit("main")), "main").otherwise("")
+    inside = F.filter("blocks", lambda b: F.array_contains(b["within"], F.col("own_slot")))
+    below = lambda b: F.slice(b["within"], F.array_position(b["within"], F.col("own_slot")).cast("int") + 1, F.size(b["within"]) + 1)
+    varying = F.filter("inside", lambda b: ~F.arrays_overlap(below(b), F.col("fixed")))
+    chosen = F.when(F.size("varying") > 0, F.col("varying")).otherwise(F.col("inside"))
+    return parts.join(templates, "host", "left").withColumn("own_slot", slot).withColumn("inside", inside).withColumn("varying", varying) \
+        .select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n\n").alias("text")) \
+        .withColumn("n_chars", F.length("text").cast("long"))

@@ -359,7 +359,13 @@ def test_main_text_of_made_up_pages(spark, start, end):
     assert got[10].text == got[11].text == ""
 
 
-def test_what_recurs_on_a_hosts_pages_is_not_main_text():
+def texts_of_one_host(spark, pages, partitions=3):
+    rows = spark.createDataFrame([(n, f"https://h.example/{n}", html) for n, html in enumerate(pages)], "page_id long, url string, html string")
+    got = page_text.extract_text(rows.repartition(partitions)).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_what_recurs_on_a_hosts_pages_is_not_main_text(spark):
     """Made-up pages whose marks say nothing: only the other pages tell the notice and the list from the text."""
     text = [" ".join(made.words(300 + n, 40)) for n in range(8)]
     page = ('<body><div class="x1"><h1><a href="/{n}">Title {n}</a></h1><div class="x2">Prices include tax</div>{paragraphs}'
@@ -367,10 +373,31 @@ def test_what_recurs_on_a_hosts_pages_is_not_main_text():
     pages = [page.format(n=n, paragraphs="".join(f"<p>{t}</p>" for t in text[n : n + 1 + n % 3])) for n in range(6)]
     want = ["\n\n".join([f"Title {n}", *text[n : n + 1 + n % 3]]) for n in range(6)]
     odd = '<body><div class="y">Nothing was found here</div></body>'
-    assert page_text.main_texts([*pages, odd]) == [*want, "Nothing was found here"]
+    assert texts_of_one_host(spark, [*pages, odd]) == [*want, "Nothing was found here"]
     article = [p.replace('<div class="x1">', "<article>").replace('</div><div class="x4">', '</article><div class="x4">') for p in pages]
-    assert page_text.main_texts(article) == want
-    assert page_text.main_texts([pages[1]] * 4) == page_text.main_texts([pages[1]]) * 4  # copies tell nothing
+    assert texts_of_one_host(spark, article) == want
+    assert texts_of_one_host(spark, [pages[1]] * 4) == texts_of_one_host(spark, [pages[1]]) * 4  # copies tell nothing
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 60])
+def test_a_host_has_one_template_however_its_pages_are_dealt(spark, partitions):
+    """Made-up pages with a notice that only the other pages tell from the text."""
+    text = [" ".join(made.words(500 + n, 30)) for n in range(97)]
+    pages = [f'<article><h1>Title</h1><div class="k">Prices include tax</div><p>{t}</p></article>' for t in text]
+    assert texts_of_one_host(spark, pages, partitions) == [f"Title\n\n{t}" for t in text]
+
+
+def test_an_article_stays_whole(spark):
+    """Made-up pages: headings that all articles share, one paragraph only, a second article, an article's own header."""
+    text = [" ".join(made.words(700 + n, 30)) for n in range(4)]
+    shared = [f"<article><h2>Summary</h2><p>{t}</p></article>" for t in text]
+    assert texts_of_one_host(spark, shared) == [f"Summary\n\n{t}" for t in text]
+    short = [f'<body><div class="z"><h1>About {t.split()[0]}</h1><p>{t}</p></div></body>' for t in text]
+    assert texts_of_one_host(spark, short) == [f"About {t.split()[0]}\n\n{t}" for t in text]
+    two = [f'<article class="a"><p>{t}</p></article><nav>Menu</nav><article class="b"><p>Then {t}</p></article>' for t in text]
+    assert texts_of_one_host(spark, two) == [f"{t}\n\nThen {t}" for t in text]
+    headed = [f"<header><h1>The site</h1></header><article><header><nav>Up</nav><h1>On {t.split()[0]}</h1><p>Share</p></header><p>{t}</p></article>" for t in text]
+    assert texts_of_one_host(spark, headed) == [f"On {t.split()[0]}\n\n{t}" for t in text]
 
 
 def test_empty_tables_give_empty_results(spark):
