@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas, session
 from marketlake.functions.timebins import duration_seconds
+from marketlake.operators import messages, price_board
 from marketlake.operators import quotes as quote_ops
+from marketlake.operators.assets import latest_per_asset
 from marketlake.operators.pricing import asset_side
 from marketlake.plans import inputs
-from marketlake.sources import tables
+from marketlake.sources import live_tables, tables
 from marketlake.sources.feeds import stream_feed
 from marketlake.streaming import jobs
 
@@ -92,6 +94,23 @@ def live_trade_volume(spark: SparkSession, folder: str, lake: tuple[str, str] |
     return spark.table(table)
 
 
+def live_price_board(spark: SparkSession, folder: str, lake: tuple[str, str] | None = None, feed: DataFrame | None = None) -> DataFrame:
+    """Follow the bar feed and keep one document per pair with its newest price, icon, 24-hour range and change.
+
+    The stream writes a new version of each document that changes. The newest versions then replace the table ``price_board``
+    in one step, so readers see the board before or after it. If a run stops in between, the next one posts what is missing. ``lake`` and ``feed`` are as in :func:`quote_table_stream`.
+    """
+    inputs.prepare(spark)
+    database, location = _lake(spark, "price_board", lake)
+    feed = stream_feed(spark, folder, inputs.BAR_FEED) if feed is None else feed
+    versions = f"{location}/price_board_versions"
+    jobs.run_until_idle(jobs.start_price_board(messages.bar_ticks(feed), versions, f"{location}/_checkpoints/price_board", UNTIL_IDLE))
+    table = live_tables.create(spark, f"{database}.price_board", price_board.UPDATE_DDL, f"{location}/price_board")
+    written = spark.read.schema(price_board.UPDATE_DDL).parquet(versions)
+    live_tables.rewrite(spark, table, price_board.newest_documents(spark.table(table), written), [None], 0)
+    return price_board.price_board(spark.table(table), latest_per_asset(inputs.asset_rows(spark, folder)))
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Serving documents as stored. A sink without document ids may repeat a retried batch's
     documents; repeats are identical, so each is counted once."""

@@ -2,6 +2,7 @@
 every message available at once, the quote stream emits exactly the windows that close at least the
 watermark delay before the newest tick."""
 
+from marketlake.plans.assets_sql import LATEST_ASSETS_CTE
 from marketlake.plans.market_sql import QUOTES_CTE, TRADES_CTE
 
 CLOSED_QUOTES_CTE = QUOTES_CTE + """,
@@ -45,3 +46,19 @@ SELECT CAST(NULL AS VARCHAR) AS asset_id, CAST(NULL AS VARCHAR) AS asset_type, C
        CAST(NULL AS TIMESTAMP) AS end_window, CAST(NULL AS DOUBLE) AS price_crypto, CAST(NULL AS DATE) AS ref_date,
        CAST(NULL AS VARCHAR) AS side
 WHERE false"""
+
+# The board after the last message: late ticks and the newest minutes count too.
+LIVE_PRICE_BOARD_SQL = "WITH " + QUOTES_CTE + "," + LATEST_ASSETS_CTE + """,
+priced AS (
+  SELECT *, max(start_window) OVER (PARTITION BY asset_id, asset_type) AS newest FROM quotes WHERE price_crypto IS NOT NULL
+),
+board AS (
+  SELECT asset_id, asset_type, newest AS start_window, arg_max(price_crypto, start_window) AS price_crypto,
+         arg_max(price_crypto, start_window) FILTER (start_window <= newest - INTERVAL 24 HOUR) AS price_24h_ago,
+         max(price_crypto) FILTER (start_window > newest - INTERVAL 24 HOUR) AS high_24h,
+         min(price_crypto) FILTER (start_window > newest - INTERVAL 24 HOUR) AS low_24h
+  FROM priced GROUP BY asset_id, asset_type, newest
+)
+SELECT b.asset_id, b.asset_type, a.url, b.start_window, b.price_crypto, b.price_24h_ago,
+       CASE WHEN b.price_24h_ago <> 0 THEN 100 * (b.price_crypto / b.price_24h_ago - 1) END AS change_pct, b.high_24h, b.low_24h
+FROM board b LEFT JOIN latest_assets a ON a.asset_id = b.asset_id"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake import schemas
-from marketlake.operators import messages, quotes
+from marketlake.operators import messages, price_board, quotes
 from marketlake.sources import tables
 
 QUOTE_TRIGGER = {"processingTime": "1 minute"}
@@ -84,6 +84,13 @@ def start_serving(quote_df: DataFrame, destination: str, checkpoint: str, trigge
     return _start(quotes.serving_documents(quote_df), checkpoint, trigger, path=destination, fmt=fmt, options=options)
 
 
+def start_price_board(ticks: DataFrame, destination: str, checkpoint: str, trigger: dict = SERVING_TRIGGER,
+                      retention: str = "30d") -> StreamingQuery:
+    """Stream new versions of the price board's documents to Parquet files. Versions older than ``retention`` are
+    forgotten, so they must have been posted to the board by then."""
+    return _start(price_board.board_updates(ticks), checkpoint, trigger, path=destination, options={"retention": retention})
+
+
 def volume_stream(bars: DataFrame, trades: DataFrame, assets: DataFrame) -> DataFrame:
     """Buy and sell volume of priced trades per pair, side and minute, from streams of bar and trade messages.
 

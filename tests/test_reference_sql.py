@@ -47,7 +47,8 @@ def test_distinct_traders_within_error(spark, sf001):
         assert abs(got_k - k) <= max(1, 0.05 * k)
 
 
-@pytest.mark.parametrize("job", ["quote_table_stream", "trade_table_stream", "serving_index_stream", "bar_stream_fanout"])
+@pytest.mark.parametrize("job", ["quote_table_stream", "trade_table_stream", "serving_index_stream", "bar_stream_fanout",
+                                 "live_price_board"])
 def test_stream_final_tables_match_reference_sql(spark, sf001, job):
     from marketlake.plans import streams, streams_sql
     df = getattr(streams, job)(spark, sf001)
