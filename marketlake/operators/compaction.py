@@ -1,9 +1,9 @@
 """Small-file compaction of lake tables.
 
-A table is rewritten so that each partition holds about ``ceil(bytes / target_bytes)`` files. The
-plan comes from the table's own files (``_metadata.file_path`` and ``file_size``), reduced to one row
-per partition. Each planned file is one task: rows are dealt to a partition's files by the place they had in
-the old ones, so equal rows spread like any others. Rows are never changed, dropped or deduplicated.
+A table is rewritten so that each partition holds as few files as fit below the target size with a tenth to spare,
+since rows differ in size. The plan comes from the table's own files (``_metadata.file_path`` and ``file_size``), reduced to
+one row per partition. Each planned file is one task and takes a range of a partition's old rows, in their order, so they
+stay as well sorted and compressed as they were. Rows are never changed, dropped or deduplicated.
 
 Tables written by a streaming file sink are owned by that sink's commit log, so they are compacted
 into a separate destination and the source is left alone; in place they are refused. Tables that must be compacted
@@ -18,12 +18,13 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.sources import live_tables
 
 DEFAULT_TARGET_BYTES = 512 * 1024 * 1024
+FILLED = 0.9  # of the target size that planned files take up on average
 
 
 def compaction_candidates(files: DataFrame, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
@@ -40,30 +41,35 @@ def compaction_candidates(files: DataFrame, target_bytes: int = DEFAULT_TARGET_B
     return agg.withColumn("min_files_after", after).withColumn("candidate", F.col("n_files") > F.col("min_files_after"))
 
 
+def _per_file(df: DataFrame, keys: list[str]) -> DataFrame:
+    return df.groupBy(*keys, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")) \
+        .agg(F.count(F.lit(1)).alias("rows"))
+
+
 def file_layout(df: DataFrame, partition: str | None) -> DataFrame:
     """Files, bytes and rows per partition of a file-based DataFrame, from its file metadata. Rows
     are first reduced to one per file, so the result has one row per partition."""
     keys = [partition] if partition else []
-    per_file = df.groupBy(*keys, F.col("_metadata.file_path").alias("file_path"),
-                          F.col("_metadata.file_size").alias("file_size")).agg(F.count(F.lit(1)).alias("rows"))
-    return per_file.groupBy(*keys).agg(
+    return _per_file(df, keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"), F.sum("rows").alias("rows")
     )
 
 
 def bucketed(spark: SparkSession, df: DataFrame, partition: str | None, target_bytes: int = DEFAULT_TARGET_BYTES,
              only_candidates: bool = False) -> tuple[DataFrame, dict]:
-    """``df``, which reads files, laid out for writing: one task per planned file of each table partition.
+    """``df``, which reads files, laid out for writing: one task per planned file of each table partition, with the
+    rows in the order of the old files and of their rows.
 
     Returns the DataFrame and the plan (partitions, files before, planned files after, rows before). With
-    ``only_candidates``, both leave out partitions that would not get fewer files. The layout has one row per
+    ``only_candidates``, both leave out partitions that would keep more than half of their files: so what was compacted is left
+    alone the next time, even if its bytes have shrunk. The layout has one row per
     table partition (table metadata, not table data), so it is brought to the driver to number the files.
     """
     parts, total = [], 0
     layout = file_layout(df, partition).collect()
     for r in layout:
-        files = max(1, math.ceil(r["bytes"] / target_bytes))
-        if not only_candidates or files < r["files"]:
+        files = max(1, math.ceil(r["bytes"] / (FILLED * target_bytes)))
+        if not only_candidates or 2 * files <= r["files"]:
             parts.append((r[partition] if partition else None, total, files, r["files"], r["rows"]))
             total += files
     plan = {
@@ -72,16 +78,19 @@ def bucketed(spark: SparkSession, df: DataFrame, partition: str | None, target_b
         "planned_files_after": total,
         "rows_before": int(sum(p[4] for p in parts)),
     }
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    placed = df.select("*", place.alias("_place"))
+    # The number of each old file's first row within its partition.
+    keys = [partition] if partition else []
+    earlier = Window.partitionBy(*keys).orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    starts = _per_file(df, keys).select(F.col("file_path").alias("_path"), F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_start"))
+    placed = df.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row")).join(starts, "_path")
     if partition:
-        sizes = spark.createDataFrame(
-            [p[:3] for p in parts], f"_key {df.schema[partition].dataType.simpleString()}, _first int, _n int")
+        sizes = spark.createDataFrame([(*p[:3], p[4]) for p in parts],
+                                      f"_key {df.schema[partition].dataType.simpleString()}, _first int, _n int, _rows long")
         placed = placed.join(sizes, placed[partition].eqNullSafe(sizes["_key"]))
     else:
-        placed = placed.withColumns({"_first": F.lit(0), "_n": F.lit(max(1, total))})
-    file = (F.col("_first") + F.pmod("_place", "_n")).cast("int")
-    return placed.repartitionById(max(1, total), file).select(*df.columns), plan
+        placed = placed.withColumns({"_first": F.lit(0), "_n": F.lit(max(1, total)), "_rows": F.lit(max(1, plan["rows_before"]))})
+    file = F.expr("CAST(_first + least((_start + _row) * _n DIV _rows, _n - 1) AS INT)")
+    return placed.repartitionById(max(1, total), file).sortWithinPartitions(*keys, "_start", "_row").select(*df.columns), plan
 
 
 def rewrite(spark: SparkSession, df: DataFrame, destination: str, partition: str | None,

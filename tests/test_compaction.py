@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,3 +136,18 @@ def test_a_table_without_partitions_moves_to_its_compact_copy(spark):
     before, _ = _rows_and_files(spark, table)
     compaction.compact_table(spark, table, f"{root}/staging")
     assert _rows_and_files(spark, table) == (before, 1)
+
+
+def test_files_stay_below_the_target_and_keep_their_order(spark, tmp_path):
+    rows = spark.range(200_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit("a").alias("kind"))
+    rows.repartitionByRange(40, "id").sortWithinPartitions("id").write.partitionBy("kind").parquet(f"{tmp_path}/old")
+    total = sum(f.stat().st_size for f in (tmp_path / "old").rglob("*.parquet"))
+    target = total // 4 + 1  # the rows would just fill four files
+    compaction.compact_path(spark, f"{tmp_path}/old", f"{tmp_path}/new", "kind", target)
+    files = list((tmp_path / "new").rglob("*.parquet"))
+    assert len(files) == 5 and max(f.stat().st_size for f in files) <= target
+    ids = [pq.read_table(f, columns=["id"])["id"].to_pylist() for f in files]
+    assert all(i == sorted(i) for i in ids)
+    spans = sorted((r.low, r.high, r.n) for r in spark.read.parquet(f"{tmp_path}/new").groupBy(F.input_file_name())
+                   .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).collect())
+    assert all(high - low + 1 == n for low, high, n in spans)
