@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
@@ -33,6 +34,14 @@ def merge_minutes(minutes: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray,
     return minutes[first:], prices[first:]
 
 
+def _largest_per_minute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer ticks that give the same minutes, so that a busy pair's repeats are gone before its one task gets them."""
+    keys = [*KEYS, "minute"]
+    for batch in batches:
+        largest = pa.Table.from_batches([batch]).group_by(keys).aggregate([("price_crypto", "max")])
+        yield from largest.select([*keys, "price_crypto_max"]).rename_columns([*keys, "price_crypto"]).to_batches()
+
+
 def _follow_pair(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     version, minutes, prices = state.get if state.exists else (0, [], [])
     old = minutes, prices = np.array(minutes, np.int64), np.array(prices, np.float64)
@@ -57,6 +66,7 @@ def board_updates(ticks: DataFrame) -> DataFrame:
     """
     minute = F.floor(F.unix_micros("event_time") / F.lit(60_000_000)).cast("long")
     return ticks.where("event_time IS NOT NULL AND price_crypto IS NOT NULL").select(*KEYS, minute.alias("minute"), "price_crypto") \
+        .mapInArrow(_largest_per_minute, "asset_id string, asset_type string, minute bigint, price_crypto double") \
         .groupBy(*KEYS).applyInPandasWithState(_follow_pair, UPDATE_DDL, STATE_DDL, "append", "NoTimeout")
 
 
