@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import sys
 from array import array
+from string import punctuation
 from types import ModuleType
 
 from tokenizers import Tokenizer
@@ -21,8 +22,7 @@ class WordEncoder:
     """Encodes texts into little-endian unsigned 32-bit ids, remembering each distinct word's ids.
 
     Holds for tokenizers that drop white space, ignore case and never join letters with what surrounds them, such
-    as the default one: a text's ids are then its words' ids in order, and a comma or point behind letters has
-    its own. The memory has two halves of about ``most_bytes`` each: when the newer one is full, words that are not
+    as the default one: a text's ids are then its words' ids in order, and punctuation behind letters has its own. The memory has two halves of about ``most_bytes`` each: when the newer one is full, words that are not
     met again while the next one fills are forgotten.
     """
 
@@ -34,17 +34,26 @@ class WordEncoder:
         self.older: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        parts = {}
+        parts, wanted = {}, set()
         for word in words:
             if word in self.older:
                 self.known[word] = self.older[word]
                 continue
-            core, end = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "")
+            core = word.rstrip(punctuation)
+            # Some letters end in a mark when lower-cased, and that would join what follows.
+            if not core.isalpha() or not core.lower().isalpha():
+                core = word
+            end = word[len(core):]
             # Other letters are left to the tokenizer, whose lower case may differ from Python's.
             # So are special tokens, which only count as such when written exactly.
-            parts[word] = (core.lower() if core.isascii() and core.isalpha() else core, end)
+            if core.isascii() and core.isalpha():
+                core = core.lower()
+            wanted.add(core)
+            if core != word:
+                parts[word] = core, end
+                wanted.add(end)
         new = []
-        for part in {part for pair in parts.values() for part in pair}.difference(self.known):
+        for part in wanted.difference(self.known):
             if part in self.older:
                 self.known[part] = self.older[part]
             else:

@@ -267,7 +267,7 @@ def test_tokens_are_stored_and_read_back(documents, plain):
 
 def test_words_encode_as_the_tokenizer_does():
     """Special tokens count only as written; the texts are made up. The small memory forgets words all the time."""
-    texts = ["a <|endoftext|> b", "a <|ENDOFTEXT|> b", "<|StartOfText|>, It'S O'Clock. ABC, x.Y,", "Ünder, ÜNDER. İ ǅ", "x" * 5000, ""]
+    texts = ["a <|endoftext|> b", "a <|ENDOFTEXT|> b", "<|StartOfText|>, It'S O'Clock. ABC, x.Y,", "Ünder, ÜNDER. İ ǅ İ, İ*** é!!) ß$$$ dogs' wow''s' a= ≠a≠ a_b_", "x" * 5000, ""]
     for most_bytes in (1, 1 << 20):
         encoder = WordEncoder(tokenizer_path(), most_bytes)
         for text in texts * 2:
