@@ -53,11 +53,10 @@ def cut_documents(documents: DataFrame, capacity: int, end_id: int, tokenizer: s
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = process_encoder(path)
         for batch in batches:
+            encoded = encoder.encode_all(batch.column(1), end_id)
             for at in range(0, batch.num_rows, 200):  # bounds what is held at a time
                 rows: list[tuple] = []
-                part = batch.slice(at, 200)
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = encoder.encode(text, end_id)
+                for doc_id, ids in zip(batch.column(0).slice(at, 200).to_pylist(), encoded):
                     total = len(ids) // 4
                     for start in range(0, total, capacity):
                         piece = ids[4 * start : 4 * (start + capacity)]

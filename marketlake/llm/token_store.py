@@ -147,9 +147,9 @@ def write_store(documents: DataFrame, end_id: int, tokenizer: str | None = None)
             return pa.RecordBatch.from_pylist([row])
 
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1)):
-                ids = np.frombuffer(encoder.encode(text.as_py(), end_id), "<u4").astype(f"<u{id_bytes}")
-                keys.append(key.as_py())
+            for key, encoded in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1), end_id)):
+                ids = np.frombuffer(encoded, "<u4").astype(f"<u{id_bytes}")
+                keys.append(key)
                 texts.append(ids)
                 size += ids.nbytes
                 if size >= SHARD_BYTES:

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketlake.llm import (chat, contamination, credentials, jobs, near_duplicates, packing, page_text, quality, repeated_lines,
-                            repeated_passages, suffixes, token_store)
+                            repeated_passages, suffixes, token_store, tokens)
 from marketlake.llm.automata import Automaton
 from marketlake.llm.groups import connect, in_blocks
 from marketlake.llm.tokens import WordEncoder, id_width, tokenizer_path
@@ -265,6 +265,17 @@ def test_tokens_are_stored_and_read_back(documents, plain):
     assert ids == sorted(ids)
 
 
+def test_texts_encode_together_as_the_tokenizer_does(monkeypatch):
+    """Letters that become a letter and a mark, such as the first one, join the punctuation behind them; no other letter does."""
+    monkeypatch.setattr(tokens, "PART_BYTES", 100)
+    letters = [chr(i) for i in range(0x600) if chr(i).isalpha()]
+    texts = ["\u0958! x", None, "", *(f"{a}! B{a}?\n{a}x.  {a}'s," for a in letters), "plain words, plain WORDS."]
+    encoder = WordEncoder(tokenizer_path())
+    want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(pa.array(texts), 1)] == want
+    assert list(encoder.encode_all(pa.array([], pa.string()), 1)) == []
+
+
 def test_words_encode_as_the_tokenizer_does():
     """Special tokens count only as written; the texts are made up. The small memory forgets words all the time."""
     texts = ["a <|endoftext|> b", "a <|ENDOFTEXT|> b", "<|StartOfText|>, It'S O'Clock. ABC, x.Y,", "Ünder, ÜNDER. İ ǅ İ, İ*** é!!) ß$$$ dogs' wow''s' a= ≠a≠ a_b_", "x" * 5000, ""]
