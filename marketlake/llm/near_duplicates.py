@@ -221,7 +221,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 4) -> DataFrame:
     members = in_blocks(hoods.withColumnRenamed("node", "set_id"), "root", "set_id", "n_shingles", BLOCK_SHINGLES)
     bodies = texts.select("key", "body").join(hoods.select("key"), "key", "left_semi").dropDuplicates(["key"])
     links = members.select("key", "set_id", "meeting").join(bodies, "key").select("set_id", "meeting", "body") \
-        .repartition("meeting").sortWithinPartitions("meeting", "set_id").mapInArrow(lambda batches: _confirm(batches, shingle), "u bigint, v bigint")
+        .repartition("meeting").sortWithinPartitions("meeting", "set_id") \
+        .mapInArrow(lambda batches: forest(_confirm(batches, shingle)), "u bigint, v bigint")
     components = connect(links)
 
     rows = signed.select("key", "doc_id", "n_shingles", "set_id").join(components, F.col("set_id") == F.col("node"), "left")

@@ -36,7 +36,7 @@ class WordEncoder:
     while the next one fills are forgotten.
     """
 
-    def __init__(self, path: str, most_bytes: int = 112 << 20):
+    def __init__(self, path: str, most_bytes: int = 32 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from marketlake.llm import (chat, contamination, credentials, jobs, near_duplicates, packing, page_text, quality, repeated_lines,
                             repeated_passages, suffixes, token_store, tokens)
 from marketlake.llm.automata import Automaton
-from marketlake.llm.groups import connect, in_blocks
+from marketlake.llm.groups import connect, forest, in_blocks
+from marketlake.llm.tables import row_key, stored
 from marketlake.llm.tokens import WordEncoder, id_width, tokenizer_path
 
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -84,6 +85,21 @@ def test_components_of_random_links(spark, links):
     assert got == {n: r for n, r in root.items() if n != r}
 
 
+def test_rows_joined_with_stored_keys_are_grouped_without_another_shuffle(spark, documents):
+    keys = stored(documents.select(row_key().alias("key")), "keys")
+    rows = documents.select("text", row_key().alias("key")).join(keys.hint("merge"), "key", "left_semi").dropDuplicates(["key"])
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
+def test_links_are_thinned_out_across_many_small_batches():
+    one_link = lambda i: pa.record_batch([pa.array([i]), pa.array([i + 1])], names=["u", "v"])
+    empty = one_link(0).slice(0, 0)
+    got = list(forest(b for i in range(1_500) for b in (one_link(i), empty)))
+    links = [(u, v) for b in got for u, v in zip(*(c.to_pylist() for c in b.columns))]
+    assert len(got) == 2
+    assert sorted(links) == [*((i, 0) for i in range(1, 1_001)), *((i, 1_000) for i in range(1_001, 1_501))]
+
+
 def test_members_of_heavy_groups_meet_pairwise(spark):
     rows = in_blocks(spark.range(40).selectExpr("id", "id % 2 AS g", "1 AS weight"), "g", "id", "weight", 6).collect()
     meetings = defaultdict(set)
@@ -276,6 +292,15 @@ def test_texts_encode_together_as_the_tokenizer_does(monkeypatch):
     assert list(encoder.encode_all(pa.array([], pa.string()), 1)) == []
 
 
+def test_the_encoder_forgets_words_before_they_fill_a_task():
+    encoder, held = WordEncoder(tokenizer_path()), []
+    for at in range(0, 400_000, 100_000):
+        # Made-up words, all different.
+        encoder.encode(" ".join("".join(chr(97 + i // 26**k % 26) for k in range(5)) for i in range(at, at + 100_000)), 1)
+        held.append(encoder.held_bytes)
+    assert max(held) < 50 << 20
+
+
 def test_words_encode_as_the_tokenizer_does():
     """Special tokens count only as written; the texts are made up. The small memory forgets words all the time."""
     texts = ["a <|endoftext|> b", "a <|ENDOFTEXT|> b", "<|StartOfText|>, It'S O'Clock. ABC, x.Y,", "Ünder, ÜNDER. İ ǅ İ, İ*** é!!) ß$$$ dogs' wow''s' a= ≠a≠ a_b_", "x" * 5000, ""]
