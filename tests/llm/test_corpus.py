@@ -252,6 +252,44 @@ def test_repeated_paragraphs_equal_brute_force(spark, min_words):
         assert all(text.split("\n")[x.line] == text[x.start : x.start + x.length] for x in r.removed)
 
 
+def test_a_passage_within_longer_lines_goes(spark, tmp_path):
+    """What surrounds it stays, and so does the earliest copy."""
+    passage = " ".join(" ".join(made.words(80 + i, 13)) + "." for i in range(4))
+    own = [" ".join(made.words(90 + i, 30)) + "." for i in range(4)]
+    rows = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]}  {passage.replace('a', 'A')}\t{own[3]}\n{own[0]} edited"), (3, passage)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in jobs.documents_without_repeated_lines(spark, str(tmp_path)).collect()}
+    assert got[1].text == rows[0][1] and got[3].text == ""
+    assert got[2].text == f"{own[2]}  {own[3]}\nedited"
+    places = [(0, len(own[2]) + 2, len(passage) + 1), (1, rows[1][1].index("\n") + 1, len(own[0]) + 1)]
+    assert [tuple(x) for x in got[2].removed] == places
+
+
+@pytest.mark.parametrize("min_words", [1, 5, 12])
+def test_repeated_sentences_equal_brute_force(spark, min_words):
+    """Of one line each: every run of sentences with enough words that stood before goes, to its last sentence."""
+    chance = random.Random(min_words)
+    pool = [" ".join(made.words(200 + i, 1 + i % 7)) + chance.choice([".", "!", '?"', "…"]) for i in range(12)]
+    texts = []
+    for i in range(60):
+        at = chance.randrange(8)
+        texts.append([f"Own {i}.", *pool[at : at + chance.randrange(6)], f"own words {i} here.", *chance.choices(pool, k=chance.randrange(4))])
+    seen, want = set(), []
+    for parts in texts:
+        gone = set()
+        for a in range(len(parts)):
+            for b in range(a + 1, len(parts) + 1):
+                run = " ".join(parts[a:b]).lower()
+                if len(run.split()) >= min_words:
+                    if run in seen:
+                        gone |= set(range(a, b))
+                    seen.add(run)
+        want.append(" ".join(x for i, x in enumerate(parts) if i not in gone))
+    rows = [(i, " ".join(parts)) for i, parts in enumerate(texts)]
+    got = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"], min_words).collect()
+    assert [r.kept_text.strip() for r in sorted(got, key=lambda r: r.document.doc_id)] == want != [text for _, text in rows]
+
+
 def test_chats_read_back_exactly(spark):
     """Made-up turns that hold the template's own markers, escapes, nulls, ties and adjacent turns of one role."""
     rows = [(1, 0, "user", "hi <|end|><|turn|>assistant<|text|> no"), (1, 1, "assistant", "<\\|x <\\\\|y \\"), (1, 2, "assistant", "<"),
