@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlake.llm import (chat, contamination, credentials, jobs, near_duplicates, packing, page_text, quality, repeated_lines,
                             repeated_passages, suffixes, token_store, tokens)
 from marketlake.llm.automata import Automaton
-from marketlake.llm.groups import connect, forest, in_blocks
+from marketlake.llm.groups import connect, forest, in_blocks, join_groups
 from marketlake.llm.tables import row_key, stored
 from marketlake.llm.tokens import WordEncoder, id_width, tokenizer_path
 
@@ -109,6 +109,18 @@ def test_members_of_heavy_groups_meet_pairwise(spark):
     assert max(map(len, meetings.values())) < 20
 
 
+def test_groups_of_any_size_are_joined(spark):
+    """Half of the rows are in one group, some in none; the others' groups are small enough to be joined by key."""
+    rows = stored(spark.range(60_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 5 > 0 THEN id DIV 7 END AS g"), "rows")
+    groups = rows.where("g % 3 = 0").groupBy("g").agg(F.count("*").alias("n"))
+    got = [(r.id, r.g, r.n) for r in join_groups(rows, groups, ["g"]).collect()]
+    members = defaultdict(list)
+    for i in range(60_000):
+        if i % 2 == 0 or i % 5:
+            members[i // 7 if i % 2 else 0].append(i)
+    assert sorted(got) == sorted((i, g, len(ids)) for g, ids in members.items() if g % 3 == 0 for i in ids)
+
+
 def test_contamination_equals_brute_force(spark, documents, plain):
     items = [("i1", " ".join(made.words(2, 90)[20:50])), ("i2", "One, TWO three!"), ("i3", None), ("i4", "..."), (None, " ".join(made.words(1, 120)[:13]))]
     benchmark = spark.createDataFrame([*items, items[0]], "item_id string, text string")
@@ -193,6 +205,20 @@ def test_surroundings_of_a_frequent_passage_stay(spark, monkeypatch):
     assert {r.document.doc_id: len(r.removed) for r in got.collect()} == {i: int(i in (7, 60)) for i in range(61)}
 
 
+def test_a_very_frequent_passage_is_shared_by_the_tasks(spark):
+    """One made-up line stands 200 times in each document: no task gets all of its places, also when tables are too large to broadcast."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    line = " ".join(made.words(1, 20)) + "\n"
+    documents = spark.createDataFrame([(i, line * 200) for i in range(40)], "doc_id long, text string").repartition(4)
+    try:
+        found = repeated_passages.find_repeats(documents, 100).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert max(r["count"] for r in found) < sum(r["count"] for r in found) / 2
+
+
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=60))
 @settings(max_examples=300, deadline=None)
 def test_suffix_array_is_the_sorted_suffixes(numbers):
